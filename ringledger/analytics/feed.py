@@ -12,6 +12,7 @@ from ringledger.functions.clock import local_date, seconds_between
 from ringledger.functions.json_text import mark_strings, marked_type
 from ringledger.functions.text import names_where
 from ringledger.operators.json_values import with_json
+from ringledger.operators.keys import having_keys
 from ringledger.operators.rules import category, first_failure
 from ringledger.operators.validation import (
     inspect_lines,
@@ -21,7 +22,7 @@ from ringledger.operators.validation import (
     well_formed_records,
 )
 from ringledger.schema import FIELDS, NON_KEY_FIELDS
-from ringledger.scratch import materialize
+from ringledger.scratch import Scratch, materialize
 
 
 def rejection_breakdown(judged: DataFrame) -> DataFrame:
@@ -119,27 +120,27 @@ def field_profile(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_conflicts(lines: DataFrame) -> DataFrame:
-    """For each call with several sound records: how many versions there are, and where they differ."""
-    versions = (
-        sound_records(lines)
-        .groupBy(F.xxhash64("call_id").alias("id_hash"), *FIELDS)
-        .agg(F.count("*").alias("copies"), F.collect_set("batch_date").alias("dates"))
-        .select("*", F.posexplode("dates").alias("date_number", "batch_date"))
+    """For each call with several sound records: how many versions there are, and where they differ.
+
+    Most calls come once, so the repeated ids are found first and only their fields are compared.
+    """
+    scratch = Scratch(lines.sparkSession)
+    records = scratch.save(sound_records(lines).select(*FIELDS, "batch_date"))
+    repeated, measured = scratch.save_and_measure(
+        records.groupBy("call_id")
+        .agg(F.count("*").alias("copies"), F.count_distinct("batch_date").alias("deliveries"))
+        .where(F.col("copies") > 1),
+        calls=F.count("*"),
     )
-    once_per_version = F.col("date_number") == 0
     # Within a struct, null is a value like any other.
     varies = {field: F.min(F.struct(field)) != F.max(F.struct(field)) for field in NON_KEY_FIELDS}
-    return (
-        versions.groupBy("id_hash", "call_id")
-        .agg(
-            F.sum(F.when(once_per_version, F.col("copies"))).alias("copies"),
-            F.size(F.collect_set("batch_date")).cast("bigint").alias("deliveries"),
-            F.count_if(once_per_version).alias("versions"),
-            names_where(varies).alias("conflicting_fields"),
-        )
-        .where(F.col("copies") > 1)
-        .drop("id_hash")
+    disputes = (
+        having_keys(records.select(*FIELDS), repeated, "call_id", measured["calls"])
+        .distinct()
+        .groupBy(F.col("call_id").alias("disputed"))
+        .agg(F.count("*").alias("versions"), names_where(varies).alias("conflicting_fields"))
     )
+    return repeated.join(disputes, F.col("call_id").eqNullSafe(F.col("disputed"))).drop("disputed")
 
 
 def calls_lost_to_bad_first_copy(lines: DataFrame) -> DataFrame:

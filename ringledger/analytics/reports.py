@@ -4,13 +4,15 @@ Each report scans two or three columns and shuffles only partial counts. Ranking
 rates and then break ties, so that a report reads the same on every run.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringledger.functions.arithmetic import mean_amount, percent
+from ringledger.functions.arithmetic import cents, mean_amount, percent
 from ringledger.functions.clock import is_weekend
 from ringledger.functions.text import hour_label
-from ringledger.operators.aggregates import count_each, count_of
+from ringledger.operators.aggregates import count_each, count_of, side_by_side
 from ringledger.schema import DURATION_BUCKETS, OUTCOMES
 
 DAILY_COUNTS = ("total_calls", "connected", "callbacks")
@@ -62,14 +64,17 @@ def top_callback_hours(calls: DataFrame, hours: int = 5) -> DataFrame:
 
 def duration_profile(calls: DataFrame) -> DataFrame:
     """The share and the mean amount, imputed zeros included, of short, medium and long calls."""
-    buckets = calls.groupBy("duration_bucket").agg(
-        F.count("*").alias("total_calls"), mean_amount(F.col("amount_promised")).alias("avg_amount_promised")
-    )
-    over_three_rows = Window.partitionBy()
+    count, over_three_rows = F.col("total_calls"), Window.partitionBy()
     return (
-        buckets.withColumn("all_calls", F.sum("total_calls").over(over_three_rows))
-        .withColumn("pct_of_total", percent(F.col("total_calls"), F.col("all_calls")))
-        .select("duration_bucket", "total_calls", "pct_of_total", "avg_amount_promised")
+        calls.groupBy("duration_bucket")
+        .agg(F.count("*").alias("total_calls"), F.sum(cents(F.col("amount_promised"))).alias("total_cents"))
+        .withColumn("all_calls", F.sum(count).over(over_three_rows))
+        .select(
+            "duration_bucket",
+            count,
+            percent(count, F.col("all_calls")).alias("pct_of_total"),
+            mean_amount(F.col("total_cents"), count).alias("avg_amount_promised"),
+        )
         .orderBy(F.array_position(F.lit(list(DURATION_BUCKETS)), F.col("duration_bucket")))
     )
 
@@ -95,30 +100,31 @@ REPORTS = {
 }
 
 
-def best_language(calls: DataFrame) -> DataFrame:
-    """The language that connects most often."""
-    best = connect_rate_by_language(calls).limit(1)
-    return best.select(F.col("language").alias("best_language"), "connect_rate_pct")
+def peak_callback_hour(top_hours: DataFrame) -> DataFrame:
+    """From ``top_callback_hours``: the hour with the highest callback rate."""
+    return top_hours.limit(1).select(hour_label(F.col("call_hour")).alias("hour_label"), "callback_rate_pct")
 
 
-def peak_callback_hour(calls: DataFrame) -> DataFrame:
-    """The hour with the highest callback rate."""
-    label = hour_label(F.col("call_hour")).alias("hour_label")
-    return top_callback_hours(calls, hours=1).select(label, "callback_rate_pct")
+def long_call_share(profile: DataFrame) -> DataFrame:
+    """From ``duration_profile``: the share and the mean amount of long calls. No row if there are none."""
+    return profile.where(F.col("duration_bucket") == "long").select("pct_of_total", "avg_amount_promised")
 
 
-def long_call_share(calls: DataFrame) -> DataFrame:
-    """The share and the mean amount of long calls. No row if there are none."""
-    long_calls = duration_profile(calls).where(F.col("duration_bucket") == "long")
-    return long_calls.select("pct_of_total", "avg_amount_promised")
+def date_range(trend: DataFrame) -> DataFrame:
+    """From ``daily_volume_trend``: the first and the last date with calls."""
+    return trend.agg(F.min("call_date").alias("first_date"), F.max("call_date").alias("last_date"))
 
 
-def date_range(calls: DataFrame) -> DataFrame:
-    """The first and the last date with calls."""
-    return calls.agg(F.min("call_date").alias("first_date"), F.max("call_date").alias("last_date"))
+def peak_day(trend: DataFrame) -> DataFrame:
+    """From ``daily_volume_trend``: the date with the most calls, the earliest if several tie."""
+    return trend.orderBy(F.desc("total_calls"), "call_date").limit(1).select("call_date", "total_calls")
 
 
-def peak_day(calls: DataFrame) -> DataFrame:
-    """The date with the most calls, the earliest if several tie."""
-    busiest_first = daily_counts(calls).orderBy(F.desc("total_calls"), "call_date")
-    return busiest_first.limit(1).select("call_date", "total_calls")
+def headlines(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The headline figures of the ``REPORTS``, given by name, in exactly one row."""
+    return side_by_side(
+        peak_callback_hour(reports["top_callback_hours"]),
+        long_call_share(reports["duration_profile"]).toDF("long_pct_of_total", "long_avg_amount_promised"),
+        date_range(reports["daily_volume_trend"]),
+        peak_day(reports["daily_volume_trend"]).toDF("peak_date", "peak_calls"),
+    )

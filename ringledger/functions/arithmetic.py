@@ -11,18 +11,10 @@ _WHOLE = "decimal(38,0)"
 _LARGEST_QUICK_AMOUNT = 1e13
 
 
-def nearest_quotient(numerator: Column, denominator: Column) -> Column:
-    """Divide a whole number by a count, rounding halves away from zero. Null if the count is 0."""
-    numerator = numerator.cast(_WHOLE)
-    remainder = F.try_mod(numerator, denominator)
-    step = F.when(2 * remainder >= denominator, 1).when(-2 * remainder >= denominator, -1).otherwise(0)
-    return F.try_divide(numerator - remainder, denominator).cast("double") + step
-
-
 def percent(part: Column, whole: Column, places: int = 2) -> Column:
-    """One count as a percentage of another, rounded half up."""
+    """One count as a percentage of another, rounded half up. Null if the whole is 0."""
     scale = 10**places
-    return nearest_quotient(part.cast(_WHOLE) * (100 * scale), whole) / scale
+    return F.when(whole > 0, F.call_function("div", part * (200 * scale) + whole, 2 * whole) / scale)
 
 
 def cents(amount: Column) -> Column:
@@ -38,9 +30,11 @@ def from_cents(hundredths: Column) -> Column:
     return hundredths.cast("double") / 100
 
 
-def mean_amount(amount: Column) -> Column:
-    """Aggregate: the exact mean of the amounts present, to the nearest hundredth."""
-    return from_cents(nearest_quotient(F.sum(cents(amount)), F.count(amount)))
+def mean_amount(total_cents: Column, count: Column) -> Column:
+    """The exact mean of ``count`` amounts to the nearest hundredth, with halves away from zero."""
+    remainder = total_cents % count
+    step = F.when(2 * F.abs(remainder) >= count, F.signum(total_cents)).otherwise(0)
+    return from_cents((total_cents - remainder) / count + step)
 
 
 def sum_or_zero(value: Column) -> Column:

@@ -18,7 +18,7 @@ from ringledger.operators.keys import having_keys, lacking_keys
 from ringledger.schema import NON_KEY_FIELDS
 from ringledger.scratch import Scratch
 from ringledger.sources.store import Store, Transaction
-from ringledger.sources.upsert import upsert
+from ringledger.sources.upsert import Upsert
 
 
 def winning_rows(backfills: DataFrame) -> DataFrame:
@@ -61,9 +61,10 @@ def merge_backfills(store: Store, backfills: DataFrame) -> None:
     """Upsert backfills into ``typed_calls``. A stored daily report is refreshed in the same commit."""
     change = store.begin()
     with Scratch(store.spark) as scratch:
+        winners = scratch.save(winning_rows(backfills))
         if change.has(DAILY_TREND):
-            refresh_daily_trend(change, change.read(TYPED_CALLS), backfills, scratch)
-        upsert(change, TYPED_CALLS, _dated(winning_rows(backfills)), "call_id", scratch)
+            refresh_daily_trend(change, change.read(TYPED_CALLS), winners, scratch)
+        Upsert.plan(change, TYPED_CALLS, "call_id", _dated(winners), scratch).write()
     change.commit()
 
 
@@ -78,9 +79,9 @@ def refresh_daily_trend(
     """
     report = change.read(DAILY_TREND)
     needed = backfills.select("call_id", "batch_date", "backfill_seq", "start_time", "call_outcome")
-    winners = scratch.save(winning_rows(needed))
+    winners, measured = scratch.save_and_measure(winning_rows(needed), calls=F.count("*"))
     gained = _counts_by_date(winners)
-    lost = _counts_by_date(having_keys(calls, winners, "call_id"))
+    lost = _counts_by_date(having_keys(calls, winners, "call_id", measured["calls"]))
     corrections = gained.unionByName(lost.withColumns({name: -F.col(name) for name in DAILY_COUNTS}))
     corrected = (
         stacked(corrections, report.withColumn("previous_calls", F.col("total_calls")))

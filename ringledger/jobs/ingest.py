@@ -13,10 +13,8 @@ from datetime import UTC, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ringledger.functions.arithmetic import sum_or_zero
 from ringledger.jobs.tables import AUDIT, BROKEN_FILES, CALLS, QUARANTINE, QUARANTINE_ORDER
 from ringledger.operators.aggregates import stacked
-from ringledger.operators.dedup import keep_best
 from ringledger.operators.enrichment import enrich
 from ringledger.operators.keys import lacking_keys
 from ringledger.operators.rules import Rule, split
@@ -26,7 +24,7 @@ from ringledger.scratch import Scratch
 from ringledger.session import run_together
 from ringledger.sources.json_files import read_json_arrays, read_json_lines
 from ringledger.sources.store import Snapshot, Store, Transaction
-from ringledger.sources.upsert import upsert
+from ringledger.sources.upsert import Upsert
 
 logger = logging.getLogger(__name__)
 
@@ -86,7 +84,9 @@ def ingest_run(store: Store, lines: DataFrame, name: str, options: IngestOptions
     """Load lines (``ingest_seq``, ``payload``) as one run, which is audited even if there are none."""
     change = store.begin()
     delivery = F.lit(name).alias("delivery")
-    write_runs(change, lines.select("*", delivery), options, expected=store.spark.range(1).select(delivery))
+    only_load = dict.fromkeys(("is_first_load", "is_last_load"), F.isnull("rejection_reason"))
+    verdicts = _judged(lines.select("*", delivery), options).withColumns(only_load)
+    _write_verdicts(change, verdicts, options, expected=store.spark.range(1).select(delivery))
     change.commit()
     return change
 
@@ -116,45 +116,58 @@ def write_runs(
     ``lines`` has ``delivery``, whose values name and order the runs, ``ingest_seq``, ``payload`` and
     optionally ``source_file``. Deliveries listed in ``expected`` are audited even without a line.
     """
+    _write_verdicts(change, _across_runs(_judged(lines, options)), options, expected)
+
+
+def _judged(lines: DataFrame, options: IngestOptions) -> DataFrame:
     if "source_file" not in lines.columns:
         lines = lines.withColumn("source_file", F.lit(None).cast("string"))
-    verdicts = judge_lines(
+    return judge_lines(
         lines.select("delivery", "source_file", "ingest_seq", "payload"),
         order=("source_file", "ingest_seq"),
         within=("delivery",),
         extra_rules=options.extra_rules,
         dedup_last=options.dedup_last,
     )
-    spark = change.store.spark
-    with Scratch(spark) as scratch:
-        judged, measured = scratch.save_and_measure(verdicts, many=F.min("delivery") != F.max("delivery"))
-        rejects = reject_log(
-            judged.withColumn("version", F.lit(change.version)), (*QUARANTINE_ORDER, "defect", "payload")
-        )
 
-        def load_and_audit() -> None:
-            clean, _ = split(judged)
-            winners = clean.select(*FIELDS, "delivery")
-            if measured["many"]:
-                winners = scratch.save(_last_of_each_call(winners))
-            calls_before = change.read(CALLS).count() if change.has(CALLS) else 0
-            replaced = upsert(change, CALLS, enrich(winners, options.utc_offset), "call_id", scratch)
-            counts = _run_counts(judged, lacking_keys(winners, replaced, "call_id"), expected)
-            change.append(AUDIT, _audit_rows(change, counts, calls_before, options.run_timestamp()))
 
-        run_together(spark, load_and_audit, lambda: change.append(QUARANTINE, rejects))
+def _across_runs(judged: DataFrame) -> DataFrame:
+    """Mark the first and the last load of each call.
 
-
-def _last_of_each_call(loaded: DataFrame) -> DataFrame:
-    """Each call's fields from its last run, with the ``delivery`` that first brought the call."""
-    newest = keep_best(loaded, ["call_id"], F.col("delivery"), F.min("delivery").alias("first_delivery"))
-    return newest.select(*FIELDS, F.col("first_delivery").alias("delivery"))
+    A call is loaded at most once per run, which bounds its window. Rejects are scattered instead.
+    """
+    is_loaded = F.isnull("rejection_reason")
+    place = F.when(is_loaded, F.xxhash64("call_id")).otherwise(F.xxhash64("source_file", "ingest_seq"))
+    loads = Window.partitionBy("place", "rejection_reason", "call_id").orderBy("delivery")
+    marks = {
+        "is_first_load": is_loaded & F.lag("delivery").over(loads).isNull(),
+        "is_last_load": is_loaded & F.lead("delivery").over(loads).isNull(),
+    }
+    return judged.withColumn("place", place).withColumns(marks).drop("place")
+
+
+def _write_verdicts(
+    change: Transaction, verdicts: DataFrame, options: IngestOptions, expected: DataFrame | None
+) -> None:
+    """Save the verdicts once, and write the three tables from them side by side."""
+    with Scratch(change.store.spark) as scratch:
+        judged = scratch.save(verdicts).withColumn("version", F.lit(change.version))
+        calls = enrich(judged.where("is_last_load").select(*FIELDS), options.utc_offset)
+        upsert = Upsert.plan(change, CALLS, "call_id", calls, scratch)
+        new_calls = lacking_keys(judged.where("is_first_load"), upsert.replaced, "call_id")
+        audit = _audit_rows(change, _run_counts(judged, new_calls, expected), options.run_timestamp())
+        run_together(
+            change.store.spark,
+            upsert.write,
+            lambda: change.append(QUARANTINE, reject_log(judged, (*QUARANTINE_ORDER, "defect", "payload"))),
+            lambda: change.append(AUDIT, audit),
+        )
 
 
-def _run_counts(judged: DataFrame, inserted: DataFrame, expected: DataFrame | None) -> DataFrame:
+def _run_counts(judged: DataFrame, new_calls: DataFrame, expected: DataFrame | None) -> DataFrame:
     tallies = [
         judged.select("delivery", F.isnotnull("rejection_reason").alias("is_rejected")),
-        inserted.select("delivery", F.lit(1).alias("new_calls")),
+        new_calls.select("delivery", F.lit(True).alias("is_new")),
         *([] if expected is None else [expected]),
     ]
     return (
@@ -164,14 +177,15 @@ def _run_counts(judged: DataFrame, inserted: DataFrame, expected: DataFrame | No
             F.count("is_rejected").alias("records_processed"),
             F.count_if("is_rejected").alias("records_rejected"),
             F.count_if(~F.col("is_rejected")).alias("records_loaded"),
-            sum_or_zero(F.col("new_calls")).alias("new_calls"),
+            F.count("is_new").alias("new_calls"),
         )
     )
 
 
-def _audit_rows(before: Snapshot, counts: DataFrame, calls_before: int, run_timestamp: str) -> DataFrame:
+def _audit_rows(before: Snapshot, counts: DataFrame, run_timestamp: str) -> DataFrame:
     """Number the runs on from the highest id. The window sees one row per run."""
     last_id = F.coalesce(before.read(AUDIT).agg(F.max("id")).scalar(), F.lit(0))
+    calls_before = before.read(CALLS).agg(F.count("*")).scalar()
     so_far = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return counts.withColumns(
         {

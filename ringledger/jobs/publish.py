@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ringledger.analytics.reports import REPORTS
 from ringledger.functions.json_text import json_object
@@ -20,13 +19,14 @@ from ringledger.sources.store import Snapshot, Store
 def publish_reports(spark: SparkSession, store_path: str, output_path: str) -> dict[str, DataFrame]:
     """Write the five reports to ``<output_path>/<name>.csv``, replacing earlier files of those names.
 
-    All five read the same commit, whatever is loaded meanwhile. Returns them by name.
+    All five read the same commit, whatever is loaded meanwhile. Returns their rows by name.
     """
     calls = loaded_snapshot(spark, store_path).read(CALLS)
-    reports = {name: report(calls) for name, report in REPORTS.items()}
-    writes = [partial(write_csv_file, rows, report_path(output_path, name)) for name, rows in reports.items()]
-    run_together(spark, *writes)
-    return reports
+
+    def write(name: str) -> DataFrame:
+        return write_csv_file(REPORTS[name](calls), report_path(output_path, name))
+
+    return dict(zip(REPORTS, run_together(spark, *[partial(write, name) for name in REPORTS]), strict=True))
 
 
 def report_path(output_path: str, name: str) -> str:
@@ -34,14 +34,9 @@ def report_path(output_path: str, name: str) -> str:
     return f"{output_path}/{name}.csv"
 
 
-def latest_rejects(snapshot: Snapshot) -> DataFrame:
-    """The records that this very commit put into quarantine."""
-    return snapshot.read(QUARANTINE).where(F.col("version") == snapshot.version)
-
-
 def publish_reject_log(snapshot: Snapshot, folder: str) -> str:
     """Publish a load's rejects as CSV, also if there are none. Return the new edition's path."""
-    log = latest_rejects(snapshot).drop("defect", "payload")
+    log = snapshot.added(QUARANTINE).drop("defect", "payload")
     return publish_csv(in_review_order(log, QUARANTINE_ORDER).drop("version", "delivery"), folder)
 
 

@@ -33,10 +33,12 @@ def replay_quarantine(store: Store, options: IngestOptions = DEFAULT_OPTIONS) ->
     )
     passes = first_failure([*form_rules(), *time_rules(), *options.extra_rules]).isNull()
     repaired = repair(parse_records(defective)).select(*QUARANTINE_ORDER, *FIELDS, "entry", passes.alias("passes"))
-    tried = scratch.save(mark_first(repaired, ["call_id"], QUARANTINE_ORDER, F.col("passes")))
+    tried, measured = scratch.save_and_measure(
+        mark_first(repaired, ["call_id"], QUARANTINE_ORDER, F.col("passes")), firsts=F.count_if("is_first")
+    )
 
     firsts = tried.where("is_first")
-    taken = scratch.save(having_keys(change.read(CALLS).select("call_id"), firsts, "call_id"))
+    taken = scratch.save(having_keys(change.read(CALLS).select("call_id"), firsts, "call_id", measured["firsts"]))
     recovered = lacking_keys(firsts, taken, "call_id")
     refused = tried.where(~F.col("is_first")).unionByName(having_keys(firsts, taken, "call_id"))
     remaining = quarantine.where(F.isnull("defect")).unionByName(refused.select("entry.*"))

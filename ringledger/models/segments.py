@@ -36,7 +36,7 @@ def agent_segments(calls: DataFrame, segments: int = 4, min_calls: int = 10, see
         **{f"{name}_mean": F.round(F.avg(name), 9) for name in traits},
         **{f"{name}_spread": F.round(F.stddev_pop(name), 9) for name in traits},
     )
-    if not measured["agents"]:
+    if not any(measured[f"{name}_spread"] for name in traits):
         return shares.withColumn("segment", F.lit(0))
 
     scores = [(F.col(name) - measured[f"{name}_mean"]) / (measured[f"{name}_spread"] or 1.0) for name in traits]

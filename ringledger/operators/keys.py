@@ -3,9 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many keys, Spark broadcasts the keys themselves and a filter would add nothing.
+FEW_KEYS = 1_000_000
 
-def having_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in ``others``."""
+# The filter's size in 64-bit words, and so the number of rows broadcast, never exceeds this.
+MAX_FILTER_WORDS = 2**22
+
+_KEYS_PER_WORD = 6
+_KEYS_THAT_FILL_A_WORD = 32
+
+
+def having_keys(rows: DataFrame, others: DataFrame, key: str, key_count: int | None = None) -> DataFrame:
+    """The rows whose key occurs in ``others``.
+
+    A day's delivery can be too large to broadcast and yet tiny beside the table that it is matched
+    with. Given ``key_count``, the number of its rows, most of the table is dropped before the shuffle.
+    """
+    if key_count is not None and FEW_KEYS < key_count <= MAX_FILTER_WORDS * _KEYS_THAT_FILL_A_WORD:
+        rows = maybe_having_keys(rows, others, key, min(key_count // _KEYS_PER_WORD, MAX_FILTER_WORDS))
     return _match(rows, others, key, "left_semi")
 
 
@@ -14,6 +29,23 @@ def lacking_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return _match(rows, others, key, "left_anti")
 
 
+def maybe_having_keys(rows: DataFrame, others: DataFrame, key: str, words: int) -> DataFrame:
+    """All rows whose key occurs in ``others``, and a few more, without shuffling ``rows``.
+
+    This is a blocked Bloom filter: each key sets three bits in one of ``words`` words.
+    """
+    code = F.xxhash64(key)
+    word = F.shiftrightunsigned(code, 18) % words
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(code, shift).bitwiseAND(63).cast("int"))
+        for shift in (0, 6, 12)
+    )
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_covered = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(bloom), is_covered, "left_semi")
+
+
 def _match(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
     other_keys = others.select(F.col(key).alias("_other_key"))
     return rows.join(other_keys, F.col(key).eqNullSafe(F.col("_other_key")), how)

@@ -1,5 +1,7 @@
 """From raw JSON call records to columns, and back."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,13 +46,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     ``missing_keys``, the required keys that an object lacks (null or empty if it has all).
     A typical line is read once; only lines whose texts leave a doubt are looked at again.
     """
-    typed = {
-        **{field: parse_time(F.col(sent_name(field))) for field in TIME_FIELDS},
-        "amount_promised": _number("amount_promised"),
-        "retry_flag": _boolean("retry_flag"),
-        "missing_keys": _missing_keys(),
-    }
-    return computed_once(read_texts(lines).withColumns(typed), *typed)
+    return computed_once(read_texts(lines).withColumns(_derived_from_texts()), *_derived_from_texts())
 
 
 def with_time_texts(calls: DataFrame) -> DataFrame:
@@ -58,6 +54,16 @@ def with_time_texts(calls: DataFrame) -> DataFrame:
     return calls.withColumns({field: iso_text(F.col(field)) for field in TIME_FIELDS})
 
 
+@cache
+def _derived_from_texts() -> dict[str, Column]:
+    return {
+        **{field: parse_time(F.col(sent_name(field))) for field in TIME_FIELDS},
+        "amount_promised": _number("amount_promised"),
+        "retry_flag": _boolean("retry_flag"),
+        "missing_keys": _missing_keys(),
+    }
+
+
 def _number(field: str) -> Column:
     """A JSON number, or a string of digits with optional minus and decimals."""
     text = F.col(sent_name(field))

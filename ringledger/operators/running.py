@@ -64,11 +64,10 @@ def with_running(
     if not keys:
         one_group = rows.withColumn("_all", F.lit(0))
         return with_running(one_group, ["_all"], order, folds, backward=backward).drop("_all")
-    cuts, most_cuts = _choose_cuts(rows, keys, order)
-    if not most_cuts:
+    sliced = with_slices(rows, keys, order)
+    if sliced is None:
         return rows.withColumns(_folded(folds, keys, order, backward))
 
-    sliced = _with_slice(rows, keys, order, cuts, most_cuts)
     earlier = _ordered(["_group"], ["_slice"], backward).rowsBetween(Window.unboundedPreceding, -1)
     carries = (
         sliced.where("_is_cut")
@@ -87,6 +86,22 @@ def with_running(
     )
 
 
+def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """Add ``_group``, ``_is_cut`` and ``_slice``, or return None if no group is long enough to cut.
+
+    A row's slice is the number of its group's cuts that lie before it, found by binary search.
+    """
+    cuts, most_cuts = _choose_cuts(rows, keys, order)
+    if not most_cuts:
+        return None
+    sliced = rows.withColumns({"_group": F.struct(*keys), "_slice": F.lit(0)})
+    sliced = sliced.join(F.broadcast(cuts), "_group", "left")
+    for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
+        is_past = F.get("_cuts", F.col("_slice") + (step - 1)) < F.struct(*order)
+        sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(is_past, step).otherwise(0))
+    return sliced.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts")
+
+
 def _ordered(keys: Sequence[str | Column], order: Sequence[str], backward: bool) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*[F.desc(name) if backward else F.asc(name) for name in order])
 
@@ -122,15 +137,3 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     )
     saved, measured = Scratch(spark).save_and_measure(cuts, most=F.max(F.size("_cuts")))
     return saved, measured["most"] or 0
-
-
-def _with_slice(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
-) -> DataFrame:
-    """Add ``_slice``, the number of its group's cuts that lie before a row, by binary search."""
-    sliced = rows.withColumns({"_group": F.struct(*keys), "_slice": F.lit(0)})
-    sliced = sliced.join(F.broadcast(cuts), "_group", "left")
-    for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
-        is_past = F.get("_cuts", F.col("_slice") + (step - 1)) < F.struct(*order)
-        sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(is_past, step).otherwise(0))
-    return sliced.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts")

@@ -6,6 +6,7 @@ each value by whichever format fits would silently mix day-first with month-firs
 
 import re
 from collections.abc import Sequence
+from functools import cache
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +36,8 @@ CANDIDATE_FORMATS = (
     "epoch milliseconds",
 )
 
-_EPOCH_SHAPES = {"epoch seconds": "0" * 10, "epoch milliseconds": "0" * 13}
+_DATE_PARTS = ("yyyy", "MM", "dd")
+_EPOCH_DIGITS = {"epoch seconds": 10, "epoch milliseconds": 13}
 
 
 def parse_by_guess(
@@ -56,62 +58,58 @@ def parse_by_guess(
     if policy not in ("majority", "first"):
         raise ValueError(f"Unknown policy: {policy}")
     guesses = materialize(_guess(rows, fields, delivery, order, policy, formats))
-    guessed = rows.join(guesses, F.col(delivery).eqNullSafe(F.col("_delivery")), "left").drop("_delivery")
-    parsed = {
-        field: F.coalesce(
-            *[F.when(F.col(f"{field}_format") == name, _parse(F.col(field), name)) for name in formats]
-        )
-        for field in fields
-    }
-    return guessed.withColumns(parsed)
+    parsed = rows.join(guesses, F.col(delivery).eqNullSafe(F.col("_delivery")), "left").drop("_delivery")
+    for field in fields:
+        by_format = [F.when(F.col(f"{field}_format") == name, _parsed_as(name)) for name in formats]
+        parsed = _with_shape(parsed.withColumn("_text", F.col(field))).withColumn(field, F.coalesce(*by_format))
+    return parsed.drop("_text", "_shape")
 
 
 def _guess(
     rows: DataFrame, fields: Sequence[str], delivery: str, order: str, policy: str, formats: Sequence[str]
 ) -> DataFrame:
-    fitting = F.array(*[F.when(_parse(F.col("text"), name).isNotNull(), rank) for rank, name in enumerate(formats)])
+    """Every value votes for each format that parses it. Return the winners of each ``_delivery``."""
+    fitting = F.array(*[F.when(_parsed_as(name).isNotNull(), rank) for rank, name in enumerate(formats)])
     votes = (
-        rows.unpivot([delivery, order], list(fields), "field", "text")
-        .select(F.col(delivery).alias("_delivery"), order, "field", F.explode(fitting).alias("rank"))
+        _with_shape(rows.unpivot([delivery, order], list(fields), "field", "_text"))
+        .withColumn("ranks", fitting)
+        .select(F.col(delivery).alias("_delivery"), order, "field", F.explode_outer("ranks").alias("rank"))
         .where(F.isnotnull("rank"))
         .groupBy("_delivery", "field", "rank")
         .agg((-F.count("*")).alias("shortfall"), F.min(order).alias("earliest"))
     )
     standing = F.struct(*(["earliest"] if policy == "first" else []), "shortfall", "rank")
-    winners = [
-        F.get(F.lit(list(formats)), F.min(F.when(F.col("field") == field, standing))["rank"]).alias(
-            f"{field}_format"
-        )
-        for field in fields
-    ]
+    best_ranks = {field: F.min(F.when(F.col("field") == field, standing))["rank"] for field in fields}
+    winners = [F.get(F.lit(list(formats)), rank).alias(f"{field}_format") for field, rank in best_ranks.items()]
     return votes.groupBy("_delivery").agg(*winners)
 
 
-def _parse(text: Column, name: str) -> Column:
-    """Parse by one format. Checking the shape first spares an exception for each value that misfits."""
-    zero = F.lit(0)
-    if name in _EPOCH_SHAPES:
-        seconds = text.try_cast("decimal(13,0)") / (1000 if name == "epoch milliseconds" else 1)
-        time = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.make_dt_interval(zero, zero, zero, seconds)
-    elif name.endswith("xxx"):
-        offset = F.right(text, F.lit(6)).try_cast("interval hour to minute")
-        time = _wall_clock(text, name) - offset
-    else:
-        time = _wall_clock(text, name)
-    return F.when(text.rlike(_shape(name)), time)
-
+def _with_shape(rows: DataFrame) -> DataFrame:
+    """Add ``_shape``: ``_text`` with every digit a zero. Comparing shapes rules out most formats cheaply."""
+    return rows.withColumn("_shape", F.mask("_text", F.lit(None), F.lit(None), F.lit("0")))
 
-def _shape(name: str) -> str:
-    """The regular expression for texts that look like a format."""
-    if name in _EPOCH_SHAPES:
-        return rf"\A\d{{{len(_EPOCH_SHAPES[name])}}}\z"
-    shape = re.sub("[yMdHms]", "[0-9]", name.replace("'", ""))
-    return r"\A" + shape.replace(".SSSSSS", r"\.[0-9]{1,6}").replace("xxx", "[+-][0-9]{2}:[0-9]{2}") + r"\z"
 
-
-def _wall_clock(text: Column, name: str) -> Column:
-    """Rearrange the digits of a format into ISO order and cast, which ignores the session's zone."""
-    layout = name.replace("'", "")
-    year, month, day = (F.substring(text, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
-    clock = F.regexp_extract(text, r"[T ]([0-9:.]+)", 1)
-    return F.concat(F.concat_ws("-", year, month, day), F.lit(" "), clock).try_cast("timestamp_ntz")
+@cache
+def _parsed_as(name: str) -> Column:
+    """``_text`` read in one format. Unlike a pattern, a cast cannot depend on session settings."""
+    text, layout = F.col("_text"), name.replace("'", "")
+    if name in _EPOCH_DIGITS:
+        seconds = text.try_cast("decimal(13,0)") / 10 ** (_EPOCH_DIGITS[name] - 10)
+        time = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL 1 SECOND") * seconds
+    elif layout.startswith("yyyy-MM-dd"):
+        time = text.try_cast("timestamp_ntz")
+    else:
+        date = F.concat_ws("-", *[F.substring(text, layout.index(part) + 1, len(part)) for part in _DATE_PARTS])
+        time = F.overlay(text, date, 1).try_cast("timestamp_ntz")
+    if layout.endswith("xxx"):
+        time = time - F.right(text, F.lit(6)).try_cast("interval hour to minute")
+    return F.when(F.col("_shape").isin(*_shapes(layout)), time)
+
+
+def _shapes(layout: str) -> list[str]:
+    """The shapes that a format can take, with fractions of any length and offsets of either sign."""
+    if layout in _EPOCH_DIGITS:
+        return ["0" * _EPOCH_DIGITS[layout]]
+    shape = re.sub("[yMdHms]", "0", layout)
+    fractions = [shape.replace("SSSSSS", "0" * digits) for digits in range(1, 7)]
+    return sorted({fraction.replace("xxx", f"{sign}00:00") for fraction in fractions for sign in "+-"})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringledger.analytics import reports
 from ringledger.jobs import backfill, ingest, publish
 from ringledger.jobs.replay import replay_quarantine
-from ringledger.jobs.tables import AUDIT, CALLS, TYPED_CALLS
+from ringledger.jobs.tables import AUDIT, CALLS, RUN_COUNTS, TYPED_CALLS
 from ringledger.operators.aggregates import side_by_side
 from ringledger.operators.records import read_texts
 from ringledger.plans.inputs import history_store, new_store
@@ -18,7 +18,6 @@ from ringledger.sources.json_files import read_json_arrays, write_json_lines
 from ringledger.sources.store import Store
 from ringledger.sources.tables import read_feed, read_table
 
-RUN_COUNTS = ("records_processed", "records_rejected", "records_loaded")
 FIRST_RUN_TIME = datetime(2024, 5, 15, 0, 0)
 RERUN_TIME = datetime(2024, 5, 15, 1, 0)
 
@@ -85,15 +84,14 @@ def ingest_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
 def raw_feed_to_headlines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load ``raw_calls``, publish the reports, and return the run's totals and main findings in one row."""
     store = _loaded_store(spark, sf_dir)
-    publish.publish_reports(spark, store.path, scratch_path(spark, "reports"))
-    calls = store.read(CALLS)
+    published = publish.publish_reports(spark, store.path, scratch_path(spark, "reports"))
     return side_by_side(
         store.read(AUDIT).select("records_processed", "records_loaded", "records_rejected"),
-        reports.best_language(calls),
-        reports.peak_callback_hour(calls).withColumnRenamed("hour_label", "peak_callback_hour"),
-        reports.long_call_share(calls).select(F.col("pct_of_total").alias("long_call_pct")),
-        reports.top_agents(calls, agents=1).select(F.col("agent_id").alias("top_agent")),
-        reports.peak_day(calls).toDF("peak_day", "peak_day_calls"),
+        published["connect_rate_by_language"].limit(1).selectExpr("language AS best_language", "connect_rate_pct"),
+        reports.peak_callback_hour(published["top_callback_hours"]).toDF("peak_callback_hour", "callback_rate_pct"),
+        reports.long_call_share(published["duration_profile"]).selectExpr("pct_of_total AS long_call_pct"),
+        published["top_agents"].limit(1).selectExpr("agent_id AS top_agent"),
+        reports.peak_day(published["daily_volume_trend"]).toDF("peak_day", "peak_day_calls"),
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ringledger.analytics import reports, trends
 from ringledger.jobs import publish
-from ringledger.operators.aggregates import side_by_side, stacked, with_share_of_total
+from ringledger.operators.aggregates import stacked, with_share_of_total
 from ringledger.plans.inputs import enriched_history, history_store
 from ringledger.scratch import scratch_path
 from ringledger.sources.csv_files import read_csv, write_csv_file
@@ -50,33 +50,29 @@ def daily_volume_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def peak_callback_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The one hour with the highest callback rate."""
-    return reports.peak_callback_hour(enriched_history(spark, sf_dir))
+    return reports.peak_callback_hour(top_callback_hours(spark, sf_dir))
 
 
 def long_call_share(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The share of calls over five minutes, and their mean amount."""
-    return reports.long_call_share(enriched_history(spark, sf_dir))
+    return reports.long_call_share(duration_profile(spark, sf_dir))
 
 
 def date_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The period that the history covers."""
-    return reports.date_range(enriched_history(spark, sf_dir))
+    return reports.date_range(daily_volume_trend(spark, sf_dir))
 
 
 def peak_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The busiest date."""
-    return reports.peak_day(enriched_history(spark, sf_dir))
+    return reports.peak_day(daily_volume_trend(spark, sf_dir))
 
 
 def report_headlines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Peak callback hour, long calls, period and busiest date in one row, for the top of a dashboard."""
     calls = enriched_history(spark, sf_dir)
-    return side_by_side(
-        reports.peak_callback_hour(calls),
-        reports.long_call_share(calls).toDF("long_pct_of_total", "long_avg_amount_promised"),
-        reports.date_range(calls),
-        reports.peak_day(calls).toDF("peak_date", "peak_calls"),
-    )
+    needed = ("top_callback_hours", "duration_profile", "daily_volume_trend")
+    return reports.headlines({name: reports.REPORTS[name](calls) for name in needed})
 
 
 def outcome_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ class Scratch:
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    def save_and_measure(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def save_and_measure(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Like ``save``, and take global aggregates of the rows in the same pass."""
         observation = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]

@@ -1,20 +1,48 @@
 """Unpacking an archive table, which holds one whole file per row, into real files."""
 
+from collections.abc import Iterator
+from pathlib import Path
+from uuid import uuid4
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringledger.sources.files import FileSystem
+
 # Added to an id, this gives every 64-bit number twenty digits, so that names sort as the ids do.
 _NAME_BASE = "CAST(20000000000000000000 AS DECIMAL(20,0))"
 
 
 def unpack_files(archive: DataFrame, folder: str) -> None:
-    """Write each ``content`` as a file whose path sorts by ``file_id``. Null becomes a blank file."""
-    files = archive.select((F.col("file_id") + F.expr(_NAME_BASE)).alias("file"), "content")
-    tasks = max(archive.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
-    files.repartition(tasks, "file").write.partitionBy("file").text(folder)
+    """Write each ``content`` to a new shared folder, as a file whose path sorts by ``file_id``.
+
+    Null content becomes a blank file.
+    """
+    files = archive.select((F.col("file_id") + F.expr(_NAME_BASE)).cast("string").alias("file"), "content")
+    mounted = FileSystem(archive.sparkSession).mounted_path(folder)
+    if mounted is None:
+        files.write.partitionBy("file").text(folder)
+    else:
+        _write_to_mount(files, Path(mounted))
 
 
 def unpacked_file_id(path: Column) -> Column:
     """The ``file_id`` that ``unpack_files`` put into a path."""
-    name = F.regexp_extract(path, r"/file=(\d+)/[^/]+\z", 1)
+    name = F.regexp_extract(path, r"/file=(\d+)(/[^/]+)?\z", 1)
     return (name.cast("decimal(20,0)") - F.expr(_NAME_BASE)).cast("bigint")
+
+
+def _write_to_mount(files: DataFrame, folder: Path) -> None:
+    """On a mounted volume Hadoop may start three processes per file, so the tasks write by themselves."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draft = folder / f".draft-{uuid4().hex}"
+        for batch in batches:
+            for row in batch.to_pylist():
+                draft.write_bytes((row["content"] or "").encode())
+                draft.replace(folder / f"file={row['file']}")
+            yield batch.select(["file"])
+
+    folder.mkdir(parents=True)
+    files.mapInArrow(write, "file string").write.format("noop").mode("append").save()

@@ -26,15 +26,15 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT, emptyValue="").csv(folder)
 
 
-def write_csv_file(report: DataFrame, path: str) -> None:
-    """Write a small, sorted report as the single file ``path``, keeping its order."""
-    numbered = report.withColumn("_line", F.monotonically_increasing_id())
-    files = FileSystem(report.sparkSession)
-    with Scratch(report.sparkSession) as scratch:
-        draft = scratch.path("csv")
-        write_csv(numbered.repartition(1).sortWithinPartitions("_line").drop("_line"), draft)
-        (part,) = files.names(draft)
-        files.copy(f"{draft}/{part}", path)
+def write_csv_file(report: DataFrame, path: str) -> DataFrame:
+    """Write a small, sorted report as the single file ``path``. Return its rows, saved and in order."""
+    scratch, files = Scratch(report.sparkSession), FileSystem(report.sparkSession)
+    numbered = scratch.save(report.withColumn("_line", F.monotonically_increasing_id()))
+    lines, draft = numbered.coalesce(1).orderBy("_line").drop("_line"), scratch.path("csv")
+    write_csv(lines, draft)
+    (part,) = files.names(draft)
+    files.copy(f"{draft}/{part}", path)
+    return lines
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

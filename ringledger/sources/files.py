@@ -25,6 +25,12 @@ class FileSystem:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def mounted_path(self, path: str) -> str | None:
+        """The operating system's name for a path, or None if it lies in HDFS or an object store."""
+        system, location = self._locate(path)
+        uri = system.makeQualified(location).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def names(self, folder: str) -> list[str]:
         """List a folder's entries in name order, without hidden ones. An absent folder has none."""
         system, location = self._locate(folder)

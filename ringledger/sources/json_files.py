@@ -1,7 +1,7 @@
 """Raw feeds as files: JSON Lines, which Spark can split, and JSON arrays, one task per file."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.operators.aggregates import stacked
@@ -48,6 +48,6 @@ def read_json_arrays(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     return files, explode_arrays(stacked(contents, skipped), "content")
 
 
-def _file_name(uri):
+def _file_name(uri: Column) -> Column:
     """Spark spells a path without a host in two ways."""
     return F.regexp_replace(uri, r"\A(\w+):///", "$1:/").alias("source_file")

@@ -16,16 +16,15 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.schema import ddl
 from ringledger.sources.files import FileSystem, batched_listing
 
-# Dates as the names of their folders spell them. None stands for rows without a date.
-Dates = Collection[str | None]
-
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Dates as the names of their folders spell them: yyyy-MM-dd, or NO_DATE for rows without one.
+Dates = Collection[str]
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -36,10 +35,16 @@ class Table:
     columns: Mapping[str, str]
     partition: str | None = None
 
-    def dates_in(self, rows: DataFrame) -> set[str | None]:
-        """The partitions into which rows fall. The calendar bounds their number."""
-        dates = rows.select(self.partition).distinct().select(F.col(self.partition).cast("string"))
-        return {date for (date,) in dates.collect()}
+    def distinct_dates(self) -> Column:
+        """Aggregate: the ``Dates`` into which rows fall. The calendar bounds their number."""
+        return F.collect_set(self._date_text())
+
+    def rows_per_date(self, rows: DataFrame) -> dict[str, int]:
+        """Count rows by the date into which they fall."""
+        return dict(rows.groupBy(self.partition).count().select(self._date_text(), "count").collect())
+
+    def _date_text(self) -> Column:
+        return F.coalesce(F.col(self.partition).cast("string"), F.lit(NO_DATE))
 
 
 class CommitConflict(RuntimeError):
@@ -54,25 +59,41 @@ class Snapshot:
         self.version = version
         self.folders = folders
         self.marks = marks
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def has(self, table: Table) -> bool:
         """Say whether the table has been created."""
         return table.name in self.folders
 
+    def is_empty(self, table: Table) -> bool:
+        """Say whether the table has no files at all."""
+        return not self.folders.get(table.name)
+
     def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
         """Read a table, or only some of its dates. A table that is not there yet is empty."""
-        spark, root = self.store.spark, f"{self.store.path}/{table.name}"
-        folders = [
-            f"{root}/{folder}"
-            for folder in self.folders.get(table.name, [])
-            if dates is None or _date_of(folder) in dates
-        ]
-        if not folders:
+        folders = self.folders.get(table.name, [])
+        return self._scan(table, [folder for folder in folders if dates is None or _date_of(folder) in dates])
+
+    def added(self, table: Table) -> DataFrame:
+        """Read only what this very commit wrote to a table."""
+        folders = self.folders.get(table.name, [])
+        return self._scan(table, [folder for folder in folders if folder.startswith(self._write_prefix)])
+
+    @property
+    def _write_prefix(self) -> str:
+        return f"write=v{self.version}-"
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        paths = tuple(f"{self.store.path}/{table.name}/{folder}" for folder in folders)
+        spark = self.store.spark
+        if not paths:
             typed_nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
             return spark.range(1).selectExpr(*typed_nulls).where("false")
-        with batched_listing(spark):
-            rows = spark.read.schema(ddl(table.columns)).option("basePath", root).parquet(*folders)
-        return rows.select(*table.columns)
+        if paths not in self._scans:
+            reader = spark.read.schema(ddl(table.columns)).option("basePath", f"{self.store.path}/{table.name}")
+            with batched_listing(spark):
+                self._scans[paths] = reader.parquet(*paths).selectExpr(*table.columns)
+        return self._scans[paths]
 
 
 class Transaction(Snapshot):
@@ -99,7 +120,7 @@ class Transaction(Snapshot):
             raise CommitConflict(f"Version {self.version} of {self.store.path} exists already.") from error
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"write=v{self.version}-{uuid4().hex[:12]}"
+        folder = self._write_prefix + uuid4().hex[:12]
         path = f"{self.store.path}/{table.name}/{folder}"
         rows = rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()])
         if table.partition is None:
@@ -149,6 +170,5 @@ class Store:
         change.commit()
 
 
-def _date_of(folder: str) -> str | None:
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_FOLDER else value
+def _date_of(folder: str) -> str:
+    return folder.rpartition("=")[2]

@@ -1,27 +1,45 @@
 """Keyed merges into a date-partitioned table."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ringledger.operators.keys import having_keys, lacking_keys
 from ringledger.scratch import Scratch
-from ringledger.sources.store import Table, Transaction
+from ringledger.sources.store import Dates, Table, Transaction
 
 
-def upsert(change: Transaction, table: Table, rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
-    """Insert rows, each wholly replacing the stored row with its key. Return the replaced keys.
+@dataclass(frozen=True)
+class Upsert:
+    """A merge in which each new row wholly replaces the stored row with its key.
 
-    Only the dates that gain or lose a row are rewritten; to find them, only the stored table's key
-    column is read. A key that moves to another date leaves nothing behind. ``rows`` must hold each
-    key once (null is one key), and is read several times.
+    Only the dates that gain or lose a row are rewritten, so a key that moves to another date leaves
+    nothing behind. ``replaced`` holds the keys that are stored already.
     """
-    if not change.folders.get(table.name):
-        change.replace(table, rows)
-        return rows.select(key).where(F.lit(False))
-
-    rows = scratch.save(rows.select(*table.columns))
-    replaced = scratch.save(having_keys(change.read(table).select(key, table.partition), rows, key))
-    dates = table.dates_in(replaced.unionByName(rows.select(key, table.partition)))
-    kept = lacking_keys(change.read(table, dates), replaced, key)
-    change.replace(table, kept.unionByName(rows), dates)
-    return replaced.select(key)
+
+    change: Transaction
+    table: Table
+    key: str
+    rows: DataFrame
+    replaced: DataFrame
+    dates: Dates
+
+    @classmethod
+    def plan(cls, change: Transaction, table: Table, key: str, rows: DataFrame, scratch: Scratch) -> "Upsert":
+        """Find what the merge will touch, reading only the key column of the stored table.
+
+        ``rows`` must hold each key once (null is one key). It is read several times, so save it first.
+        """
+        stored = change.read(table).select(key, table.partition)
+        if change.is_empty(table):
+            return cls(change, table, key, rows, stored, set())
+        arriving = table.rows_per_date(rows)
+        replaced, measured = scratch.save_and_measure(
+            having_keys(stored, rows, key, sum(arriving.values())), dates=table.distinct_dates()
+        )
+        return cls(change, table, key, rows, replaced, {*arriving, *measured["dates"]})
+
+    def write(self) -> None:
+        """Rewrite the dates concerned within the transaction."""
+        kept = lacking_keys(self.change.read(self.table, self.dates), self.replaced, self.key)
+        self.change.replace(self.table, kept.unionByName(self.rows.select(*self.table.columns)), self.dates)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ringledger.operators.dedup import keep_best
 from ringledger.operators.enrichment import with_duration
+from ringledger.operators.keys import having_keys, lacking_keys
 from ringledger.scratch import Scratch
 from ringledger.sources.store import Snapshot, Table, Transaction
 from ringledger.sources.tables import SOURCE_COLUMNS
@@ -57,8 +58,9 @@ class EventTable(StreamJob):
         return stream.withColumn("received_date", F.col("received_at").cast("date"))
 
     def write(self, change: Transaction, batch: DataFrame, scratch: Scratch) -> None:
-        landed = change.read(EVENTS, EVENTS.dates_in(batch))
-        change.append(EVENTS, scratch.save(batch.distinct()).join(landed, "event_id", "left_anti"))
+        events, measured = scratch.save_and_measure(batch.distinct(), dates=EVENTS.distinct_dates(), rows=F.count("*"))
+        landed = having_keys(change.read(EVENTS, set(measured["dates"])), events, "event_id", measured["rows"])
+        change.append(EVENTS, lacking_keys(events, landed, "event_id"))
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.read(EVENTS).drop("received_date")

@@ -80,8 +80,8 @@ class StreamJob(ABC):
 
 def add_counts(change: Transaction, table: Table, keys: Sequence[str], counts: DataFrame, scratch: Scratch) -> Dates:
     """Add to a table of sums per key, rewriting only the dates concerned. Return those dates."""
-    counts = scratch.save(counts.select(*table.columns))
-    dates = table.dates_in(counts)
+    counts, measured = scratch.save_and_measure(counts.select(*table.columns), dates=table.distinct_dates())
+    dates = set(measured["dates"])
     sums = [F.sum(name).alias(name) for name in table.columns if name not in (*keys, table.partition)]
     totals = change.read(table, dates).unionByName(counts).groupBy(table.partition, *keys).agg(*sums)
     change.replace(table, totals, dates)

@@ -60,7 +60,7 @@ class RedialSessions(StreamJob):
             (F.col("last_start") >= pieces.agg(F.min("first_start") - gap).scalar())
             & (F.col("first_start") <= pieces.agg(F.max("last_start") + gap).scalar())
         )
-        dates = SESSIONS.dates_in(pieces.unionByName(within_reach))
+        dates = set(SESSIONS.rows_per_date(pieces.unionByName(within_reach)))
         change.replace(SESSIONS, stitch(change.read(SESSIONS, dates).unionByName(pieces), self.gap), dates)
 
     def result(self, snapshot: Snapshot) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ringledger.operators.enrichment import enrich
 from ringledger.sources.tables import SOURCE_COLUMNS
@@ -71,7 +72,16 @@ def arrow_table(name, rows):
 
 def frame(spark, name, rows):
     """Rows as a DataFrame with the schema of a source table."""
-    return spark.createDataFrame(arrow_table(name, rows))
+    return _from_arrow(spark, arrow_table(name, rows))
+
+
+def columns(spark, **values):
+    """A DataFrame from lists of values. Times have no zone."""
+    return _from_arrow(spark, pa.table({name: list(column) for name, column in values.items()}))
+
+
+def _from_arrow(spark, table):
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
 def feed(spark, payloads, **changes):

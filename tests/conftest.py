@@ -6,6 +6,8 @@ import pytest
 
 from ringledger.session import build_session
 from ringledger.sources.store import Store
+from tests.awkward import awkward_tables
+from tests.builders import write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -33,6 +35,16 @@ def sample_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
