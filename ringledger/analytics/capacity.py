@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.functions.clock import exact_seconds_between, period_number, period_start
@@ -48,29 +48,42 @@ def peak_concurrency(calls: DataFrame) -> DataFrame:
 def hourly_staffing(calls: DataFrame, by: str = "language", max_blocking: float = 0.01) -> DataFrame:
     """Per value of ``by`` and clock hour: the calls in progress, their seconds, and the lines needed.
 
-    Calls with the same first and last hour are summed before they are spread over those hours. Each
-    counts for whole hours, less the seconds before its start and after its end.
+    A call counts for all of each hour that it touches, less the idle seconds before its start and
+    after its end. Only those two edges are aggregated, so a long call costs no more than a short one.
     """
-    first, last, hour = F.col("first_hour"), F.col("last_hour"), F.col("hour")
-    last_moment = F.col("end_time") - F.expr("INTERVAL '0.000001' SECOND")
-    spans = (
+    start, end, hour = F.col("start_time"), F.col("end_time"), F.col("hour")
+    first, last = period_number(start, _HOUR), period_number(end - F.expr("INTERVAL 1 MICROSECOND"), _HOUR)
+    edges = [
+        F.struct(number.alias("hour"), F.lit(is_start).alias("is_start"), idle.alias("idle"))
+        for number, is_start, idle in (
+            (first, True, exact_seconds_between(period_start(first, _HOUR), start)),
+            (last, False, exact_seconds_between(end, period_start(last + 1, _HOUR))),
+        )
+    ]
+    eventful_hours = (
         _lasting(calls)
-        .withColumn("first_hour", period_number(F.col("start_time"), _HOUR))
-        .withColumn("last_hour", period_number(last_moment, _HOUR))
-        .groupBy(by, first, last)
+        .select(by, F.inline(F.array(*edges)))
+        .groupBy(by, hour)
         .agg(
-            F.count("*").alias("calls"),
-            F.sum(exact_seconds_between(period_start(first, _HOUR), F.col("start_time"))).alias("before"),
-            F.sum(exact_seconds_between(F.col("end_time"), period_start(last + 1, _HOUR))).alias("after"),
+            F.count_if("is_start").alias("starts"),
+            F.count_if(~F.col("is_start")).alias("ends"),
+            F.sum("idle").alias("idle"),
         )
     )
-    idle = F.when(hour == first, F.col("before")).otherwise(0) + F.when(hour == last, F.col("after")).otherwise(0)
+
+    timeline, is_eventful = Window.partitionBy(by).orderBy(hour), F.col("covered") == hour
+    carried = F.sum(F.col("starts") - F.col("ends")).over(timeline)
+    through = F.when(carried > 0, F.lead(hour).over(timeline) - 1).otherwise(hour)
+    active = F.col("carried") + F.when(is_eventful, F.col("ends")).otherwise(0)
+    busy = active * _HOUR.seconds - F.when(is_eventful, F.col("idle")).otherwise(0)
     return (
-        spans.withColumn("hour", F.explode(F.sequence(first, last)))
-        .groupBy(by, period_start(hour, _HOUR).alias("hour_start"))
-        .agg(
-            F.sum("calls").alias("active_calls"),
-            F.sum(F.col("calls") * _HOUR.seconds - idle).cast("double").alias("busy_seconds"),
+        eventful_hours.withColumns({"carried": carried, "through": through})
+        .withColumn("covered", F.explode(F.sequence(hour, "through")))
+        .select(
+            by,
+            period_start(F.col("covered"), _HOUR).alias("hour_start"),
+            active.alias("active_calls"),
+            busy.cast("double").alias("busy_seconds"),
         )
         .withColumn("lines_needed", lines_needed(F.col("busy_seconds") / _HOUR.seconds, max_blocking))
     )

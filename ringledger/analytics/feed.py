@@ -79,26 +79,24 @@ def emitter_fault_spikes(lines: DataFrame, min_records: int = 10, factor: int =
 def field_profile(lines: DataFrame) -> DataFrame:
     """Which top-level keys the feed sends, with which JSON types, how often, by whom and when.
 
-    Records are first counted by shape, so only the few distinct shapes are taken apart.
+    Records are first counted by shape, so only the few distinct shapes are taken apart. A repeated
+    key counts once, with its last value.
     """
     marked = with_json(lines, "values", mark_strings(F.col("payload")), "map<string,string>")
-    shapes = (
+    shapes = materialize(
         marked.where(F.isnotnull("values"))
         .groupBy(
             "emitter",
-            F.json_object_keys("payload").alias("field_name"),
-            F.transform(F.map_values("values"), marked_type).alias("json_type"),
+            F.json_object_keys("payload").alias("names"),
+            F.transform(F.map_values("values"), marked_type).alias("types"),
         )
         .agg(F.count("*").alias("records"), F.min("batch_date").alias("first"), F.max("batch_date").alias("last"))
-    )
-    shapes = materialize(shapes)
-    names = F.col("field_name")
-    last_of_each_key = F.filter(
-        F.arrays_zip("field_name", "json_type"),
-        lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["field_name"]),
+        .withColumn("shape", F.monotonically_increasing_id())
     )
     fields = (
-        shapes.select("emitter", "records", "first", "last", F.inline(last_of_each_key))
+        shapes.select("*", F.posexplode(F.arrays_zip("names", "types")).alias("position", "entry"))
+        .groupBy("shape", "emitter", "records", "first", "last", F.col("entry.names").alias("field_name"))
+        .agg(F.max_by("entry.types", "position").alias("json_type"))
         .groupBy("field_name", "json_type")
         .agg(
             F.sum("records").alias("records"),
@@ -115,7 +113,7 @@ def field_profile(lines: DataFrame) -> DataFrame:
         "emitters",
         "first_batch",
         "last_batch",
-        names.isin(*FIELDS).alias("is_expected"),
+        F.col("field_name").isin(*FIELDS).alias("is_expected"),
     )
 
 

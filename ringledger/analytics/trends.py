@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.arithmetic import sum_or_zero
-from ringledger.operators.aggregates import count_of, fill_dates, trailing_days
+from ringledger.operators.aggregates import count_of, fill_dates, overall_dates, trailing_days
 from ringledger.operators.enrichment import with_collected_amount
 
 
@@ -15,7 +15,7 @@ def rolling_connect_rate(calls: DataFrame, by: str = "language", days: int = 7)
     )
     recent_calls = F.sum("total_calls").over(trailing_days(days, by))
     recent_connected = F.sum("connected").over(trailing_days(days, by))
-    return fill_dates(daily, [by]).select(
+    return fill_dates(daily, [by], *overall_dates()).select(
         by,
         "call_date",
         "total_calls",

@@ -10,7 +10,7 @@ from ringledger.analytics.feed import rejection_breakdown
 from ringledger.analytics.reports import headlines
 from ringledger.functions.arithmetic import sum_or_zero
 from ringledger.functions.chance import DEFAULT_SEED
-from ringledger.jobs import drill, publish
+from ringledger.jobs import drill, publish, upkeep
 from ringledger.jobs.ingest import IngestOptions, ingest_files, ingest_lines
 from ringledger.jobs.replay import replay_quarantine
 from ringledger.jobs.tables import AUDIT, BROKEN_FILES, CALLS, QUARANTINE, RUN_COUNTS
@@ -99,6 +99,18 @@ def stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _show(job.result(store.snapshot()), arguments)
 
 
+def compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Merge the small folders that many loads or micro-batches have left."""
+    tables = {table.name: table for job in STREAM_JOBS.values() for table in job.tables}
+    upkeep.compact(Store(spark, arguments.store), [BROKEN_FILES, *tables.values()])
+
+
+def stale(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Print the data folders that the last commits no longer use. Nothing is deleted."""
+    for folder in upkeep.stale_folders(Store(spark, arguments.store), arguments.keep):
+        print(folder)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="ringledger", description=__doc__)
@@ -133,6 +145,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=list(STREAM_JOBS))
     command.add_argument("--inbox", required=True, help="folder to watch")
     command.add_argument("--every", help="an interval such as '1 minute'; without it, stop when caught up")
+
+    add(compact)
+    add(stale).add_argument("--keep", type=int, default=2, help="how many of the last commits must stay readable")
     return parser
 
 

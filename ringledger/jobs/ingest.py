@@ -17,7 +17,8 @@ from ringledger.jobs.tables import AUDIT, BROKEN_FILES, CALLS, QUARANTINE, QUARA
 from ringledger.operators.aggregates import stacked
 from ringledger.operators.enrichment import enrich
 from ringledger.operators.keys import lacking_keys
-from ringledger.operators.rules import Rule, split
+from ringledger.operators.rules import Rule
+from ringledger.operators.running import running_count, running_sum, with_running
 from ringledger.operators.validation import judge_lines, reject_log
 from ringledger.schema import FIELDS, UTC_OFFSET
 from ringledger.scratch import Scratch
@@ -154,14 +155,18 @@ def _write_verdicts(
         judged = scratch.save(verdicts).withColumn("version", F.lit(change.version))
         calls = enrich(judged.where("is_last_load").select(*FIELDS), options.utc_offset)
         upsert = Upsert.plan(change, CALLS, "call_id", calls, scratch)
-        new_calls = lacking_keys(judged.where("is_first_load"), upsert.replaced, "call_id")
-        audit = _audit_rows(change, _run_counts(judged, new_calls, expected), options.run_timestamp())
-        run_together(
-            change.store.spark,
-            upsert.write,
-            lambda: change.append(QUARANTINE, reject_log(judged, (*QUARANTINE_ORDER, "defect", "payload"))),
-            lambda: change.append(AUDIT, audit),
-        )
+        earlier_calls = change.read(CALLS)
+
+        def quarantine() -> None:
+            change.append(QUARANTINE, reject_log(judged, (*QUARANTINE_ORDER, "defect", "payload")))
+
+        def audit() -> None:
+            new_calls = lacking_keys(judged.where("is_first_load"), upsert.replaced, "call_id")
+            counts = scratch.save(_run_counts(judged, new_calls, expected))
+            runs = _audit_rows(counts, change.read(AUDIT), earlier_calls)
+            change.append(AUDIT, runs.withColumn("run_timestamp", F.lit(options.run_timestamp())))
+
+        run_together(change.store.spark, upsert.write, quarantine, audit)
 
 
 def _run_counts(judged: DataFrame, new_calls: DataFrame, expected: DataFrame | None) -> DataFrame:
@@ -182,15 +187,12 @@ def _run_counts(judged: DataFrame, new_calls: DataFrame, expected: DataFrame | N
     )
 
 
-def _audit_rows(before: Snapshot, counts: DataFrame, run_timestamp: str) -> DataFrame:
-    """Number the runs on from the highest id. The window sees one row per run."""
-    last_id = F.coalesce(before.read(AUDIT).agg(F.max("id")).scalar(), F.lit(0))
-    calls_before = before.read(CALLS).agg(F.count("*")).scalar()
-    so_far = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.withColumns(
+def _audit_rows(counts: DataFrame, earlier_runs: DataFrame, earlier_calls: DataFrame) -> DataFrame:
+    """Number the runs on from the highest id, and add up the size of the calls table after each."""
+    so_far = {"runs": running_count(), "added_calls": running_sum(F.col("new_calls"))}
+    return with_running(counts, [], ["delivery"], so_far).withColumns(
         {
-            "id": last_id + F.count("*").over(so_far),
-            "run_timestamp": F.lit(run_timestamp),
-            "stored_calls": calls_before + F.sum("new_calls").over(so_far),
+            "id": F.coalesce(earlier_runs.agg(F.max("id")).scalar(), F.lit(0)) + F.col("runs"),
+            "stored_calls": earlier_calls.agg(F.count("*")).scalar() + F.col("added_calls"),
         }
     )

@@ -6,6 +6,9 @@ linear system in the agent effects alone, which preconditioned conjugate gradien
 of passes over the (agent, customer) cells. All vectors are DataFrames; only step sizes are scalars.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +32,6 @@ def adjusted_connect_rates(
     cells, totals = scratch.save_and_measure(cells, mean=F.sum("connected") / F.sum("calls"))
     mean = totals["mean"] or 0.0
 
-    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
-    stiffness = F.col("total_calls") + penalty
     agents = scratch.save(
         _unexplained_by_customers(cells, F.col("connected") - mean * F.col("calls"), penalty)
         .groupBy("agent_id")
@@ -39,9 +40,21 @@ def adjusted_connect_rates(
             (F.sum("connected") / F.sum("calls")).alias("raw_rate"),
             F.sum("unexplained").alias("residual"),
         )
-        .withColumns({"effect": F.lit(0.0), "direction": residual / stiffness})
     )
-    for _ in range(max_passes):
+    for fitted, worst in islice(_conjugate_gradients(cells, agents, penalty, scratch), max_passes):
+        if worst < tolerance:
+            return fitted.select("agent_id", "total_calls", "raw_rate", (mean + F.col("effect")).alias("adjusted_rate"))
+    raise ArithmeticError(f"The agent effects did not settle in {max_passes} passes.")
+
+
+def _conjugate_gradients(
+    cells: DataFrame, agents: DataFrame, penalty: float, scratch: Scratch
+) -> Iterator[tuple[DataFrame, float]]:
+    """After each pass, yield the agents with their ``effect`` so far, and the largest step left for one."""
+    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
+    own_step = residual / (F.col("total_calls") + penalty)
+    agents = agents.withColumns({"effect": F.lit(0.0), "direction": own_step})
+    while True:
         moves = cells.join(agents.select("agent_id", direction), "agent_id")
         responses = (
             _unexplained_by_customers(moves, direction * F.col("calls"), penalty)
@@ -50,19 +63,15 @@ def adjusted_connect_rates(
         )
         agents, sums = scratch.save_and_measure(
             agents.join(responses, "agent_id").withColumn("image", image + penalty * direction),
-            error=F.sum(residual**2 / stiffness),
+            error=F.sum(residual * own_step),
             curvature=F.sum(direction * image),
         )
-        step = sums["error"] / sums["curvature"] if sums["curvature"] else 0.0
-        agents = agents.withColumns(
-            {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
-        ).drop("image")
-        error, worst = agents.agg(F.sum(residual**2 / stiffness), F.max(F.abs(residual) / stiffness)).first()
-        if (worst or 0.0) < tolerance:
-            adjusted = (mean + F.col("effect")).alias("adjusted_rate")
-            return agents.select("agent_id", "total_calls", "raw_rate", adjusted)
-        agents = agents.withColumn("direction", residual / stiffness + error / sums["error"] * direction)
-    raise ArithmeticError(f"The agent effects did not settle in {max_passes} passes.")
+        length = sums["error"] / sums["curvature"] if sums["curvature"] else 0.0
+        stepped = {"effect": F.col("effect") + length * direction, "residual": residual - length * image}
+        agents = agents.withColumns(stepped).drop("image")
+        error, worst = agents.agg(F.sum(residual * own_step), F.max(F.abs(own_step))).first()
+        yield agents, worst or 0.0
+        agents = agents.withColumn("direction", own_step + error / sums["error"] * direction)
 
 
 def _unexplained_by_customers(cells: DataFrame, excess: Column, penalty: float) -> DataFrame:

@@ -24,13 +24,10 @@ def unusual_agent_days(calls: DataFrame, threshold: float = 4.0) -> DataFrame:
     """
     agent, date = Window.partitionBy("agent_id"), Window.partitionBy("call_date")
     total = F.col("total_calls")
-    working_date = F.when(total > 0, F.col("call_date"))
-    is_employed = F.col("call_date").between(F.min(working_date).over(agent), F.max(working_date).over(agent))
     usual_ratio = F.try_divide(_other_days("total_calls", agent), _other_days("fleet_activity", agent))
     days = (
         fill_dates(_daily_sums(calls), ["agent_id"])
-        .withColumns({"fleet_activity": F.sum(total).over(date) - total + 1, "is_employed": is_employed})
-        .where("is_employed")
+        .withColumn("fleet_activity", F.sum(total).over(date) - total + 1)
         .withColumn("expected_calls", F.col("fleet_activity") * usual_ratio)
     )
 

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringledger.functions.arithmetic import cents, from_cents, sum_or_zero
-from ringledger.operators.aggregates import fill_dates
+from ringledger.functions.arithmetic import sum_or_zero
+from ringledger.operators.aggregates import fill_dates, overall_dates
 
 
 def call_volume_forecast(calls: DataFrame, days: int = 14) -> DataFrame:
@@ -34,8 +34,8 @@ def call_volume_forecast(calls: DataFrame, days: int = 14) -> DataFrame:
 
 def promised_revenue_forecast(calls: DataFrame, days: int = 14) -> DataFrame:
     """Forecast the money promised per language on each of the last ``days`` dates."""
-    promised = F.when(F.col("disposition_code") == "PROMISE_TO_PAY", cents(F.col("amount_promised")))
-    daily = calls.groupBy("language", "call_date").agg(from_cents(sum_or_zero(promised)).alias("actual"))
+    promised = F.when(F.col("disposition_code") == "PROMISE_TO_PAY", F.col("amount_promised"))
+    daily = calls.groupBy("language", "call_date").agg(sum_or_zero(promised).alias("actual"))
     return backtest(daily, ["language"], days, pattern_by=["language"]).select(
         "language",
         "call_date",
@@ -63,9 +63,11 @@ def backtest(daily: DataFrame, series: Sequence[str], days: int, pattern_by: Seq
     noise = F.try_divide(F.sum(pull**2).over(pattern), F.sum(pull).over(pattern) ** 2)
     trusted_growth = _or_else(growth * F.greatest(1 - noise, F.lit(0.0)), 0.0)
 
+    first, last = overall_dates()
+    first_held_out = F.date_sub(last, days - 1)
     return (
-        fill_dates(daily, series)
-        .withColumn("known", F.when(day <= F.max(day).over(Window.partitionBy()) - days, F.col("actual")))
+        fill_dates(daily, series, F.least(first, first_held_out), last)
+        .withColumn("known", F.when(F.col("call_date") < first_held_out, F.col("actual")))
         .withColumn("base", _or_else(level, 0.0) * _or_else(weekday_index, 1.0))
         .withColumn("days_on", _or_else(days_on, 0.0))
         .withColumn("leverage", base * F.col("days_on"))

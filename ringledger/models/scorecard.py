@@ -16,6 +16,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ringledger.functions.arithmetic import sum_or_zero
 from ringledger.functions.chance import random_bits
 from ringledger.scratch import Scratch
 from ringledger.sources.files import FileSystem
@@ -68,20 +69,57 @@ def train(
     rare level would predict its own label, and be trusted far too much.
     """
     fold = F.pmod(random_bits(["call_id"], "fold"), F.lit(FOLDS)).alias("fold")
-    examples = examples.select(fold, F.col("label").cast("double"), *[F.col(f).cast("string") for f in factors])
-    count, total, lowest, highest = examples.agg(
-        F.count("*"), F.sum("label"), F.min("label"), F.max("label")
-    ).first()
-    mean = ((total or 0.0) + 0.5) / (count + 1) if family == "binomial" else (total or 0.0) / max(count, 1)
-    baseline = math.log(mean / (1 - mean)) if family == "binomial" else mean
-
-    def evidence(label_sum: Column, seen: Column) -> Column:
-        shrunk = (label_sum + prior_examples * mean) / (seen + prior_examples)
-        return (F.log(shrunk / (1 - shrunk)) if family == "binomial" else shrunk) - baseline
-
-    all_folds = Window.partitionBy("level", "factor")
+    label = F.col("label")
+    with Scratch(examples.sparkSession) as scratch:
+        examples, labels = scratch.save_and_measure(
+            examples.select(fold, label.cast("double"), *[F.col(factor).cast("string") for factor in factors]),
+            count=F.count("*"),
+            total=sum_or_zero(label),
+            vary=F.min(label) != F.max(label),
+        )
+        prior = _Prior.of(family, labels["total"], labels["count"], prior_examples)
+        level_bytes = F.octet_length("level") + _BYTES_PER_LEVEL
+        evidence, sizes = scratch.save_and_measure(
+            _evidence_by_fold(examples, factors, prior),
+            **{factor: sum_or_zero(F.when(F.col("factor") == factor, level_bytes)) for factor in factors},
+        )
+        coefficients = [prior.baseline, *[0.0] * len(factors)]
+        if labels["vary"]:
+            features = _with_evidence(examples, evidence, sizes, ["fold"]).drop("fold", *factors)
+            coefficients = _fit_weights(scratch.save(features), family, penalty=1 / labels["count"])
+        # Rounding hides the last bits, which depend on the order in which tasks finish.
+        intercept, *weights = (round(coefficient, 6) for coefficient in coefficients)
+        levels = evidence.where(F.isnotnull("overall")).selectExpr("factor", "level", "overall AS evidence")
+        Scorecard(family, intercept, dict(zip(factors, weights, strict=True)), sizes, levels).save(path)
+
+
+@dataclass(frozen=True)
+class _Prior:
+    """What is assumed of a level before any example: ``weight`` examples with the overall ``mean``."""
+
+    family: Family
+    mean: float
+    weight: float
+
+    @classmethod
+    def of(cls, family: Family, total: float, count: int, weight: float) -> "_Prior":
+        never_certain = (total + 0.5) / (count + 1)
+        return cls(family, never_certain if family == "binomial" else total / max(count, 1), weight)
+
+    @property
+    def baseline(self) -> float:
+        return math.log(self.mean / (1 - self.mean)) if self.family == "binomial" else self.mean
+
+    def evidence(self, label_sum: Column, seen: Column) -> Column:
+        shrunk = (label_sum + self.weight * self.mean) / (seen + self.weight)
+        return (F.log(shrunk / (1 - shrunk)) if self.family == "binomial" else shrunk) - self.baseline
+
+
+def _evidence_by_fold(examples: DataFrame, factors: Sequence[str], prior: _Prior) -> DataFrame:
+    """Per level and fold, the ``evidence`` of the other folds. One row of each level has the ``overall``."""
+    all_folds = Window.partitionBy(F.xxhash64("level"), "level", "factor")
     label_sum, seen = F.sum("label_sum").over(all_folds), F.sum("seen").over(all_folds)
-    tallies = (
+    return (
         examples.unpivot(["fold", "label"], list(factors), "factor", "level")
         .where(F.isnotnull("level"))
         .groupBy("factor", "level", "fold")
@@ -90,27 +128,17 @@ def train(
             "factor",
             "level",
             "fold",
-            evidence(label_sum - F.col("label_sum"), seen - F.col("seen")).alias("evidence"),
-            F.when(F.col("fold") == F.min("fold").over(all_folds), evidence(label_sum, seen)).alias("overall"),
+            prior.evidence(label_sum - F.col("label_sum"), seen - F.col("seen")).alias("evidence"),
+            F.when(F.col("fold") == F.min("fold").over(all_folds), prior.evidence(label_sum, seen)).alias("overall"),
         )
     )
-    level_bytes = F.octet_length("level") + _BYTES_PER_LEVEL
-    measures = {factor: F.sum(F.when(F.col("factor") == factor, level_bytes)) for factor in factors}
 
-    with Scratch(examples.sparkSession) as scratch:
-        tallies, measured = scratch.save_and_measure(tallies, **measures)
-        sizes = {factor: measured[factor] or 0 for factor in factors}
-        intercept, weights = baseline, [0.0] * len(factors)
-        if lowest != highest:
-            names = [_evidence_name(factor) for factor in factors]
-            features = scratch.save(_with_evidence(examples, tallies, sizes, ["fold"]).select("label", *names))
-            vectors = VectorAssembler(inputCols=names, outputCol="features").transform(features)
-            fitted = GeneralizedLinearRegression(family=family, regParam=1 / count, tol=1e-3).fit(vectors)
-            intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
-        levels = tallies.where(F.isnotnull("overall")).select("factor", "level", F.col("overall").alias("evidence"))
-        # Rounding hides the last bits, which depend on the order in which tasks finish.
-        rounded = {factor: round(weight, 6) for factor, weight in zip(factors, weights, strict=True)}
-        Scorecard(family, round(intercept, 6), rounded, sizes, levels).save(path)
+
+def _fit_weights(features: DataFrame, family: Family, penalty: float) -> list[float]:
+    """The intercept and the weight of each column but ``label``."""
+    assembler = VectorAssembler(inputCols=features.drop("label").columns, outputCol="features")
+    fitted = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-2).fit(assembler.transform(features))
+    return [fitted.intercept, *fitted.coefficients.toArray().tolist()]
 
 
 def _evidence_name(factor: str) -> str:

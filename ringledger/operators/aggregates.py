@@ -46,15 +46,16 @@ def trailing_days(days: int | None, *keys: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(F.unix_date("call_date")).rangeBetween(first, 0)
 
 
-def fill_dates(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give every series a row for each ``call_date`` from the first to the last of any series.
+def fill_dates(
+    daily: DataFrame, keys: Sequence[str], first: Column | None = None, last: Column | None = None
+) -> DataFrame:
+    """Give each series a row for every ``call_date``, with 0 in all other columns where it had none.
 
-    All other columns are 0 on the added rows. The input is one row per series and date.
+    A series runs from ``first`` through ``last``, by default from its own first date to its last.
     """
-    series, everything = Window.partitionBy(*keys).orderBy("call_date"), Window.partitionBy()
-    date = F.col("call_date")
-    begin = F.when(F.row_number().over(series) == 1, F.min(date).over(everything)).otherwise(date)
-    end = F.coalesce(F.date_sub(F.lead(date).over(series), 1), F.max(date).over(everything))
+    series, date = Window.partitionBy(*keys).orderBy("call_date"), F.col("call_date")
+    begin = F.when(F.row_number().over(series) == 1, date if first is None else first).otherwise(date)
+    end = F.coalesce(F.date_sub(F.lead(date).over(series), 1), date if last is None else last)
     measures = [name for name in daily.columns if name not in (*keys, "call_date")]
     is_observed = F.col("_day") == F.unix_date(date)
     return (
@@ -66,3 +67,8 @@ def fill_dates(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
             *[F.when(is_observed, F.col(name)).otherwise(0).alias(name) for name in measures],
         )
     )
+
+
+def overall_dates() -> tuple[Column, Column]:
+    """The first and last ``call_date`` of all rows. One task finds them, so use it on a few daily series."""
+    return F.min("call_date").over(Window.partitionBy()), F.max("call_date").over(Window.partitionBy())

@@ -71,7 +71,7 @@ def judge(
 
 
 def split(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the clean rows and the rejects. Save ``judged`` first if both will be used."""
+    """Return the clean rows and the rejects. Save ``judged`` first, or each will compute it."""
     reason = F.col("rejection_reason")
     return judged.where(reason.isNull()), judged.where(reason.isNotNull())
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringledger.functions.clock import seconds_between
 from ringledger.functions.json_text import field_type
 from ringledger.operators.records import parse_records, sent_fields
-from ringledger.operators.rules import Rule, category, filled, first_failure, judge, listed
+from ringledger.operators.rules import Rule, category, filled, first_failure, judge, listed, split
 from ringledger.schema import LISTED_VALUES, REQUIRED_FIELDS
 
 FORM_DEFECTS = ("malformed_json", "missing_field", "bad_type")
@@ -127,7 +127,8 @@ def reject_log(judged: DataFrame, identity: Sequence[str] = ("ingest_seq",)) ->
     """The rejects of all rules in one layout: ``identity``, the fields as sent, and the reason."""
     reason = F.col("rejection_reason")
     duration = seconds_between(F.col("start_time"), F.col("end_time"))
-    return judged.where(reason.isNotNull()).select(
+    _, rejects = split(judged)
+    return rejects.select(
         *identity,
         *sent_fields(),
         reason,

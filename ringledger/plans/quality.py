@@ -7,7 +7,7 @@ from ringledger.operators import expectations, validation
 from ringledger.operators.dedup import keep_best, latest_then_first
 from ringledger.operators.enrichment import with_duration
 from ringledger.operators.records import parse_records, read_texts, sent_name
-from ringledger.operators.rules import Rule, first_failure
+from ringledger.operators.rules import Rule, first_failure, split
 from ringledger.operators.running import running_count, running_min, with_running
 from ringledger.operators.time_formats import parse_by_guess
 from ringledger.schema import FIELDS, LISTED_VALUES, REQUIRED_FIELDS, TIME_FIELDS
@@ -22,8 +22,10 @@ def extract_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def validate_cascade(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every line's verdict: the first rule that it fails, or null if it would be loaded."""
-    return validation.judge_lines(read_feed(spark, sf_dir)).select("ingest_seq", "call_id", "rejection_reason")
+    """The lines that would be loaded, followed by the rejects, each with the first rule that it fails."""
+    judged = validation.judge_lines(read_feed(spark, sf_dir))
+    clean, rejects = split(materialize(judged.select("ingest_seq", "call_id", "rejection_reason")))
+    return clean.unionByName(rejects)
 
 
 def check_required_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,7 +121,8 @@ def validate_typed_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
         ],
         dedup_last=True,
     )
-    return judged.select("backfill_seq", "rejection_reason")
+    clean, rejects = split(materialize(judged.select("backfill_seq", "rejection_reason")))
+    return clean.unionByName(rejects)
 
 
 def table_quality_tests(spark: SparkSession, sf_dir: str) -> DataFrame:

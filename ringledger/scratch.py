@@ -10,7 +10,8 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from ringledger.sources.files import FileSystem
+from ringledger.session import is_local
+from ringledger.sources.files import SUCCESS_MARKER, FileSystem
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ringledger-"))
     return context.getCheckpointDir()
@@ -49,7 +50,7 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now, once, and return a scan of the result."""
         path = self.path("rows")
-        rows.write.parquet(path)
+        rows.write.option(SUCCESS_MARKER, False).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def save_and_measure(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

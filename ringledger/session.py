@@ -8,37 +8,49 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SESSION_SETTINGS = {
+# Settings that Spark reads only when it starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load compiles more stages than the default cache of 100 holds, and the next needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression makes plans much slower to build.
+    # Recording the Python call site of every expression makes plans slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Adaptive execution merges small shuffle partitions but does not split evenly large ones.
+_CLUSTER_SHUFFLE_PARTITIONS = 16_384
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. Without ``master``, spark-submit decides."""
     builder = SparkSession.builder.appName("ringledger")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+
+    defaults = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    elif spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        defaults["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = _CLUSTER_SHUFFLE_PARTITIONS
+    _set_where_unset(spark, defaults)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Say whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session has not chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, str(settings[key]))
+    borrowed = _set_where_unset(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in borrowed:
             spark.conf.unset(key)
 
 
@@ -47,3 +59,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, object]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, str(settings[key]))
+    return unset

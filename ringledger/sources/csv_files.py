@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringledger.scratch import Scratch
-from ringledger.sources.files import FileSystem
+from ringledger.sources.files import SUCCESS_MARKER, FileSystem
 
 _DIALECT = {
     "header": "true",
@@ -23,7 +23,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a table of any size to a new folder, one file per task."""
-    rows.write.options(**_DIALECT, emptyValue="").csv(folder)
+    rows.write.options(**_DIALECT, emptyValue="").option(SUCCESS_MARKER, True).csv(folder)
 
 
 def write_csv_file(report: DataFrame, path: str) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from ringledger.session import default_settings
 
+# The writer option that decides whether a finished folder gets an empty _SUCCESS file.
+SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class FileSystem:
     """Hadoop's file API with the session's configuration. Paths may carry any scheme."""

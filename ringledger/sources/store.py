@@ -12,6 +12,7 @@ A store takes one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from uuid import uuid4
@@ -72,7 +73,7 @@ class Snapshot:
     def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
         """Read a table, or only some of its dates. A table that is not there yet is empty."""
         folders = self.folders.get(table.name, [])
-        return self._scan(table, [folder for folder in folders if dates is None or _date_of(folder) in dates])
+        return self._scan(table, [folder for folder in folders if dates is None or date_of(folder) in dates])
 
     def added(self, table: Table) -> DataFrame:
         """Read only what this very commit wrote to a table."""
@@ -108,7 +109,7 @@ class Transaction(Snapshot):
         """Put rows in the place of a whole table, or of only the given dates."""
         written = self._write(table, rows)
         before = self.folders.get(table.name, [])
-        kept = [] if dates is None else [folder for folder in before if _date_of(folder) not in dates]
+        kept = [] if dates is None else [folder for folder in before if date_of(folder) not in dates]
         self.folders[table.name] = [*kept, *written]
 
     def commit(self) -> None:
@@ -143,13 +144,16 @@ class Store:
         """The file that records a commit."""
         return f"{self.path}/_commits/{version:010d}.json"
 
-    def versions(self) -> list[int]:
-        """The numbers of all commits, rising from 1."""
-        return [int(name.removesuffix(".json")) for name in self.files.names(f"{self.path}/_commits")]
+    def latest_version(self) -> int:
+        """The number of commits. They count up from 1, so a search needs no listing of them all."""
+        beyond = 1
+        while self.files.exists(self.commit_path(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda number: not self.files.exists(self.commit_path(number)))
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest commit, or an earlier one. Later commits do not change what it reads."""
-        version = max(self.versions(), default=0) if version is None else version
+        version = self.latest_version() if version is None else version
         if version == 0:
             return Snapshot(self, 0, {}, {})
         return Snapshot(self, version, **json.loads(self.files.read_text(self.commit_path(version))))
@@ -170,5 +174,6 @@ class Store:
         change.commit()
 
 
-def _date_of(folder: str) -> str:
+def date_of(folder: str) -> str:
+    """The date in the name of a partitioned table's folder."""
     return folder.rpartition("=")[2]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.arithmetic import cents, from_cents, sum_or_zero
 from ringledger.operators.aggregates import stacked
-from ringledger.operators.dedup import latest_then_first
+from ringledger.operators.dedup import keep_best, latest_then_first
 from ringledger.operators.keys import having_keys
 from ringledger.scratch import Scratch
 from ringledger.session import run_together
@@ -40,6 +40,7 @@ class CorrectedAgentTotals(StreamJob):
 
     name = "corrected_agent_totals"
     source = "call_backfills"
+    tables = (CALL_VERSIONS, AGENT_TOTALS)
 
     def seed(self, store: Store, history: DataFrame) -> None:
         """Start from existing calls. A store that has totals already is left alone."""
@@ -51,10 +52,13 @@ class CorrectedAgentTotals(StreamJob):
         change.commit()
 
     def write(self, change: Transaction, batch: DataFrame, scratch: Scratch) -> None:
-        known = having_keys(change.read(CALL_VERSIONS), batch.select("call_id").distinct(), "call_id")
         version, merit = F.struct(*CALL_VERSIONS.columns), latest_then_first("batch_date", "backfill_seq")
+        arriving, measured = scratch.save_and_measure(
+            keep_best(batch.select(*CALL_VERSIONS.columns), ["call_id"], merit), calls=F.count("*")
+        )
+        known = having_keys(change.read(CALL_VERSIONS), arriving, "call_id", measured["calls"])
         successions = scratch.save(
-            stacked(known.withColumn("is_known", F.lit(True)), batch.select(*CALL_VERSIONS.columns))
+            stacked(known.withColumn("is_known", F.lit(True)), arriving)
             .groupBy("call_id")
             .agg(
                 F.max_by(version, F.when(F.col("is_known"), merit)).alias("old"),

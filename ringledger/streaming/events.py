@@ -53,6 +53,7 @@ class EventTable(StreamJob):
 
     name = "event_table"
     source = "call_events"
+    tables = (EVENTS,)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("received_date", F.col("received_at").cast("date"))
@@ -75,6 +76,7 @@ class CallDurations(StreamJob):
 
     name = "call_durations"
     source = "call_events"
+    tables = (CALL_UPDATES,)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         details = {"started": "agent_id", "ended": "call_outcome"}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.clock import floor_time
 from ringledger.jobs.ingest import DEFAULT_OPTIONS, IngestOptions, write_runs
-from ringledger.jobs.tables import CALLS
+from ringledger.jobs.tables import AUDIT, CALLS, QUARANTINE
 from ringledger.operators.aggregates import count_each
 from ringledger.operators.rules import category
 from ringledger.operators.validation import FORM_DEFECTS, TIME_DEFECTS, inspect_lines
@@ -43,6 +43,7 @@ class CallIngest(StreamJob):
 
     name = "call_ingest"
     source = "raw_calls"
+    tables = (CALLS, QUARANTINE, AUDIT)
 
     def write(self, change: Transaction, batch: DataFrame, scratch: Scratch) -> None:
         write_runs(change, batch.withColumnRenamed("batch_date", "delivery"), self.options)
@@ -56,6 +57,7 @@ class FaultMonitor(StreamJob):
 
     name = "fault_monitor"
     source = "raw_calls"
+    tables = (HOURLY_FAULTS,)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return inspect_lines(stream).select(

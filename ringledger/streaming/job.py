@@ -15,19 +15,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ringledger.schema import ddl
 from ringledger.scratch import Scratch
-from ringledger.session import default_settings
+from ringledger.session import default_settings, is_local
 from ringledger.sources.store import Dates, Snapshot, Store, Table, Transaction
 from ringledger.sources.tables import SOURCE_COLUMNS
 
 
 class StreamJob(ABC):
-    """Watches an inbox of Parquet files with the schema of the table ``source``.
+    """Watches an inbox of Parquet files with the schema of the table ``source``, and keeps ``tables``.
 
     A job has a store to itself. The stream's checkpoint lies inside it, so the two cannot drift apart.
     """
 
     name: ClassVar[str]
     source: ClassVar[str]
+    tables: ClassVar[Sequence[Table]]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. Rows that it adds or updates are passed to ``write``."""
@@ -89,12 +90,16 @@ def add_counts(change: Transaction, table: Table, keys: Sequence[str], counts: D
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, object]:
-    """No event is too late for these jobs, so state never expires and belongs on disk."""
+    """No event is too late for these jobs, so state never expires and belongs on disk.
+
+    The first start fixes the number of state partitions, perhaps before a cluster has grown to size.
+    """
+    cores = spark.sparkContext.defaultParallelism
     return {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.shuffle.partitions": cores if is_local(spark) else max(cores, 200),
     }

@@ -41,6 +41,7 @@ class RedialSessions(StreamJob):
 
     name = "redial_sessions"
     source = "call_events"
+    tables = (SESSIONS,)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dials = stream.where(F.col("event_type") == "started").dropna(subset=["event_time", "customer_phone"])

@@ -51,6 +51,7 @@ class LiveConnectRate(StreamJob):
 
     name = "live_connect_rate"
     source = "call_events"
+    tables = (LANGUAGE_WINDOWS,)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_late = (F.col("received_at") > F.col("event_time") + interval(self.late_after)).alias("is_late")
@@ -92,6 +93,7 @@ class DropAlerts(StreamJob):
 
     name = "drop_alerts"
     source = "call_events"
+    tables = (AGENT_WINDOWS, DROP_ALERTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         ends = _ends(stream).where(F.isnotnull("agent_id"))

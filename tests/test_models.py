@@ -126,6 +126,12 @@ def test_models_cope_with_next_to_nothing_to_learn(spark, tmp_path, query, kind)
     assert rows and all(math.isfinite(row[SCORES[query]]) for row in rows if query in SCORES)
 
 
+def test_forecasts_cover_two_weeks_even_if_the_table_does_not(spark, tmp_path):
+    folder = write_tables(tmp_path, call_history=[call()])
+    assert models.call_volume_forecast(spark, folder).count() == 14 * 24
+    assert models.promised_revenue_forecast(spark, folder).count() == 14
+
+
 @pytest.mark.parametrize("source", ["small_tables", "awkward"])
 def test_adjusted_rates_equal_the_direct_ridge_solution(spark, request, source):
     folder = request.getfixturevalue(source)
@@ -133,7 +139,8 @@ def test_adjusted_rates_equal_the_direct_ridge_solution(spark, request, source):
     connected = (calls.call_outcome == "connected").astype(float)
     agents = pd.get_dummies(calls.agent_id, dtype=float)
     design = np.hstack([agents, pd.get_dummies(calls.customer_phone, dtype=float)])
-    effects = np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ (connected - connected.mean()))
+    penalised = design.T @ design + 10 * np.eye(design.shape[1])
+    effects = np.linalg.solve(penalised, design.T @ (connected - connected.mean()))
 
     rates = table_of(models.adjusted_agent_connect_rate(spark, folder)).set_index("agent_id").sort_index()
     assert list(rates.index) == list(agents.columns) and list(rates.total_calls) == list(agents.sum())
@@ -194,7 +201,8 @@ def test_planted_odd_days_are_flagged_and_a_quiet_day_of_the_whole_fleet_is_not(
         if abs(own.mean() - others.mean()) > 4 * others.std(ddof=0) * math.sqrt(1 / len(own) + 1 / len(others)):
             extreme[agent, (start - at(0)).days] = "duration"
 
-    flagged = rows_of(unusual_agent_days(enriched(spark, calls)).where("is_unusual"), "agent_id", "call_date", "reasons")
+    days = unusual_agent_days(enriched(spark, calls))
+    flagged = rows_of(days.where("is_unusual"), "agent_id", "call_date", "reasons")
     assert {(agent, (day - at(0).date()).days): reasons for agent, day, reasons in flagged} == extreme | {
         ("A0", 10): "volume",
         ("A1", 11): "volume",

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from ringledger.operators.validation import judge_lines
 from ringledger.plans import feed, operations, quality, reports
+from ringledger.sources.tables import read_feed
 from tests.comparison import plan_of, settings
 
 
@@ -31,9 +33,12 @@ def test_a_report_scans_only_its_columns_and_aggregates_before_the_shuffle(plan,
     assert "partial_count" in text.rpartition("Exchange")[2]
 
 
+def whole_cascade(spark, folder):
+    return judge_lines(read_feed(spark, folder))
+
+
 @pytest.mark.parametrize(
-    "query",
-    [quality.validate_cascade, quality.dedup_keep_latest, feed.late_arrival_profile, feed.rejection_breakdown],
+    "query", [whole_cascade, quality.dedup_keep_latest, feed.late_arrival_profile, feed.rejection_breakdown]
 )
 def test_filters_do_not_multiply_the_parse_and_nothing_leaves_the_jvm(plan, query):
     text = plan(query)

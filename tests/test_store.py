@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from ringledger.jobs.upkeep import compact, stale_folders
 from ringledger.scratch import Scratch, shared_folder
 from ringledger.sources.files import FileSystem
 from ringledger.sources.store import CommitConflict, Table
@@ -75,6 +76,32 @@ def test_a_filter_on_the_date_reads_only_that_folder(spark, store):
     assert "= 2024-01-01)" in plan_of(monday).partition("PartitionFilters")[2]
 
 
+def test_the_latest_of_many_commits_is_found(store):
+    for version in range(20):
+        assert store.latest_version() == version
+        store.begin().commit()
+
+
+def test_compaction_keeps_the_rows_and_leaves_the_merged_folders_stale(spark, store):
+    plain = Table("plain", NOTES.columns)
+    rows = [("a", MONDAY, "one"), ("b", TUESDAY, "two"), ("c", MONDAY, "three")]
+    for part in (rows[:2], rows[2:]):
+        change = store.begin()
+        change.append(NOTES, notes(spark, *part))
+        change.append(plain, notes(spark, *part))
+        change.commit()
+    assert stale_folders(store) == []
+
+    compact(store, [NOTES, plain])
+    assert [len(folders) for folders in store.snapshot().folders.values()] == [2, 1]
+    assert stale_folders(store, keep_versions=2) == []
+    stale = stale_folders(store)
+    assert len(stale) == 4
+    for table in (NOTES, plain):
+        assert sorted(rows_of(store.read(table))) == rows
+        assert not any(folder in path for folder in stale for path in store.read(table).inputFiles())
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     with Scratch(spark) as scratch:
         path, *_ = scratch.save(spark.range(3)).inputFiles()
