@@ -12,7 +12,7 @@ from ringledger.functions.clock import local_date, seconds_between
 from ringledger.functions.json_text import mark_strings, marked_type
 from ringledger.functions.text import names_where
 from ringledger.operators.json_values import with_json
-from ringledger.operators.keys import having_keys
+from ringledger.operators.keys import maybe_having_keys
 from ringledger.operators.rules import category, first_failure
 from ringledger.operators.validation import (
     inspect_lines,
@@ -133,7 +133,7 @@ def duplicate_conflicts(lines: DataFrame) -> DataFrame:
     # Within a struct, null is a value like any other.
     varies = {field: F.min(F.struct(field)) != F.max(F.struct(field)) for field in NON_KEY_FIELDS}
     disputes = (
-        having_keys(records.select(*FIELDS), repeated, "call_id", measured["calls"])
+        maybe_having_keys(records.select(*FIELDS), repeated, "call_id", measured["calls"])
         .distinct()
         .groupBy(F.col("call_id").alias("disputed"))
         .agg(F.count("*").alias("versions"), names_where(varies).alias("conflicting_fields"))

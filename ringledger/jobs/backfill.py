@@ -14,7 +14,7 @@ from ringledger.functions.text import names_where
 from ringledger.jobs.tables import DAILY_TREND, TYPED_CALLS
 from ringledger.operators.aggregates import stacked
 from ringledger.operators.dedup import keep_best, latest_then_first
-from ringledger.operators.keys import having_keys, lacking_keys
+from ringledger.operators.keys import having_keys, lacking_keys, maybe_having_keys
 from ringledger.schema import NON_KEY_FIELDS
 from ringledger.scratch import Scratch
 from ringledger.sources.store import Store, Transaction
@@ -28,8 +28,10 @@ def winning_rows(backfills: DataFrame) -> DataFrame:
 
 def preview(calls: DataFrame, backfills: DataFrame) -> DataFrame:
     """Say for each backfilled call whether a merge would insert, update or leave it, and what differs."""
-    new = winning_rows(backfills).select("call_id", F.struct(*NON_KEY_FIELDS).alias("new"))
-    old = calls.select(F.col("call_id").alias("old_id"), F.struct(*NON_KEY_FIELDS).alias("old"))
+    winners, measured = Scratch(calls.sparkSession).save_and_measure(winning_rows(backfills), calls=F.count("*"))
+    candidates = maybe_having_keys(calls, winners, "call_id", measured["calls"])
+    new = winners.select("call_id", F.struct(*NON_KEY_FIELDS).alias("new"))
+    old = candidates.select(F.col("call_id").alias("old_id"), F.struct(*NON_KEY_FIELDS).alias("old"))
     differs = {field: ~F.col(f"new.{field}").eqNullSafe(F.col(f"old.{field}")) for field in NON_KEY_FIELDS}
     change_type = (
         F.when(F.isnull("old"), "inserted").when(F.isnull("changed_fields"), "unchanged").otherwise("updated")

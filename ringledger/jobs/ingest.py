@@ -67,7 +67,7 @@ def ingest_files(
             logger.warning("%d files in %s hold no JSON array.", measured["broken"], input_path)
             change.append(BROKEN_FILES, broken.withColumn("version", F.lit(change.version)))
         delivery = F.col("source_file").alias("delivery")
-        lines = elements.where(~is_broken).select("*", delivery, F.col("record_index").alias("ingest_seq"))
+        lines = elements.where(~is_broken).select(delivery, F.col("record_index").alias("ingest_seq"), "payload")
         readable = files.join(broken, "source_file", "left_anti").select(delivery)
         write_runs(change, lines, options, expected=readable)
     change.commit()
@@ -83,11 +83,12 @@ def ingest_lines(
 
 def ingest_run(store: Store, lines: DataFrame, name: str, options: IngestOptions = DEFAULT_OPTIONS) -> Snapshot:
     """Load lines (``ingest_seq``, ``payload``) as one run, which is audited even if there are none."""
-    change = store.begin()
-    delivery = F.lit(name).alias("delivery")
-    only_load = dict.fromkeys(("is_first_load", "is_last_load"), F.isnull("rejection_reason"))
-    verdicts = _judged(lines.select("*", delivery), options).withColumns(only_load)
-    _write_verdicts(change, verdicts, options, expected=store.spark.range(1).select(delivery))
+    change, delivery, is_loaded = store.begin(), F.lit(name).alias("delivery"), F.isnull("rejection_reason")
+    with Scratch(store.spark) as scratch:
+        judged = scratch.save(_judged(lines, options, within=[])).select(
+            "*", delivery, is_loaded.alias("is_first_load"), is_loaded.alias("is_last_load")
+        )
+        _write_tables(change, judged, store.spark.range(1).select(delivery), options, scratch)
     change.commit()
     return change
 
@@ -117,19 +118,21 @@ def write_runs(
     ``lines`` has ``delivery``, whose values name and order the runs, ``ingest_seq``, ``payload`` and
     optionally ``source_file``. Deliveries listed in ``expected`` are audited even without a line.
     """
-    _write_verdicts(change, _across_runs(_judged(lines, options)), options, expected)
+    with Scratch(change.store.spark) as scratch:
+        judged = scratch.save(_across_runs(_judged(lines, options, within=["delivery"])))
+        _write_tables(change, judged, expected, options, scratch)
 
 
-def _judged(lines: DataFrame, options: IngestOptions) -> DataFrame:
-    if "source_file" not in lines.columns:
-        lines = lines.withColumn("source_file", F.lit(None).cast("string"))
-    return judge_lines(
-        lines.select("delivery", "source_file", "ingest_seq", "payload"),
-        order=("source_file", "ingest_seq"),
-        within=("delivery",),
+def _judged(lines: DataFrame, options: IngestOptions, within: Sequence[str]) -> DataFrame:
+    order = [name for name in ("source_file", "ingest_seq") if name in lines.columns]
+    judged = judge_lines(
+        lines.select(*within, *order, "payload"),
+        order=order,
+        within=within,
         extra_rules=options.extra_rules,
         dedup_last=options.dedup_last,
     )
+    return judged if "source_file" in order else judged.withColumn("source_file", F.lit(None).cast("string"))
 
 
 def _across_runs(judged: DataFrame) -> DataFrame:
@@ -138,7 +141,7 @@ def _across_runs(judged: DataFrame) -> DataFrame:
     A call is loaded at most once per run, which bounds its window. Rejects are scattered instead.
     """
     is_loaded = F.isnull("rejection_reason")
-    place = F.when(is_loaded, F.xxhash64("call_id")).otherwise(F.xxhash64("source_file", "ingest_seq"))
+    place = F.when(is_loaded, F.xxhash64("call_id")).otherwise(F.xxhash64("delivery", "source_file", "ingest_seq"))
     loads = Window.partitionBy("place", "rejection_reason", "call_id").orderBy("delivery")
     marks = {
         "is_first_load": is_loaded & F.lag("delivery").over(loads).isNull(),
@@ -147,26 +150,25 @@ def _across_runs(judged: DataFrame) -> DataFrame:
     return judged.withColumn("place", place).withColumns(marks).drop("place")
 
 
-def _write_verdicts(
-    change: Transaction, verdicts: DataFrame, options: IngestOptions, expected: DataFrame | None
+def _write_tables(
+    change: Transaction, judged: DataFrame, expected: DataFrame | None, options: IngestOptions, scratch: Scratch
 ) -> None:
-    """Save the verdicts once, and write the three tables from them side by side."""
-    with Scratch(change.store.spark) as scratch:
-        judged = scratch.save(verdicts).withColumn("version", F.lit(change.version))
-        calls = enrich(judged.where("is_last_load").select(*FIELDS), options.utc_offset)
-        upsert = Upsert.plan(change, CALLS, "call_id", calls, scratch)
-        earlier_calls = change.read(CALLS)
-
-        def quarantine() -> None:
-            change.append(QUARANTINE, reject_log(judged, (*QUARANTINE_ORDER, "defect", "payload")))
-
-        def audit() -> None:
-            new_calls = lacking_keys(judged.where("is_first_load"), upsert.replaced, "call_id")
-            counts = scratch.save(_run_counts(judged, new_calls, expected))
-            runs = _audit_rows(counts, change.read(AUDIT), earlier_calls)
-            change.append(AUDIT, runs.withColumn("run_timestamp", F.lit(options.run_timestamp())))
-
-        run_together(change.store.spark, upsert.write, quarantine, audit)
+    """Write the calls, the rejects and the audit rows side by side, from saved verdicts."""
+    earlier_calls = change.read(CALLS)
+    calls = enrich(judged.where("is_last_load").select(*FIELDS), options.utc_offset)
+    upsert = Upsert.plan(change, CALLS, "call_id", calls, scratch)
+
+    def quarantine() -> None:
+        versioned = judged.withColumn("version", F.lit(change.version))
+        change.append(QUARANTINE, reject_log(versioned, (*QUARANTINE_ORDER, "defect", "payload")))
+
+    def audit() -> None:
+        new_calls = lacking_keys(judged.where("is_first_load"), upsert.replaced, "call_id")
+        counts = scratch.save(_run_counts(judged, new_calls, expected))
+        runs = _audit_rows(counts, change.read(AUDIT), earlier_calls)
+        change.append(AUDIT, runs.withColumn("run_timestamp", F.lit(options.run_timestamp())))
+
+    run_together(change.store.spark, upsert.write, quarantine, audit)
 
 
 def _run_counts(judged: DataFrame, new_calls: DataFrame, expected: DataFrame | None) -> DataFrame:

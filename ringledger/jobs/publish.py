@@ -37,7 +37,7 @@ def report_path(output_path: str, name: str) -> str:
 def publish_reject_log(snapshot: Snapshot, folder: str) -> str:
     """Publish a load's rejects as CSV, also if there are none. Return the new edition's path."""
     log = snapshot.added(QUARANTINE).drop("defect", "payload")
-    return publish_csv(in_review_order(log, QUARANTINE_ORDER).drop("version", "delivery"), folder)
+    return publish_csv(in_review_order(log, QUARANTINE_ORDER).drop("version"), folder)
 
 
 def export_records(calls: DataFrame, folder: str) -> None:

@@ -8,7 +8,7 @@ from ringledger.jobs.tables import CALLS, QUARANTINE, QUARANTINE_ORDER
 from ringledger.operators.aggregates import stacked
 from ringledger.operators.dedup import mark_first
 from ringledger.operators.enrichment import enrich
-from ringledger.operators.keys import having_keys, lacking_keys
+from ringledger.operators.keys import having_keys
 from ringledger.operators.records import parse_records
 from ringledger.operators.repair import repair
 from ringledger.operators.rules import first_failure
@@ -38,18 +38,23 @@ def replay_quarantine(store: Store, options: IngestOptions = DEFAULT_OPTIONS) ->
     )
 
     firsts = tried.where("is_first")
-    taken = scratch.save(having_keys(change.read(CALLS).select("call_id"), firsts, "call_id", measured["firsts"]))
-    recovered = lacking_keys(firsts, taken, "call_id")
-    refused = tried.where(~F.col("is_first")).unionByName(having_keys(firsts, taken, "call_id"))
-    remaining = quarantine.where(F.isnull("defect")).unionByName(refused.select("entry.*"))
+    taken = having_keys(change.read(CALLS), firsts, "call_id", measured["firsts"])
+    taken = scratch.save(taken.select(F.col("call_id").alias("taken_id"), F.lit(True).alias("is_taken")))
+    status = (
+        F.when(~F.col("passes"), "still_bad")
+        .when(~F.col("is_first") | F.col("is_taken"), "duplicate")
+        .otherwise("recovered")
+    )
+    # Only first copies are looked up, so no id occurs twice in the join.
+    looked_up = firsts.join(taken, F.col("call_id").eqNullSafe(F.col("taken_id")), "left")
+    outcomes = stacked(looked_up, tried.where(~F.col("is_first"))).withColumn("status", status)
+
+    is_recovered = F.col("status") == "recovered"
+    remaining = stacked(quarantine.where(F.isnull("defect")), outcomes.where(~is_recovered).select("entry.*"))
     run_together(
         store.spark,
-        lambda: change.append(CALLS, enrich(recovered, options.utc_offset)),
+        lambda: change.append(CALLS, enrich(outcomes.where(is_recovered), options.utc_offset)),
         lambda: change.replace(QUARANTINE, remaining),
     )
     change.commit()
-
-    return stacked(
-        recovered.withColumn("status", F.lit("recovered")),
-        refused.withColumn("status", F.when(F.col("passes"), "duplicate").otherwise("still_bad")),
-    ).select(*QUARANTINE_ORDER, "call_id", "status")
+    return outcomes.select(*QUARANTINE_ORDER, "call_id", "status")

@@ -22,8 +22,8 @@ AUDIT = Table(
 RUN_COUNTS = ("records_processed", "records_rejected", "records_loaded")
 
 # One row per rejected record, with its fields as sent. The first four columns are its arrival
-# order, beginning with the store version that rejected it. A mere duplicate has no defect, and its
-# payload is not kept.
+# order, beginning with the store version that rejected it; source_file is set only where a delivery
+# can have several files. A mere duplicate has no defect, and its payload is not kept.
 QUARANTINE = Table(
     "quarantine",
     {

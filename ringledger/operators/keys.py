@@ -13,15 +13,14 @@ _KEYS_PER_WORD = 6
 _KEYS_THAT_FILL_A_WORD = 32
 
 
-def having_keys(rows: DataFrame, others: DataFrame, key: str, key_count: int | None = None) -> DataFrame:
-    """The rows whose key occurs in ``others``.
+def having_keys(rows: DataFrame, others: DataFrame, key: str, key_count: int) -> DataFrame:
+    """The rows whose key occurs in ``others``, which has ``key_count`` rows.
 
     A day's delivery can be too large to broadcast and yet tiny beside the table that it is matched
-    with. Given ``key_count``, the number of its rows, most of the table is dropped before the shuffle.
+    with. Most of the table is then dropped before the shuffle.
     """
-    if key_count is not None and FEW_KEYS < key_count <= MAX_FILTER_WORDS * _KEYS_THAT_FILL_A_WORD:
-        rows = maybe_having_keys(rows, others, key, min(key_count // _KEYS_PER_WORD, MAX_FILTER_WORDS))
-    return _match(rows, others, key, "left_semi")
+    candidates = maybe_having_keys(rows, others, key, key_count) if key_count > FEW_KEYS else rows
+    return _match(candidates, others, key, "left_semi")
 
 
 def lacking_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -29,11 +28,15 @@ def lacking_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return _match(rows, others, key, "left_anti")
 
 
-def maybe_having_keys(rows: DataFrame, others: DataFrame, key: str, words: int) -> DataFrame:
+def maybe_having_keys(rows: DataFrame, others: DataFrame, key: str, key_count: int) -> DataFrame:
     """All rows whose key occurs in ``others``, and a few more, without shuffling ``rows``.
 
-    This is a blocked Bloom filter: each key sets three bits in one of ``words`` words.
+    This is a blocked Bloom filter: each key sets three bits in one word. Keys too many for the
+    largest filter would set nearly all of its bits, so then all rows pass without one.
     """
+    words = min(1 + key_count // _KEYS_PER_WORD, MAX_FILTER_WORDS)
+    if key_count > words * _KEYS_THAT_FILL_A_WORD:
+        return rows
     code = F.xxhash64(key)
     word = F.shiftrightunsigned(code, 18) % words
     first, second, third = (

@@ -24,7 +24,7 @@ RERUN_TIME = datetime(2024, 5, 15, 1, 0)
 
 def read_json_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Unpack ``call_files`` and read the files: one row per array element, and one per broken file."""
-    _, elements = read_json_arrays(spark, _unpacked_files(spark, sf_dir))
+    _, elements = read_json_arrays(spark, _unpacked_files(spark, sf_dir, Scratch(spark)))
     status = F.when(F.col("record_index") < 0, "broken_file").when(F.col("is_object"), "object")
     return read_texts(elements).select(
         unpacked_file_id(F.col("source_file")).alias("file_id"),
@@ -38,14 +38,17 @@ def read_json_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_call_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Unpack ``call_files``, load each file as a run, and return the calls table."""
-    return ingest.ingest_files(spark, _unpacked_files(spark, sf_dir), scratch_path(spark, "store")).read(CALLS)
+    with Scratch(spark) as scratch:
+        folder = _unpacked_files(spark, sf_dir, scratch)
+        return ingest.ingest_files(spark, folder, scratch_path(spark, "store")).read(CALLS)
 
 
 def ingest_call_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write ``raw_calls`` out as JSON Lines, load the files as one run, and return the calls table."""
-    folder = scratch_path(spark, "lines")
-    write_json_lines(read_table(spark, sf_dir, "raw_calls"), folder, order="ingest_seq")
-    return ingest.ingest_lines(spark, folder, scratch_path(spark, "store")).read(CALLS)
+    with Scratch(spark) as scratch:
+        folder = scratch.path("lines")
+        write_json_lines(read_table(spark, sf_dir, "raw_calls"), folder, order="ingest_seq")
+        return ingest.ingest_lines(spark, folder, scratch_path(spark, "store")).read(CALLS)
 
 
 def ingest_daily_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -135,8 +138,8 @@ def refresh_daily_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     return touched.drop("is_weekend")
 
 
-def _unpacked_files(spark: SparkSession, sf_dir: str) -> str:
-    folder = scratch_path(spark, "files")
+def _unpacked_files(spark: SparkSession, sf_dir: str, scratch: Scratch) -> str:
+    folder = scratch.path("files")
     unpack_files(read_table(spark, sf_dir, "call_files"), folder)
     return folder
 

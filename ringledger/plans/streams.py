@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.plans.inputs import new_store
-from ringledger.scratch import scratch_path
+from ringledger.scratch import Scratch
 from ringledger.sources.store import Store
 from ringledger.sources.tables import read_feed, read_table
 from ringledger.streaming.corrections import CorrectedAgentTotals
@@ -65,9 +65,11 @@ def stream_corrected_agent_totals(spark: SparkSession, sf_dir: str) -> DataFrame
 
 
 def _feed(job: StreamJob, store: Store, rows: DataFrame) -> DataFrame:
-    inbox, arrival = scratch_path(store.spark, "inbox"), F.expr(_ARRIVAL[job.source])
+    arrival = F.expr(_ARRIVAL[job.source])
     (middle,) = rows.agg(F.avg(arrival).cast("bigint")).first()
-    for is_in_wave in (arrival <= middle, arrival > middle):
-        rows.where(is_in_wave).write.mode("append").parquet(inbox)
-        job.catch_up(store, inbox)
+    with Scratch(store.spark) as scratch:
+        inbox = scratch.path("inbox")
+        for is_in_wave in (arrival <= middle, arrival > middle):
+            rows.where(is_in_wave).write.mode("append").parquet(inbox)
+            job.catch_up(store, inbox)
     return job.result(store.snapshot())

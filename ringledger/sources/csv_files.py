@@ -49,7 +49,7 @@ def publish_csv(rows: DataFrame, folder: str) -> str:
     """
     editions = _editions(FileSystem(rows.sparkSession), folder)
     number = int(editions[-1].split("-")[1]) + 1 if editions else 1
-    path = f"{folder}/edition-{number:08d}-{uuid4().hex[:8]}"
+    path = f"{folder.rstrip('/')}/edition-{number:08d}-{uuid4().hex[:8]}"
     write_csv(rows, path)
     return path
 

@@ -27,6 +27,9 @@ from ringledger.sources.files import FileSystem, batched_listing
 Dates = Collection[str]
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
+# Enough shuffle partitions that busy dates seldom share one. Spark then merges and splits them by size.
+_DATE_BUCKETS = 512
+
 
 @dataclass(frozen=True)
 class Table:
@@ -128,7 +131,7 @@ class Transaction(Snapshot):
             rows.write.parquet(path)
             return [folder]
         # Rebalancing gives a quiet date one file, and splits a busy date over many tasks.
-        rows.hint("rebalance", table.partition).write.partitionBy(table.partition).parquet(path)
+        rows.hint("rebalance", _DATE_BUCKETS, table.partition).write.partitionBy(table.partition).parquet(path)
         return [f"{folder}/{name}" for name in self.store.files.names(path)]
 
 

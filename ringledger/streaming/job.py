@@ -19,6 +19,9 @@ from ringledger.session import default_settings, is_local
 from ringledger.sources.store import Dates, Snapshot, Store, Table, Transaction
 from ringledger.sources.tables import SOURCE_COLUMNS
 
+# By default Spark ignores a file that is a week older than the newest, as a delayed delivery can be.
+_INBOX_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class StreamJob(ABC):
     """Watches an inbox of Parquet files with the schema of the table ``source``, and keeps ``tables``.
@@ -46,11 +49,11 @@ class StreamJob(ABC):
         self, store: Store, inbox: str, *, every: str | None = None, max_files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Start or resume. Run at an interval such as ``"1 minute"``, or else until the inbox is read."""
-        reader = store.spark.readStream.schema(ddl(SOURCE_COLUMNS[self.source]))
+        reader = store.spark.readStream.schema(ddl(SOURCE_COLUMNS[self.source])).options(**_INBOX_OPTIONS)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         writer = (
-            self.prepare(reader.option("recursiveFileLookup", True).parquet(inbox))
+            self.prepare(reader.parquet(inbox))
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.checkpoint_path(store))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))

@@ -41,9 +41,9 @@ def test_the_first_copy_wins_within_a_file_and_the_last_across_files(spark, stor
     ingest.ingest_files(spark, str(inbox), store.path)
     assert sorted(rows_of(store.read(CALLS), "call_id", "agent_id")) == [("C1", "first"), ("C2", "late")]
     assert audit_of(store) == [(1, 3, 1, 2, 2), (2, 3, 2, 1, 2), (3, 0, 0, 0, 2)]
-    name = F.substring_index("source_file", "/", -1)
-    assert column_of(store.read(BROKEN_FILES), name) == ["2b.json"]
+    assert column_of(store.read(BROKEN_FILES), F.substring_index("source_file", "/", -1)) == ["2b.json"]
     assert "hold no JSON array" in caplog.text
+    name = F.substring_index("delivery", "/", -1)
     assert sorted(rows_of(store.read(QUARANTINE), name, "ingest_seq", "rejection_reason")) == [
         ("1.json", 1, "duplicate: call_id C1 already seen"),
         ("2.json", 1, "negative_duration"),

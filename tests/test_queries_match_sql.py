@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -34,29 +35,38 @@ def _queries():
 
 
 QUERIES = list(_queries())
-WITH_SQL = [entry for entry in QUERIES if entry.values[1]]
 
+# A query without SQL is checked elsewhere. Here it only has to cope with empty tables.
+CASES = [
+    pytest.param(tables, *entry.values, id=f"{tables}-{entry.id}")
+    for tables in ("sample", "awkward", "empty")
+    for entry in QUERIES
+    if entry.values[1] or tables == "empty"
+]
 
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize(("query", "statement"), WITH_SQL)
-def test_sample_tables(spark, sample_tables, query, statement):
-    assert_matches_sql(query(spark, sample_tables), sample_tables, statement, query.__name__ in ORDERED)
+# The awkward tables get the plans of large ones: sliced groups, and no automatic broadcasts.
+AS_IF_LARGE = {SLICE_ROWS_SETTING: "7", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-@pytest.mark.parametrize(("query", "statement"), WITH_SQL)
-def test_awkward_tables_with_the_plans_of_large_ones(spark, awkward, query, statement):
-    as_if_large = {SLICE_ROWS_SETTING: "7", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, as_if_large):
-        assert_matches_sql(query(spark, awkward), awkward, statement, query.__name__ in ORDERED)
-
-
-@pytest.mark.parametrize(("query", "statement"), QUERIES)
-def test_empty_tables(spark, empty, query, statement):
-    if statement:
-        assert_matches_sql(query(spark, empty), empty, statement)
-    else:
-        assert query(spark, empty).collect() == []
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_tables, awkward, tmp_path_factory):
+    """Small queries leave most cores idle, so the selected cases run four at a time, in their own sessions."""
+    folders = {"sample": sample_tables, "awkward": awkward, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
+
+    def compare(tables, query, statement):
+        session, folder = spark.newSession(), folders[tables]
+        with settings(session, AS_IF_LARGE if tables == "awkward" else {}):
+            if statement:
+                assert_matches_sql(query(session, folder), folder, statement, query.__name__ in ORDERED)
+            else:
+                assert query(session, folder).collect() == []
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["tables"], case["query"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "query", "statement"), CASES)
+def test_query_matches_its_sql(comparisons, tables, query, statement):
+    comparisons[tables, query].result()

@@ -83,7 +83,7 @@ def test_a_large_group_gives_one_link_per_member(spark):
 def test_the_key_filter_loses_no_match_and_drops_most_other_rows(spark):
     keys = [None, *(f"k{number}" for number in range(60_000))]
     rows, wanted = columns(spark, key=keys), columns(spark, key=keys[:600])
-    passed = column_of(maybe_having_keys(rows, wanted, "key", words=100), "key")
+    passed = column_of(maybe_having_keys(rows, wanted, "key", key_count=600), "key")
     assert set(keys[:600]) <= set(passed)
     assert len(passed) < 0.05 * len(keys)
 

@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is cut, reordered, stopped or replayed."""
 
+import os
 import random
 from itertools import groupby
 
@@ -100,6 +101,15 @@ def test_a_call_is_published_as_soon_as_its_second_event_arrives(deliver):
     assert rows_of(deliver(job, [event(1, "started")]), "status", "call_duration_seconds") == [("complete", 90.0)]
 
 
+def test_a_file_written_long_ago_is_read_when_it_is_moved_in(deliver, tmp_path):
+    job, delayed = EventTable(), tmp_path / "delayed.parquet"
+    deliver(job, [event(2)])
+    pq.write_table(arrow_table(job.source, [event(1)]), delayed)
+    os.utime(delayed, (0, at(0).timestamp()))
+    delayed.rename(tmp_path / "inbox" / delayed.name)
+    assert sorted(column_of(deliver(job, []), "event_id")) == [1, 2]
+
+
 def test_later_events_withdraw_an_alert(deliver):
     job = DropAlerts()
     alerts = deliver(job, [event(number, call_outcome="dropped") for number in range(5)])
