@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.clock import seconds_between
+from ringledger.functions.sorting import hash_first
 from ringledger.operators.aggregates import count_of, stacked, trailing_days
 from ringledger.operators.running import running_count, running_min, running_sum, with_running
 from ringledger.scratch import Scratch
@@ -18,7 +19,7 @@ from ringledger.scratch import Scratch
 def contact_summary(calls: DataFrame) -> DataFrame:
     """How often each customer was called, how the latest call went, and their latest promise to pay."""
     is_promise = F.col("disposition_code") == "PROMISE_TO_PAY"
-    customers = _with_phone(calls).groupBy(F.xxhash64("customer_phone"), "customer_phone").agg(
+    customers = _with_phone(calls).groupBy(*hash_first("customer_phone")).agg(
         F.count("*").alias("total_calls"),
         count_of("call_outcome", "connected").alias("connected_calls"),
         F.count_distinct("agent_id").alias("agents"),
@@ -76,7 +77,7 @@ def retry_chains(calls: DataFrame) -> DataFrame:
     numbered = with_running(_with_phone(calls), ["customer_phone"], ["start_time", "call_id"], numbering)
     position = F.col("position")
     first_connect = F.min(F.when(F.col("call_outcome") == "connected", position))
-    chains = numbered.groupBy(F.xxhash64("customer_phone", "chain"), "customer_phone", "chain").agg(
+    chains = numbered.groupBy(*hash_first("customer_phone", "chain")).agg(
         F.min_by("call_id", position).alias("first_call_id"),
         F.count("*").alias("attempts"),
         (first_connect - F.min(position) + 1).alias("connected_at_attempt"),

@@ -1,7 +1,8 @@
-"""The five business reports over enriched calls, and the headlines drawn from them.
+"""The five business reports, and the headlines drawn from them.
 
-Each report scans two or three columns and shuffles only partial counts. Rankings compare rounded
-rates and then break ties, so that a report reads the same on every run.
+A report takes enriched calls, of which it scans two or three columns, or a ``tally`` of them, so that
+several reports can share one scan. Rankings compare rounded rates and then break ties, so a report
+reads the same on every run.
 """
 
 from collections.abc import Mapping
@@ -12,32 +13,46 @@ from pyspark.sql import functions as F
 from ringledger.functions.arithmetic import cents, mean_amount, percent
 from ringledger.functions.clock import is_weekend
 from ringledger.functions.text import hour_label
-from ringledger.operators.aggregates import count_each, count_of, side_by_side
+from ringledger.operators.aggregates import count_of, side_by_side
 from ringledger.schema import DURATION_BUCKETS, OUTCOMES
+from ringledger.scratch import materialize
 
 DAILY_COUNTS = ("total_calls", "connected", "callbacks")
 
+# A tally by these columns has a few hundred rows per date, and serves every report but the agents'.
+SHARED_TALLY = ("call_date", "call_hour", "language", "duration_bucket")
+
+
+def tally(calls: DataFrame, *by: str) -> DataFrame:
+    """Per group: ``total_calls``, a count for each outcome, and ``total_cents``.
+
+    A finer tally may stand in for the calls. Catalyst drops the measures that are not used.
+    """
+    measures = {
+        "total_calls": F.count("*"),
+        **{outcome: count_of("call_outcome", outcome) for outcome in OUTCOMES},
+        "total_cents": F.sum(cents(F.col("amount_promised"))),
+    }
+    if "total_calls" in calls.columns:
+        measures = {name: F.sum(name) for name in measures}
+    return calls.groupBy(*by).agg(*[measure.alias(name) for name, measure in measures.items()])
+
 
 def outcome_rate(calls: DataFrame, by: str, outcome: str, count_name: str, rate_name: str) -> DataFrame:
     """Per value of ``by``: all calls, those with an outcome, and their percentage to two places."""
-    counts = calls.groupBy(by).agg(
-        F.count("*").alias("total_calls"), count_of("call_outcome", outcome).alias(count_name)
-    )
-    return counts.withColumn(rate_name, percent(F.col(count_name), F.col("total_calls")))
+    rate = percent(F.col(outcome), F.col("total_calls"))
+    return tally(calls, by).select(by, "total_calls", F.col(outcome).alias(count_name), rate.alias(rate_name))
 
 
 def outcome_counts(calls: DataFrame, by: str) -> DataFrame:
     """Per value of ``by``: all calls, and one count per outcome."""
-    return calls.groupBy(by).agg(F.count("*").alias("total_calls"), *count_each("call_outcome", OUTCOMES))
+    return tally(calls, by).drop("total_cents")
 
 
 def daily_counts(calls: DataFrame) -> DataFrame:
     """The ``DAILY_COUNTS`` of each date that has calls."""
-    return calls.groupBy("call_date").agg(
-        F.count("*").alias("total_calls"),
-        count_of("call_outcome", "connected").alias("connected"),
-        count_of("call_outcome", "callback_requested").alias("callbacks"),
-    )
+    callbacks = F.col("callback_requested").alias("callbacks")
+    return tally(calls, "call_date").select("call_date", "total_calls", "connected", callbacks)
 
 
 def with_daily_rates(counts: DataFrame) -> DataFrame:
@@ -66,8 +81,7 @@ def duration_profile(calls: DataFrame) -> DataFrame:
     """The share and the mean amount, imputed zeros included, of short, medium and long calls."""
     count, over_three_rows = F.col("total_calls"), Window.partitionBy()
     return (
-        calls.groupBy("duration_bucket")
-        .agg(F.count("*").alias("total_calls"), F.sum(cents(F.col("amount_promised"))).alias("total_cents"))
+        tally(calls, "duration_bucket")
         .withColumn("all_calls", F.sum(count).over(over_three_rows))
         .select(
             "duration_bucket",
@@ -94,10 +108,17 @@ def daily_volume_trend(calls: DataFrame) -> DataFrame:
     return with_daily_rates(daily_counts(calls)).orderBy("call_date")
 
 
-REPORTS = {
-    report.__name__: report
-    for report in (connect_rate_by_language, top_callback_hours, duration_profile, top_agents, daily_volume_trend)
-}
+def all_reports(calls: DataFrame) -> dict[str, DataFrame]:
+    """The five reports by name. Four of them share one scan, which is made now."""
+    # In a single partition, the small tally is regrouped and sorted without any further shuffle.
+    shared = materialize(tally(calls, *SHARED_TALLY)).coalesce(1)
+    return {
+        "connect_rate_by_language": connect_rate_by_language(shared),
+        "top_callback_hours": top_callback_hours(shared),
+        "duration_profile": duration_profile(shared),
+        "top_agents": top_agents(calls),
+        "daily_volume_trend": daily_volume_trend(shared),
+    }
 
 
 def peak_callback_hour(top_hours: DataFrame) -> DataFrame:
@@ -121,7 +142,7 @@ def peak_day(trend: DataFrame) -> DataFrame:
 
 
 def headlines(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """The headline figures of the ``REPORTS``, given by name, in exactly one row."""
+    """The headline figures of ``all_reports`` in exactly one row."""
     return side_by_side(
         peak_callback_hour(reports["top_callback_hours"]),
         long_call_share(reports["duration_profile"]).toDF("long_pct_of_total", "long_avg_amount_promised"),

@@ -80,7 +80,7 @@ def refresh_daily_trend(
     ``previous_calls``.
     """
     report = change.read(DAILY_TREND)
-    needed = backfills.select("call_id", "batch_date", "backfill_seq", "start_time", "call_outcome")
+    needed = backfills.select("call_id", "batch_date", "backfill_seq", "start_time", "call_outcome", "amount_promised")
     winners, measured = scratch.save_and_measure(winning_rows(needed), calls=F.count("*"))
     gained = _counts_by_date(winners)
     lost = _counts_by_date(having_keys(calls, winners, "call_id", measured["calls"]))

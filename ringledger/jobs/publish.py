@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringledger.analytics.reports import REPORTS
+from ringledger.analytics.reports import all_reports
 from ringledger.functions.json_text import json_object
 from ringledger.jobs.tables import AUDIT, BROKEN_FILES, CALLS, QUARANTINE, QUARANTINE_ORDER
 from ringledger.operators.records import with_time_texts
@@ -21,12 +21,9 @@ def publish_reports(spark: SparkSession, store_path: str, output_path: str) -> d
 
     All five read the same commit, whatever is loaded meanwhile. Returns their rows by name.
     """
-    calls = loaded_snapshot(spark, store_path).read(CALLS)
-
-    def write(name: str) -> DataFrame:
-        return write_csv_file(REPORTS[name](calls), report_path(output_path, name))
-
-    return dict(zip(REPORTS, run_together(spark, *[partial(write, name) for name in REPORTS]), strict=True))
+    reports = all_reports(loaded_snapshot(spark, store_path).read(CALLS))
+    writes = [partial(write_csv_file, rows, report_path(output_path, name)) for name, rows in reports.items()]
+    return dict(zip(reports, run_together(spark, *writes), strict=True))
 
 
 def report_path(output_path: str, name: str) -> str:

@@ -9,6 +9,7 @@ from ringledger.sources.store import Store, Table, date_of
 def compact(store: Store, tables: Iterable[Table]) -> None:
     """Merge the many folders that appends leave behind. Only dates that have several are rewritten."""
     change = store.begin()
+    before = dict(change.folders)
     for table in tables:
         folders = change.folders.get(table.name, [])
         if table.partition:
@@ -17,7 +18,8 @@ def compact(store: Store, tables: Iterable[Table]) -> None:
                 change.replace(table, change.read(table, dates), dates)
         elif len(folders) > 1:
             change.replace(table, change.read(table).hint("rebalance"))
-    change.commit()
+    if change.folders != before:
+        change.commit()
 
 
 def stale_folders(store: Store, keep_versions: int = 1) -> list[str]:

@@ -7,6 +7,7 @@ of passes over the (agent, customer) cells. All vectors are DataFrames; only ste
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from ringledger.operators.aggregates import count_of
 from ringledger.scratch import Scratch
 
+_CELLS_PER_TASK = 2_000_000
+
 
 def adjusted_connect_rates(
     calls: DataFrame, penalty: float = 10.0, tolerance: float = 1e-9, max_passes: int = 200
@@ -29,24 +32,37 @@ def adjusted_connect_rates(
         .groupBy("agent_id", "customer_phone")
         .agg(F.count("*").alias("calls"), count_of("call_outcome", "connected").alias("connected"))
     )
-    cells, totals = scratch.save_and_measure(cells, mean=F.sum("connected") / F.sum("calls"))
+    cells, totals = scratch.save_and_measure(cells, count=F.count("*"), mean=F.sum("connected") / F.sum("calls"))
     mean = totals["mean"] or 0.0
 
-    agents = scratch.save(
-        _unexplained_by_customers(cells, F.col("connected") - mean * F.col("calls"), penalty)
-        .groupBy("agent_id")
-        .agg(
-            F.sum("calls").alias("total_calls"),
-            (F.sum("connected") / F.sum("calls")).alias("raw_rate"),
-            F.sum("unexplained").alias("residual"),
+    with _laid_out_by_customer(cells, totals["count"]) as cells:
+        agents = scratch.save(
+            _unexplained_by_customers(cells, F.col("connected") - mean * F.col("calls"), penalty)
+            .groupBy("agent_id")
+            .agg(
+                F.sum("calls").alias("total_calls"),
+                (F.sum("connected") / F.sum("calls")).alias("raw_rate"),
+                F.sum("unexplained").alias("residual"),
+            )
         )
-    )
-    for fitted, worst in islice(_conjugate_gradients(cells, agents, penalty, scratch), max_passes):
-        if worst < tolerance:
-            return fitted.select("agent_id", "total_calls", "raw_rate", (mean + F.col("effect")).alias("adjusted_rate"))
+        for fitted, worst in islice(_conjugate_gradients(cells, agents, penalty, scratch), max_passes):
+            if worst < tolerance:
+                adjusted = (mean + F.col("effect")).alias("adjusted_rate")
+                return fitted.select("agent_id", "total_calls", "raw_rate", adjusted)
     raise ArithmeticError(f"The agent effects did not settle in {max_passes} passes.")
 
 
+@contextmanager
+def _laid_out_by_customer(cells: DataFrame, count: int) -> Iterator[DataFrame]:
+    """Cache the cells in customer order. While Spark can broadcast the agents, no pass shuffles them."""
+    tasks = max(cells.sparkSession.sparkContext.defaultParallelism, count // _CELLS_PER_TASK)
+    cached = cells.repartition(tasks, "customer_phone").sortWithinPartitions("customer_phone").persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def _conjugate_gradients(
     cells: DataFrame, agents: DataFrame, penalty: float, scratch: Scratch
 ) -> Iterator[tuple[DataFrame, float]]:
@@ -79,6 +95,6 @@ def _unexplained_by_customers(cells: DataFrame, excess: Column, penalty: float)
 
     However often a number was dialled, it has at most one cell per agent.
     """
-    customer = Window.partitionBy(F.xxhash64("customer_phone"), "customer_phone")
+    customer = Window.partitionBy("customer_phone")
     effect = F.sum(excess).over(customer) / (F.sum("calls").over(customer) + penalty)
     return cells.withColumn("unexplained", excess - F.col("calls") * effect)

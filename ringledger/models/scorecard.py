@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.arithmetic import sum_or_zero
 from ringledger.functions.chance import random_bits
+from ringledger.functions.sorting import hash_first
 from ringledger.scratch import Scratch
 from ringledger.sources.files import FileSystem
 
@@ -117,7 +118,7 @@ class _Prior:
 
 def _evidence_by_fold(examples: DataFrame, factors: Sequence[str], prior: _Prior) -> DataFrame:
     """Per level and fold, the ``evidence`` of the other folds. One row of each level has the ``overall``."""
-    all_folds = Window.partitionBy(F.xxhash64("level"), "level", "factor")
+    all_folds = Window.partitionBy(*hash_first("factor", "level"))
     label_sum, seen = F.sum("label_sum").over(all_folds), F.sum("seen").over(all_folds)
     return (
         examples.unpivot(["fold", "label"], list(factors), "factor", "level")

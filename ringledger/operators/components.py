@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringledger.functions.sorting import hash_first
 from ringledger.scratch import Scratch
 
 _HOPS_PER_PASS = 4
@@ -20,7 +21,7 @@ def links_by(rows: DataFrame, identifier: str, attributes: Sequence[str], scratc
     Each id is linked to the lowest of its group only, so the edges never outnumber the rows.
     """
     hubs = (
-        rows.groupBy(F.xxhash64(*attributes), *attributes)
+        rows.groupBy(*hash_first(*attributes))
         .agg(F.min(identifier).alias("low"), F.max(identifier).alias("highest"))
         .where(F.col("low") < F.col("highest"))
         .select(*attributes, "low")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ringledger.functions.sorting import hash_first
+
 SALTS = 65_536
 
 
@@ -23,9 +25,9 @@ def mark_first(
             "_salt": F.pmod(F.hash(*order), F.lit(SALTS)),
         }
     )
-    heat = Window.partitionBy("_salt", *keys, "_eligible").orderBy(*order)
+    heat = Window.partitionBy(*hash_first(*keys, "_salt"), "_eligible").orderBy(*order)
     won_heat = F.col("_eligible") & (F.row_number().over(heat) == 1)
-    final = Window.partitionBy(F.xxhash64(*keys), *keys, "_salt").orderBy(*order)
+    final = Window.partitionBy(*hash_first(*keys, "_salt")).orderBy(*order)
     won_final = F.col("_salt").isNull() & (F.row_number().over(final) == 1)
     finalists_unsalted = entrants.withColumn("_salt", F.when(~won_heat, F.col("_salt")))
     return finalists_unsalted.select(*rows.columns, won_final.alias("is_first"))
@@ -37,8 +39,8 @@ def keep_best(rows: DataFrame, keys: Sequence[str], merit: Column, *measures: Co
     Each task sends only its own best row of a key into the shuffle.
     """
     others = [name for name in rows.columns if name not in keys]
-    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), merit).alias("_best"), *measures)
-    return best.select(*keys, "_best.*", *best.columns[len(keys) + 1 :])
+    best = rows.groupBy(*hash_first(*keys)).agg(F.max_by(F.struct(*others), merit).alias("_best"), *measures)
+    return best.select(*keys, "_best.*", *best.columns[best.columns.index("_best") + 1 :])
 
 
 def latest_then_first(time: str, sequence: str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ringledger.functions.chance import uniform
+from ringledger.functions.sorting import hash_first
 from ringledger.scratch import Scratch
 
 # Session setting for the fewest rows that are worth a slice of their own.
@@ -109,8 +110,7 @@ def _ordered(keys: Sequence[str | Column], order: Sequence[str], backward: bool)
 def _folded(
     folds: Mapping[str, Fold], keys: Sequence[str], order: Sequence[str], backward: bool
 ) -> dict[str, Column]:
-    # Sorting on a hash first spares comparing text keys that share a long prefix.
-    so_far = _ordered([F.xxhash64(*keys), *keys], order, backward).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = _ordered(hash_first(*keys), order, backward).rowsBetween(Window.unboundedPreceding, 0)
     return {name: fold.aggregate(fold.value).over(so_far) for name, fold in folds.items()}
 
 

@@ -70,9 +70,7 @@ def peak_day(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def report_headlines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Peak callback hour, long calls, period and busiest date in one row, for the top of a dashboard."""
-    calls = enriched_history(spark, sf_dir)
-    needed = ("top_callback_hours", "duration_profile", "daily_volume_trend")
-    return reports.headlines({name: reports.REPORTS[name](calls) for name in needed})
+    return reports.headlines(reports.all_reports(enriched_history(spark, sf_dir)))
 
 
 def outcome_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ class FileSystem:
     """Hadoop's file API with the session's configuration. Paths may carry any scheme."""
 
     def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -40,7 +41,9 @@ class FileSystem:
         if not system.exists(location):
             return []
         paths = self._hadoop.FileUtil.stat2Paths(system.listStatus(location))
-        names = (path.getName() for path in paths)
+        # Joined in the JVM, the names cost one call rather than two each.
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in joined.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, path: str) -> str:

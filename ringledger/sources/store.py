@@ -12,7 +12,6 @@ A store takes one writer at a time.
 """
 
 import json
-from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from uuid import uuid4
@@ -148,11 +147,8 @@ class Store:
         return f"{self.path}/_commits/{version:010d}.json"
 
     def latest_version(self) -> int:
-        """The number of commits. They count up from 1, so a search needs no listing of them all."""
-        beyond = 1
-        while self.files.exists(self.commit_path(beyond)):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, key=lambda number: not self.files.exists(self.commit_path(number)))
+        """The number of the latest commit, counting from 1, or 0 if there is none."""
+        return max((int(name.removesuffix(".json")) for name in self.files.names(f"{self.path}/_commits")), default=0)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest commit, or an earlier one. Later commits do not change what it reads."""

@@ -6,7 +6,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from ringledger.analytics.reports import REPORTS
 from ringledger.cli import BROKEN_FILES_STATUS, main
 from ringledger.jobs.tables import CALLS
 from ringledger.sources.csv_files import current_edition
@@ -14,6 +13,8 @@ from ringledger.sources.store import Store
 from tests.builders import ABSENT, arrow_table, event, record
 from tests.comparison import in_any_order, rows_of
 
+REPORTS = {"connect_rate_by_language", "top_callback_hours", "duration_profile", "top_agents", "daily_volume_trend"}
+
 
 @pytest.fixture
 def run(spark, store):
@@ -45,7 +46,7 @@ def test_each_load_replaces_the_reject_log_and_each_report_its_files(spark, run,
     run("ingest", "--input", array_file(tmp_path, "2.json", record("C4", call_outcome="dropped")), "--reject-log", log)
     run("report", "--output", reports)
     assert csv_rows(current_edition(spark, str(log))) == []
-    assert {path.stem for path in reports.glob("*.csv")} == set(REPORTS)
+    assert {path.stem for path in reports.glob("*.csv")} == REPORTS
     assert (reports / "notes.txt").read_text() == "mine"
     assert (reports / "connect_rate_by_language.csv").read_text().splitlines() == [
         "language,total_calls,connected_calls,connect_rate_pct",

@@ -49,5 +49,5 @@ def test_the_trend_skips_idle_dates_and_the_earliest_busiest_date_is_the_peak(sp
     calls = enriched(spark, share(0, 7, start=datetime(2024, 1, 8)) + share(4, 7, start=datetime(2024, 1, 6)))
     saturday, monday = date(2024, 1, 6), date(2024, 1, 8)
     assert rows_of(reports.daily_volume_trend(calls)) == [(saturday, 7, 4, 0, 57.1, "1"), (monday, 7, 0, 0, 0.0, "0")]
-    headlines = reports.headlines({name: report(calls) for name, report in reports.REPORTS.items()})
+    headlines = reports.headlines(reports.all_reports(calls))
     assert rows_of(headlines) == [("05:00", 0.0, None, None, saturday, monday, saturday, 7)]

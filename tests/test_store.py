@@ -76,10 +76,12 @@ def test_a_filter_on_the_date_reads_only_that_folder(spark, store):
     assert "= 2024-01-01)" in plan_of(monday).partition("PartitionFilters")[2]
 
 
-def test_the_latest_of_many_commits_is_found(store):
+def test_the_latest_commit_is_found_even_if_old_ones_are_gone(store):
     for version in range(20):
         assert store.latest_version() == version
         store.begin().commit()
+    os.remove(store.commit_path(1))
+    assert store.latest_version() == 20
 
 
 def test_compaction_keeps_the_rows_and_leaves_the_merged_folders_stale(spark, store):

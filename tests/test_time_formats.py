@@ -1,4 +1,4 @@
-"""Guessing the format of each delivery's times."""
+"""Guessing the format of each delivery's times. The malformed values are made up for the tests."""
 
 from datetime import datetime
 
