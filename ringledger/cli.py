@@ -15,6 +15,7 @@ from ringledger.jobs.ingest import IngestOptions, ingest_files, ingest_lines
 from ringledger.jobs.replay import replay_quarantine
 from ringledger.jobs.tables import AUDIT, BROKEN_FILES, CALLS, QUARANTINE, RUN_COUNTS
 from ringledger.operators.enrichment import as_received, plain_layout
+from ringledger.schema import RECORD_COLUMNS, ddl
 from ringledger.session import build_session
 from ringledger.sources.csv_files import write_csv
 from ringledger.sources.store import Store
@@ -95,6 +96,10 @@ def corrupt(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run or resume a streaming job on an inbox of Parquet files."""
     job, store = STREAM_JOBS[arguments.job](), Store(spark, arguments.store)
+    if arguments.history:
+        if not isinstance(job, CorrectedAgentTotals):
+            raise SystemExit(f"--history applies only to {CorrectedAgentTotals.name}")
+        job.seed(store, spark.read.schema(ddl(RECORD_COLUMNS)).parquet(arguments.history))
     job.start(store, arguments.inbox, every=arguments.every).awaitTermination()
     _show(job.result(store.snapshot()), arguments)
 
@@ -144,6 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(stream)
     command.add_argument("job", choices=list(STREAM_JOBS))
     command.add_argument("--inbox", required=True, help="folder to watch")
+    command.add_argument("--history", help="Parquet table of typed calls from which the agent totals start")
     command.add_argument("--every", help="an interval such as '1 minute'; without it, stop when caught up")
 
     add(compact)

@@ -33,9 +33,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession):
-        self._files = FileSystem(spark)
-        self._folder = f"{shared_folder(spark)}/ringledger-{uuid4().hex}"
-        self._discard = self._files.make_temporary_folder(self._folder)
+        self._folder, self._discard = FileSystem(spark).make_temporary_folder(shared_folder(spark))
 
     def __enter__(self) -> "Scratch":
         return self

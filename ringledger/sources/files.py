@@ -76,11 +76,10 @@ class FileSystem:
             source_system, source_location, target_system, target_location, False, self._settings
         )
 
-    def make_temporary_folder(self, folder: str) -> Callable[[], None]:
-        """Make a new folder that goes with the application. Return a function that removes it sooner."""
+    def make_temporary_folder(self, parent: str) -> tuple[str, Callable[[], None]]:
+        """Make a folder with a new name that goes with the application. Also return a way to remove it sooner."""
+        folder = f"{parent}/ringledger-{uuid4().hex}"
         system, location = self._locate(folder)
-        if system.exists(location):
-            raise FileExistsError(folder)
         system.mkdirs(location)
         system.deleteOnExit(location)
 
@@ -88,7 +87,7 @@ class FileSystem:
             system.cancelDeleteOnExit(location)
             system.delete(location, True)
 
-        return discard
+        return folder, discard
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:

@@ -56,11 +56,10 @@ class RedialSessions(StreamJob):
     def write(self, change: Transaction, batch: DataFrame, scratch: Scratch) -> None:
         period = period_number(F.col("first_start"), self.gap)
         pieces = scratch.save(_merged(batch.groupBy("customer_phone", period)))
-        gap = interval(self.gap)
-        within_reach = change.read(SESSIONS).where(
-            (F.col("last_start") >= pieces.agg(F.min("first_start") - gap).scalar())
-            & (F.col("first_start") <= pieces.agg(F.max("last_start") + gap).scalar())
-        )
+        earliest = pieces.agg(F.min("first_start") - interval(self.gap)).scalar()
+        latest = pieces.agg(F.max("last_start") + interval(self.gap)).scalar()
+        recent = change.read(SESSIONS).where(F.col("date") >= earliest.cast("date"))
+        within_reach = recent.where((F.col("last_start") >= earliest) & (F.col("first_start") <= latest))
         dates = set(SESSIONS.rows_per_date(pieces.unionByName(within_reach)))
         change.replace(SESSIONS, stitch(change.read(SESSIONS, dates).unionByName(pieces), self.gap), dates)
 

@@ -10,7 +10,8 @@ from ringledger.cli import BROKEN_FILES_STATUS, main
 from ringledger.jobs.tables import CALLS
 from ringledger.sources.csv_files import current_edition
 from ringledger.sources.store import Store
-from tests.builders import ABSENT, arrow_table, event, record
+from ringledger.streaming.corrections import CorrectedAgentTotals
+from tests.builders import ABSENT, DAY, arrow_table, call, event, record
 from tests.comparison import in_any_order, rows_of
 
 REPORTS = {"connect_rate_by_language", "top_callback_hours", "duration_profile", "top_agents", "daily_volume_trend"}
@@ -92,3 +93,19 @@ def test_a_stream_runs_until_its_inbox_is_read(run, tmp_path, capsys):
     pq.write_table(arrow_table("call_events", [event(1, "started"), event(2, "ended", 42)]), tmp_path / "inbox" / "1")
     run("stream", "call_durations", "--inbox", tmp_path / "inbox")
     assert "complete" in capsys.readouterr().out
+
+
+def test_seeded_totals_resume_after_compaction(store, run, tmp_path, capsys):
+    inbox, history = tmp_path / "inbox", tmp_path / "history.parquet"
+    inbox.mkdir()
+    pq.write_table(arrow_table("call_history", [call("C1"), call("C2")]), history)
+    for number, call_id in enumerate(["C1", "C3"]):
+        correction = call(call_id, agent_id="A2", backfill_seq=number, batch_date=DAY)
+        pq.write_table(arrow_table("call_backfills", [correction]), inbox / str(number))
+        run("stream", "corrected_agent_totals", "--inbox", inbox, "--history", history)
+        run("compact")
+    assert sorted(rows_of(CorrectedAgentTotals().result(store.snapshot()))) == [("A1", 1, 1, 10.5), ("A2", 2, 2, 21.0)]
+
+    capsys.readouterr()
+    run("stale", "--keep", 1)
+    assert "call_versions/write=v1-" in capsys.readouterr().out

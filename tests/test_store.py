@@ -112,9 +112,11 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     assert FileSystem(spark).exists(shared_folder(spark))
 
 
-def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        FileSystem(spark).make_temporary_folder(os.fspath(tmp_path))
+def test_discarding_a_temporary_folder_spares_what_was_there_before(spark, tmp_path):
+    (tmp_path / "mine").write_text("kept")
+    _, discard = FileSystem(spark).make_temporary_folder(str(tmp_path))
+    discard()
+    assert os.listdir(tmp_path) == ["mine"]
 
 
 def test_a_cluster_must_name_its_shared_folder():
