@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from ringledger.models import scorecard
 from ringledger.models.agent_effects import adjusted_connect_rates
 from ringledger.models.anomalies import unusual_agent_days
 from ringledger.models.segments import agent_segments
@@ -16,7 +17,7 @@ from ringledger.plans.inputs import enriched_history
 from ringledger.schema import UTC_OFFSET
 from ringledger.sources.tables import read_table
 from tests.builders import at, call, enriched, write_tables
-from tests.comparison import dicts_of, in_any_order, rows_of
+from tests.comparison import dicts_of, in_any_order, plan_of, rows_of, settings
 
 SCORES = {
     models.intent_to_pay_model: "intent_score",
@@ -113,6 +114,15 @@ def test_predictions_ignore_held_out_answers_and_row_order(spark, small_tables,
     assert before == after
 
 
+def test_scores_are_the_same_when_levels_are_too_large_to_broadcast(spark, small_tables, monkeypatch):
+    with_broadcasts = sorted(rows_of(models.connect_propensity_model(spark, small_tables)))
+    monkeypatch.setattr(scorecard, "MAX_BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = models.connect_propensity_model(spark, small_tables)
+        assert "Broadcast" not in plan_of(shuffled)
+        assert sorted(rows_of(shuffled)) == with_broadcasts
+
+
 @pytest.mark.parametrize("query", [*SCORES, models.agent_segments, models.unusual_agent_days])
 @pytest.mark.parametrize("kind", ["one day", "all alike", "two kinds"])
 def test_models_cope_with_next_to_nothing_to_learn(spark, tmp_path, query, kind):
