@@ -10,14 +10,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.jobs.tables import AUDIT, BROKEN_FILES, CALLS, QUARANTINE, QUARANTINE_ORDER
 from ringledger.operators.aggregates import stacked
+from ringledger.operators.dedup import keep_best
 from ringledger.operators.enrichment import enrich
 from ringledger.operators.keys import lacking_keys
-from ringledger.operators.rules import Rule
+from ringledger.operators.rules import Rule, split
 from ringledger.operators.running import running_count, running_sum, with_running
 from ringledger.operators.validation import judge_lines, reject_log
 from ringledger.schema import FIELDS, UTC_OFFSET
@@ -83,12 +84,11 @@ def ingest_lines(
 
 def ingest_run(store: Store, lines: DataFrame, name: str, options: IngestOptions = DEFAULT_OPTIONS) -> Snapshot:
     """Load lines (``ingest_seq``, ``payload``) as one run, which is audited even if there are none."""
-    change, delivery, is_loaded = store.begin(), F.lit(name).alias("delivery"), F.isnull("rejection_reason")
+    change, delivery = store.begin(), F.lit(name).alias("delivery")
     with Scratch(store.spark) as scratch:
-        judged = scratch.save(_judged(lines, options, within=[])).select(
-            "*", delivery, is_loaded.alias("is_first_load"), is_loaded.alias("is_last_load")
-        )
-        _write_tables(change, judged, store.spark.range(1).select(delivery), options, scratch)
+        judged = scratch.save(_judged(lines, options, within=[])).select("*", delivery)
+        clean, _ = split(judged)
+        _write_tables(change, judged, clean, store.spark.range(1).select(delivery), options, scratch)
     change.commit()
     return change
 
@@ -119,8 +119,9 @@ def write_runs(
     optionally ``source_file``. Deliveries listed in ``expected`` are audited even without a line.
     """
     with Scratch(change.store.spark) as scratch:
-        judged = scratch.save(_across_runs(_judged(lines, options, within=["delivery"])))
-        _write_tables(change, judged, expected, options, scratch)
+        judged = scratch.save(_judged(lines, options, within=["delivery"]))
+        clean, _ = split(judged)
+        _write_tables(change, judged, scratch.save(_last_of_each_call(clean)), expected, options, scratch)
 
 
 def _judged(lines: DataFrame, options: IngestOptions, within: Sequence[str]) -> DataFrame:
@@ -135,35 +136,31 @@ def _judged(lines: DataFrame, options: IngestOptions, within: Sequence[str]) ->
     return judged if "source_file" in order else judged.withColumn("source_file", F.lit(None).cast("string"))
 
 
-def _across_runs(judged: DataFrame) -> DataFrame:
-    """Mark the first and the last load of each call.
-
-    A call is loaded at most once per run, which bounds its window. Rejects are scattered instead.
-    """
-    is_loaded = F.isnull("rejection_reason")
-    place = F.when(is_loaded, F.xxhash64("call_id")).otherwise(F.xxhash64("delivery", "source_file", "ingest_seq"))
-    loads = Window.partitionBy("place", "rejection_reason", "call_id").orderBy("delivery")
-    marks = {
-        "is_first_load": is_loaded & F.lag("delivery").over(loads).isNull(),
-        "is_last_load": is_loaded & F.lead("delivery").over(loads).isNull(),
-    }
-    return judged.withColumn("place", place).withColumns(marks).drop("place")
+def _last_of_each_call(clean: DataFrame) -> DataFrame:
+    """Each call's fields from its last run, with the ``delivery`` that first brought the call."""
+    first = F.min("delivery").alias("first_delivery")
+    latest = keep_best(clean.select(*FIELDS, "delivery"), ["call_id"], F.col("delivery"), first)
+    return latest.select(*FIELDS, F.col("first_delivery").alias("delivery"))
 
 
 def _write_tables(
-    change: Transaction, judged: DataFrame, expected: DataFrame | None, options: IngestOptions, scratch: Scratch
+    change: Transaction,
+    judged: DataFrame,
+    winners: DataFrame,
+    expected: DataFrame | None,
+    options: IngestOptions,
+    scratch: Scratch,
 ) -> None:
-    """Write the calls, the rejects and the audit rows side by side, from saved verdicts."""
+    """Write the three tables side by side, from saved verdicts and the one winning record of each call."""
     earlier_calls = change.read(CALLS)
-    calls = enrich(judged.where("is_last_load").select(*FIELDS), options.utc_offset)
-    upsert = Upsert.plan(change, CALLS, "call_id", calls, scratch)
+    upsert = Upsert.plan(change, CALLS, "call_id", enrich(winners.select(*FIELDS), options.utc_offset), scratch)
 
     def quarantine() -> None:
         versioned = judged.withColumn("version", F.lit(change.version))
         change.append(QUARANTINE, reject_log(versioned, (*QUARANTINE_ORDER, "defect", "payload")))
 
     def audit() -> None:
-        new_calls = lacking_keys(judged.where("is_first_load"), upsert.replaced, "call_id")
+        new_calls = lacking_keys(winners, upsert.replaced, "call_id")
         counts = scratch.save(_run_counts(judged, new_calls, expected))
         runs = _audit_rows(counts, change.read(AUDIT), earlier_calls)
         change.append(AUDIT, runs.withColumn("run_timestamp", F.lit(options.run_timestamp())))
