@@ -9,7 +9,7 @@ it. Short groups are not cut, and the rows are shuffled once.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ringledger.functions.chance import uniform
@@ -25,6 +25,11 @@ MAX_CUTS = 32_768
 _SAMPLES_PER_SLICE = 16
 
 
+def rows_per_slice(spark: SparkSession, total: int) -> float:
+    """How many of ``total`` rows one task should take from a single group."""
+    return max(int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), total / MAX_CUTS)
+
+
 @dataclass(frozen=True)
 class Fold:
     """An aggregate of ``value`` whose partial results can be merged."""
@@ -119,9 +124,8 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     The sample only balances the work: any choice of cuts gives the same result.
     """
-    spark = rows.sparkSession
     total = rows.count()
-    slice_rows = max(int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), total / MAX_CUTS)
+    slice_rows = rows_per_slice(rows.sparkSession, total)
     if total <= 2 * slice_rows:
         return None, 0
     chance = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
@@ -135,5 +139,5 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list("position")).alias("_cuts"))
     )
-    saved, measured = Scratch(spark).save_and_measure(cuts, most=F.max(F.size("_cuts")))
+    saved, measured = Scratch(rows.sparkSession).save_and_measure(cuts, most=F.max(F.size("_cuts")))
     return saved, measured["most"] or 0
