@@ -47,6 +47,16 @@ def id_and_bytes(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), utf8().alias("content"))
 
 
+def distinct_contents(rows: DataFrame, *measures: Column) -> DataFrame:
+    """Collapse copies: one row per ``digest``, with its ``content``, its number of ``uses`` and more aggregates.
+
+    Each task sends one copy at most into the shuffle. ``node`` is a short name for the row, which is
+    arbitrary, and fixed only once the result has been saved.
+    """
+    collapsed = rows.groupBy("digest").agg(F.first("content").alias("content"), F.count("*").alias("uses"), *measures)
+    return collapsed.withColumn("node", F.monotonically_increasing_id())
+
+
 def tuck(rows: DataFrame, **working: Column) -> DataFrame:
     """Derive working columns, and put the input's own into the struct ``row``, where no name can clash."""
     return rows.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in working.items()])

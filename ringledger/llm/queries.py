@@ -1,10 +1,12 @@
 """Ready-made runs of each operator over a folder of corpus tables, with results digested for inspection."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.llm import bpe, extraction, licenses, packing, sharding
-from ringledger.llm.corpus import read_corpus
+from ringledger.llm import bpe, embeddings, extraction, jaccard, licenses, packing, repeats, sharding, toxicity
+from ringledger.llm.corpus import read_corpus, utf8
 from ringledger.llm.vocabulary import read_tokenizer
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -13,6 +15,38 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, and whether its label was held out of training."""
+    documents = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(documents, toxicity_model(spark, folder))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """Learn from two thirds of the labelled documents. The rest is left for measuring the model."""
+    documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    return toxicity.train_toxicity(documents, labels.where(~_is_held_out()))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group, where links need a Jaccard similarity of 0.85 in shingles of four words."""
+    documents = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    return jaccard.group_near_duplicates(documents, jaccard.Similarity(4, Fraction(85, 100))).drop("text")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in repeated strings of 200 bytes, with a digest of the rest."""
+    cleaned = repeats.remove_repeats(read_corpus(spark, folder, "documents").select("doc_id", "text"))
+    n_bytes = F.length(utf8()).cast("bigint")
+    return cleaned.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again; digest the ids and the decoded text."""
     tokenizer = read_tokenizer(BYTE_TOKENIZER)
@@ -30,6 +64,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.assign_shards(read_corpus(spark, folder, "documents").select("doc_id", "text")).drop("text")
 
 
+def similar_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links and group, where links need an equal label and a cosine of 0.98."""
+    vectors = read_corpus(spark, folder, "embeddings")
+    grouped = embeddings.group_similar_vectors(vectors, threshold=0.98, within=["label"])
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in the training sequences, with a checksum for its ids."""
     pieces = checked_pieces(read_corpus(spark, folder, "documents"))
@@ -64,5 +105,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
 def _listed(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")

@@ -7,7 +7,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -52,6 +53,15 @@ def map_groups(
     return _run(rows.repartition(*keys).sortWithinPartitions(*keys), results, schema)
 
 
+def column_function(rows: DataFrame, result_type: str) -> Callable[[Callable[..., pa.Array]], Callable[..., Column]]:
+    """Decorate a function of Arrow arrays for use on the columns of ``rows``, whose other columns stay in the JVM.
+
+    Spark is told that it may not repeat the call, as it otherwise would for each filter on the result.
+    """
+    _let_workers_import_library(rows)
+    return lambda function: F.arrow_udf(function, result_type).asNondeterministic()
+
+
 def stacked(parts: Sequence[Sequence[np.ndarray]], width: int) -> list[np.ndarray]:
     """Join partial results, each of ``width`` integer columns, into whole columns."""
     return [np.concatenate([np.empty(0, np.int64), *(part[column] for part in parts)]) for column in range(width)]

@@ -47,3 +47,13 @@ def by_id(rows, key="doc_id"):
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def lowest_linked(count, links):
+    """For each of ``count`` items, the lowest that the links lead to."""
+    lowest = list(range(count))
+    for first, second in links:
+        low, high = sorted((lowest[first], lowest[second]))
+        if low != high:
+            lowest = [low if value == high else value for value in lowest]
+    return lowest
