@@ -149,7 +149,7 @@ def _linked(tiles: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     def compare(batch: pa.RecordBatch, groups: list[slice]) -> Columns:
         directions = _directions(batch["content"])
         pivots = batch["pivots"].flatten().to_numpy().reshape(len(batch), -1)
-        nodes, uses, upper, own, other = (batch[name].to_numpy() for name in ("node", "uses", "upper", "slice", "other"))
+        nodes, uses, upper, own, other = map(np.asarray, batch.select(["node", "uses", "upper", "slice", "other"]))
         found = []
         for group in groups:
             members = group.start + nodes[group].argsort()

@@ -49,4 +49,5 @@ def with_groups(contents: DataFrame, links: DataFrame, workspace: Workspace) ->
     rooted = workspace.save(rooted)
     groups = rooted.groupBy("root").agg(F.count("*").alias("members"), F.min("first_id").alias("lowest_id"))
     grouped = lookup(rooted, groups.where(F.col("members") > 1), ["root"], "members", workspace, "left")
-    return grouped.withColumn("component_id", F.coalesce("lowest_id", "first_id")).fillna(1, "members").drop("lowest_id")
+    component_id = F.coalesce("lowest_id", "first_id")
+    return grouped.withColumn("component_id", component_id).fillna(1, "members").drop("lowest_id")

@@ -102,7 +102,8 @@ def _grouped(documents: DataFrame, similarity: Similarity, slice_shingles: int)
         contents = points.where("is_own").select("node", "digest", "uses", "first_id", "size")
         grouped = with_groups(contents, links, workspace)
         grouped = lookup(rows.drop("content"), grouped, ["digest"], "uses", Workspace(documents.sparkSession))
-    return grouped.withColumn("component_id", F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
+    component_id = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return grouped.withColumn("component_id", component_id)
 
 
 def _common_shingles(texts: DataFrame, similarity: Similarity) -> np.ndarray:
@@ -140,8 +141,8 @@ def _points(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield size, size_class, size_class == _size_class(size), spare, vector.tobytes(), prefix
 
     def describe_batch(batch: pa.RecordBatch) -> Columns:
-        contents = batch["content"].to_pylist()
-        owners, *columns = map(list, zip(*[(at, *point) for at, text in enumerate(contents) for point in describe(text)]))
+        found = [(owner, *point) for owner, text in enumerate(batch["content"].to_pylist()) for point in describe(text)]
+        owners, *columns = map(list, zip(*found))
         return *batch.select(["node", "digest", "uses", "first_id"]).take(owners).columns, *columns
 
     schema = """node bigint, digest binary, uses bigint, first_id bigint, size bigint, size_class int, is_own boolean,

@@ -45,7 +45,7 @@ class ToxicityModel:
 
     def score(self, contents: Sequence[bytes]) -> np.ndarray:
         """The probability that each UTF-8 text is toxic."""
-        savings = window_savings([normalized(text) for text in contents], self.toxic_dictionary, self.ordinary_dictionary)
+        savings = window_savings(list(map(normalized, contents)), self.toxic_dictionary, self.ordinary_dictionary)
         return _logistic(_features(savings, self.margin) @ self.weights)
 
 

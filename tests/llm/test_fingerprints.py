@@ -31,7 +31,8 @@ def test_a_comparison_locates_and_weighs_the_edits(spark):
         (None, "", 1.0, [], []),
         (None, "new", 0.0, [], [(0, 3)]),
     ]
-    rows = spark.createDataFrame([(at, *case[:2]) for at, case in enumerate(cases)], "doc_id int, text string, b string")
+    pairs = [(number, *case[:2]) for number, case in enumerate(cases)]
+    rows = spark.createDataFrame(pairs, "doc_id int, text string, b string")
     assert [row.b[1:] for row in by_id(compare_versions(rows, ["b"]))] == [case[2:] for case in cases]
 
 

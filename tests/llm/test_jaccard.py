@@ -19,8 +19,8 @@ def compare_all_pairs(texts, width, threshold):
         sets.append({tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))})
     links = [
         (first, second)
-        for first, second in combinations(range(len(sets)), 2)
-        if (both := len(sets[first] & sets[second])) and both >= threshold * (len(sets[first]) + len(sets[second]) - both)
+        for (first, one), (second, other) in combinations(enumerate(sets), 2)
+        if (both := len(one & other)) and both >= threshold * (len(one) + len(other) - both)
     ]
     return list(zip(map(len, sets), lowest_linked(len(sets), links)))
 
@@ -45,7 +45,8 @@ def test_counts_too_high_for_a_byte_keep_the_bound_valid():
 
 def test_groups_equal_a_comparison_of_all_pairs_also_in_crowded_cells(spark):
     chance, page, passage = random.Random(1), prose(150, "page"), prose(60, "passage")
-    texts = [*ODD_TEXTS, None, "A", "É", "é", "a b", "b a", "A\tB", prose(30_000, 0), edited(prose(30_000, 0), 300, 0)]
+    texts = [*ODD_TEXTS, None, "A", "É", "é", "a b", "b a", "A\tB"]
+    texts += [prose(30_000, 0), edited(prose(30_000, 0), 300, 0)]
     texts += [edited(page, chance.randint(0, 5), number) for number in range(200)] + [page] * 100
     texts += [f"{passage} {prose(chance.randint(1, 30), number)}" for number in range(60)]
     texts += [numbered_words("chain", 5 * step, 5 * step + 100) for step in range(40)]
