@@ -5,6 +5,11 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.arithmetic import sum_or_zero
 from ringledger.operators.aggregates import count_of
+from ringledger.operators.skew import join_evenly
+from ringledger.scratch import Scratch
+
+# A roster of up to so many assignments, of at most 24 hours each, is broadcast.
+MAX_BROADCAST_SHIFTS = 50_000
 
 
 def weekly_scorecard(calls: DataFrame) -> DataFrame:
@@ -31,8 +36,8 @@ def with_shift(calls: DataFrame, roster: DataFrame) -> DataFrame:
 
     A call after midnight belongs to the date on which its shift started. Where shifts overlap, the
     one that started last counts, and then the lowest id. The roster is folded to one row per agent
-    and hour of the day, so the join neither multiplies calls nor, while Spark finds the roster small
-    enough to broadcast, shuffles them.
+    and hour of the day, so the join never multiplies calls. It shuffles them only for a very large
+    roster, and then salts the busiest agents.
     """
     clock = F.col("start_hour") + F.col("hours_in")
     option = F.struct(
@@ -50,8 +55,11 @@ def with_shift(calls: DataFrame, roster: DataFrame) -> DataFrame:
     def is_valid(shift: Column) -> Column:
         return start_date(shift).between(shift["valid_from"], F.coalesce(shift["valid_to"], start_date(shift)))
 
-    return (
-        calls.join(options, ["agent_id", "call_hour"], "left")
-        .withColumn("shift", F.get(F.filter("options", is_valid), 0))
-        .select(*calls.columns, "shift.shift_id", "shift.shift_name", start_date(F.col("shift")).alias("shift_date"))
+    keys = ["agent_id", "call_hour"]
+    if roster.count() <= MAX_BROADCAST_SHIFTS:
+        offered = calls.join(F.broadcast(options), keys, "left")
+    else:
+        offered = join_evenly(calls, options, keys, Scratch(calls.sparkSession), "left")
+    return offered.withColumn("shift", F.get(F.filter("options", is_valid), 0)).select(
+        *calls.columns, "shift.shift_id", "shift.shift_name", start_date(F.col("shift")).alias("shift_date")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.operators.components import connected_components, links_by
+from ringledger.operators.skew import lookup
 from ringledger.scratch import Scratch
 
 SAME_CALL = ("agent_id", "customer_phone", "start_time")
@@ -18,5 +19,5 @@ def link_resent_calls(versions: DataFrame) -> DataFrame:
     complete = versions.select("call_id", *SAME_CALL).dropna()
     components = connected_components(links_by(complete, "call_id", SAME_CALL, scratch), scratch)
     members = components.select(F.col("node").alias("call_id"), F.col("root").alias("group_call_id"))
-    sizes = scratch.save(members.groupBy("group_call_id").agg(F.count("*").alias("group_size")))
-    return members.join(sizes, "group_call_id").select("call_id", "group_call_id", "group_size")
+    sizes = members.groupBy("group_call_id").agg(F.count("*").alias("group_size"))
+    return lookup(members, sizes, ["group_call_id"], "group_size", scratch).select(*members.columns, "group_size")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ringledger.functions.arithmetic import sum_or_zero
 from ringledger.functions.chance import random_bits
 from ringledger.functions.sorting import hash_first
+from ringledger.operators.skew import join_evenly
 from ringledger.scratch import Scratch
 from ringledger.sources.files import FileSystem
 
@@ -58,7 +59,8 @@ class Scorecard:
         terms = [weight * F.col(_evidence_name(factor)) for factor, weight in self.weights.items()]
         linear = sum(terms, F.lit(self.intercept))
         prediction = 1 / (1 + F.exp(-linear)) if self.family == "binomial" else linear
-        return _with_evidence(rows, self.levels, self.sizes).select(*rows.columns, prediction.alias("prediction"))
+        weighed = _with_evidence(rows, self.levels, self.sizes, Scratch(rows.sparkSession))
+        return weighed.select(*rows.columns, prediction.alias("prediction"))
 
 
 def train(
@@ -86,7 +88,7 @@ def train(
         )
         coefficients = [prior.baseline, *[0.0] * len(factors)]
         if labels["vary"]:
-            features = _with_evidence(examples, evidence, sizes, ["fold"]).drop("fold", *factors)
+            features = _with_evidence(examples, evidence, sizes, scratch, ["fold"]).drop("fold", *factors)
             coefficients = _fit_weights(scratch.save(features), family, penalty=1 / labels["count"])
         # Rounding hides the last bits, which depend on the order in which tasks finish.
         intercept, *weights = (round(coefficient, 6) for coefficient in coefficients)
@@ -147,14 +149,17 @@ def _evidence_name(factor: str) -> str:
 
 
 def _with_evidence(
-    rows: DataFrame, levels: DataFrame, sizes: Mapping[str, int], also_on: Sequence[str] = ()
+    rows: DataFrame, levels: DataFrame, sizes: Mapping[str, int], scratch: Scratch, also_on: Sequence[str] = ()
 ) -> DataFrame:
-    """Look up each factor's evidence. Large factors are shuffled, and hot levels split adaptively."""
+    """Look up each factor's evidence. Large factors are shuffled, with their hot levels and null salted."""
     for factor, size in sizes.items():
         name = _evidence_name(factor)
         own = levels.where(F.col("factor") == factor).select(
             F.col("level").alias("_level"), *also_on, F.col("evidence").alias(name)
         )
-        lookup = F.broadcast(own) if size <= MAX_BROADCAST_BYTES else own
-        rows = rows.withColumn("_level", F.col(factor).cast("string")).join(lookup, ["_level", *also_on], "left")
+        rows, keys = rows.withColumn("_level", F.col(factor).cast("string")), ["_level", *also_on]
+        if size <= MAX_BROADCAST_BYTES:
+            rows = rows.join(F.broadcast(own), keys, "left")
+        else:
+            rows = join_evenly(scratch.save(rows), own, keys, scratch, "left")
     return rows.drop("_level").fillna(0.0, [_evidence_name(factor) for factor in sizes])

@@ -1,7 +1,6 @@
 """Grouping ids that are linked through shared attributes, to any depth.
 
-Joins here have a unique key on one side and saved tables on both, so adaptive execution can split
-the partition of a very large group.
+Joins here have a unique key on one side, and the rows of a very large group are salted on the other.
 """
 
 from collections.abc import Sequence
@@ -10,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.sorting import hash_first
+from ringledger.operators.running import rows_per_slice
+from ringledger.operators.skew import join_evenly, lookup
 from ringledger.scratch import Scratch
 
 _HOPS_PER_PASS = 4
@@ -22,11 +23,11 @@ def links_by(rows: DataFrame, identifier: str, attributes: Sequence[str], scratc
     """
     hubs = (
         rows.groupBy(*hash_first(*attributes))
-        .agg(F.min(identifier).alias("low"), F.max(identifier).alias("highest"))
+        .agg(F.min(identifier).alias("low"), F.max(identifier).alias("highest"), F.count("*").alias("_uses"))
         .where(F.col("low") < F.col("highest"))
-        .select(*attributes, "low")
+        .select(*attributes, "low", "_uses")
     )
-    spokes = rows.join(scratch.save(hubs), list(attributes))
+    spokes = lookup(rows, hubs, attributes, "_uses", scratch)
     return spokes.select("low", F.col(identifier).alias("high")).where(F.col("low") < F.col("high"))
 
 
@@ -41,7 +42,9 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     while measured["edges"] or not levels:
         hooks = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
         levels.append(_flatten(hooks, scratch))
-        ends = _follow(_follow(edges, "low", levels[-1]), "high", levels[-1])
+        ends = edges
+        for end in ("low", "high"):
+            ends = _follow(ends, measured["edges"], end, levels[-1], scratch)
         between_trees = (
             ends.where(F.col("low") != F.col("high"))
             .select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high"))
@@ -57,20 +60,24 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return members.unionByName(members.select(F.col("root").alias("node"), "root").distinct())
 
 
-def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, row_count: int, column: str, pointers: DataFrame, scratch: Scratch) -> DataFrame:
     """Replace the nodes in a column by those that they point to, and say in ``moved`` if they did."""
     step = pointers.select(F.col("node").alias(column), F.col("root").alias("_next"))
     followed = {column: F.coalesce("_next", column), "moved": F.isnotnull("_next")}
-    return rows.join(step, column, "left").withColumns(followed).drop("_next")
+    if row_count > rows_per_slice(rows.sparkSession, row_count):
+        joined = join_evenly(scratch.save(rows), step, [column], scratch, "left")
+    else:
+        joined = rows.join(step, column, "left")
+    return joined.withColumns(followed).drop("_next")
 
 
 def _flatten(pointers: DataFrame, scratch: Scratch) -> DataFrame:
     """Point every node of a forest straight at its root. Each pass divides the depth of all trees."""
-    pointers = scratch.save(pointers)
+    pointers, size = scratch.save_and_measure(pointers, nodes=F.count("*"))
     while True:
         jumped = pointers
         for _ in range(_HOPS_PER_PASS):
-            jumped = _follow(jumped, "root", pointers)
+            jumped = _follow(jumped, size["nodes"], "root", pointers, scratch)
         pointers, measured = scratch.save_and_measure(jumped, moving=F.count_if("moved"))
         if not measured["moving"]:
             return pointers.select("node", "root")

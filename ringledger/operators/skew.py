@@ -1,36 +1,59 @@
-"""Joins that stay even when one key holds a large share of the rows."""
+"""Joins that stay even when one key holds a large share of the rows.
+
+The rows of a key that outnumber one slice are dealt over a few salts for each slice that they fill, and the
+key's row in the other table is copied to each salt. There are at most ``MAX_CUTS`` slices, which bounds both
+those copies and the broadcast list of such keys. Where no key is that hot, the join is a plain one.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.operators.running import rows_per_slice
 from ringledger.scratch import Scratch
 
+# Several salts can land in one task by chance, so each takes less than a slice.
+_SALTS_PER_SLICE = 4
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], uses: str, scratch: Scratch, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` (inner or left) with a table whose column ``uses`` says how many of them have each key.
+    """Join ``rows`` (inner or left) with a table of unique keys whose column ``uses`` counts the rows of each.
 
-    The rows of a key that outnumber one slice are dealt over as many salts as they fill slices, and the
-    key's table rows are copied to each. There are at most ``MAX_CUTS`` slices, which bounds both the
-    copies and the broadcast list of such keys. ``uses`` only balances the work, so it may be an estimate.
+    The table is saved. The counts only balance the work, so they may be estimates.
     """
-    keys = list(keys)
     table, measured = scratch.save_and_measure(table, total=F.sum(uses), most=F.max(uses))
     slice_rows = rows_per_slice(rows.sparkSession, measured["total"] or 0)
     if (measured["most"] or 0) <= slice_rows:
-        return rows.join(table, keys, how)
+        return rows.join(table, list(keys), how)
+    return _salted_join(rows, table, _hot_keys(table, keys, F.col(uses), slice_rows), list(keys), how)
+
+
+def join_evenly(rows: DataFrame, table: DataFrame, keys: Sequence[str], scratch: Scratch, how: str) -> DataFrame:
+    """Like ``lookup``, but count the keys first, null ones too. ``rows`` is read several times, so pass a scan."""
+    slice_rows = rows_per_slice(rows.sparkSession, rows.count())
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_uses"))
+    hot, measured = scratch.save_and_measure(_hot_keys(counts, keys, F.col("_uses"), slice_rows), keys=F.count("*"))
+    return _salted_join(rows, table, hot, list(keys), how) if measured["keys"] else rows.join(table, list(keys), how)
+
+
+def _hot_keys(counts: DataFrame, keys: Sequence[str], uses: Column, slice_rows: float) -> DataFrame:
+    return counts.where(uses > slice_rows).select(*keys, F.ceil(_SALTS_PER_SLICE * uses / slice_rows).alias("_salts"))
+
 
-    salts = F.greatest(F.ceil(F.col(uses) / slice_rows), F.lit(1))
-    hot = table.where(salts > 1).groupBy(*keys).agg(F.min(salts).alias("_salts"))
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *_hashable(rows)), F.col("_salts"))
-    dealt = rows.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.coalesce(salt, F.lit(0)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt", "_salts")
+def _salted_join(rows: DataFrame, table: DataFrame, hot: DataFrame, keys: list[str], how: str) -> DataFrame:
+    # Within a struct, null matches null. Null keys find no partner, but would crowd one task all the same.
+    hot = F.broadcast(hot.select(F.struct(*keys).alias("_hot_key"), "_salts"))
+    salts = F.coalesce("_salts", F.lit(1))
 
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, F.struct(*keys) == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
 
-def _hashable(rows: DataFrame) -> list[str]:
-    return [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    # A task that is run again draws the same salts. Its number spreads rows that are equal in all columns.
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    dealt = salted(rows, F.when(salts > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts)).otherwise(0))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
