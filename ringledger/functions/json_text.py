@@ -3,9 +3,13 @@
 Read as a string, the JSON values ``true`` and ``"true"`` look alike. ``mark_strings`` puts a space
 after every quote. Outside strings that is harmless white space, and inside them it becomes the
 first character, so the first character of any value read from marked text gives away its type.
+
+Spark also respells the numbers that it reads as text: ``1.10`` becomes ``1.1``. ``quote_numbers`` hides
+them in strings, and ``unquote_numbers`` brings them back as they were sent.
 """
 
 from collections.abc import Sequence
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,9 +17,17 @@ from pyspark.sql import functions as F
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
 
+# A word that no input holds, since it is drawn anew for every run. It never reaches a result.
+SECRET = f"_{token_hex(8)}"
+
+# From the end of the last match: anything but numbers, with strings taken whole, and then one valid number.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)' r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+
 _TYPE_BY_FIRST_CHARACTER = {
     " ": "string",
     "{": "object",
@@ -31,6 +43,16 @@ def mark_strings(text: Column) -> Column:
     return F.replace(text, F.lit('"'), F.lit('" '))
 
 
+def quote_numbers(text: Column) -> Column:
+    """Turn the numbers in a JSON object or array into special strings, leaving valid text valid and broken broken."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{SECRET}$2"')
+
+
+def unquote_numbers(value: Column) -> Column:
+    """Undo ``quote_numbers`` in a value that was read, as a string, from its result."""
+    return F.regexp_replace(F.replace(value, F.lit(f'"{SECRET}'), F.lit(SECRET)), f'{SECRET}([^"]*+)"?', "$1")
+
+
 def marked_type(value: Column) -> Column:
     """Name the JSON type of a value that was read, as a string, from marked text."""
     types = F.create_map(*[F.lit(text) for pair in _TYPE_BY_FIRST_CHARACTER.items() for text in pair])
@@ -46,7 +68,11 @@ def field_type(text: Column, key: str) -> Column:
 
 def absent_keys(text: Column, keys: Sequence[str]) -> Column:
     """List, in the given order, the keys that an object lacks. A key with a null value is present."""
-    return F.array_except(F.lit(list(keys)), F.json_object_keys(text))
+    # Listing the keys fails on very deep or very long values. A read without nulls is slower, but does not.
+    filled = F.replace(text, F.lit("null"), F.lit("true"))
+    values = F.from_json(filled, ", ".join(f"`{key}` string" for key in keys), STRICT_JSON)
+    present = F.coalesce(F.json_object_keys(text), F.json_object_keys(F.to_json(values, {"ignoreNullFields": "true"})))
+    return F.array_except(F.lit(list(keys)), present)
 
 
 def json_object(columns: Sequence[str]) -> Column:

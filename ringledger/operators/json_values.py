@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.json_text import STRICT_JSON, json_string, mark_strings, marked_type
+from ringledger.functions.json_text import (
+    SECRET,
+    STRICT_JSON,
+    json_string,
+    mark_strings,
+    marked_type,
+    quote_numbers,
+    unquote_numbers,
+)
 
 
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:
@@ -20,27 +28,32 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
 def with_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
     """Add the column ``name``: ``text`` parsed, or null unless it is exactly one value of that type.
 
-    By itself Spark's reader ignores whatever follows the first value, and keeps parts of a broken
-    one. Reading the text inside an envelope with a closing marker exposes both in the same pass.
+    The type is a struct, map or array of strings. By itself Spark's reader ignores whatever follows the
+    first value, and keeps parts of a broken one. So the text is read as the first of two elements in an
+    envelope. The envelope's key and its second element are secret, so no text can close or reopen it.
     """
-    envelope = F.concat(F.lit('{"_values":['), text, F.lit('],"_read_to_end":true}'))
-    schema = f"_values array<{data_type}>, _read_to_end boolean, _error string"
+    is_array = data_type.startswith("array")
+    closing = f'["{SECRET}"]' if is_array else f'{{"{SECRET}":"{SECRET}"}}'
+    envelope = F.concat(F.lit(f'{{"{SECRET}":['), text, F.lit(f",{closing}]}}"))
+    element_type = data_type.replace("struct<", f"struct<{SECRET} string, ")
+    schema = f"{SECRET} array<{element_type}>, _error string"
     parsed = F.from_json(envelope, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "_error"})
-    is_whole = F.col("_read_to_end") & F.col("_error").isNull() & (F.size("_values") == 1)
+    seal = F.get(F.get(SECRET, 1), 0) if is_array else F.get(SECRET, 1)[SECRET]
+    is_whole = (seal == SECRET) & F.col("_error").isNull()
     opened = rows.select("*", F.inline(F.array(parsed)))
-    return opened.select(*rows.columns, F.when(is_whole, F.get("_values", 0)).alias(name))
+    return opened.select(*rows.columns, F.when(is_whole, F.get(SECRET, 0)).alias(name))
 
 
 def explode_arrays(documents: DataFrame, content: str) -> DataFrame:
     """Turn each JSON array into rows of ``record_index``, ``json_type`` and ``payload`` (JSON text).
 
-    An empty array gives no row. Content that is anything but one valid array gives a single row
-    with the index -1, so that it cannot be mistaken for an empty one.
+    Numbers keep their spelling. An empty array gives no row. Content that is anything but one valid
+    array gives a single row with the index -1, so that it cannot be mistaken for an empty one.
     """
     kept = [name for name in documents.columns if name != content]
     marked = F.from_json(mark_strings(F.col(content)), "array<string>", STRICT_JSON)
     elements = (
-        with_json(documents, "text", F.col(content), "array<string>")
+        with_json(documents, "text", quote_numbers(F.col(content)), "array<string>")
         .select(
             *kept,
             F.col("text").isNull().alias("is_broken"),
@@ -56,5 +69,5 @@ def explode_arrays(documents: DataFrame, content: str) -> DataFrame:
         *kept,
         F.coalesce("position", F.lit(-1)).alias("record_index"),
         json_type,
-        payload.otherwise(text).alias("payload"),
+        payload.otherwise(unquote_numbers(text)).alias("payload"),
     )

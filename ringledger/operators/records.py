@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.clock import iso_text, parse_time
-from ringledger.functions.json_text import absent_keys, field_type
+from ringledger.functions.json_text import STRICT_JSON, absent_keys, field_type, quote_numbers, unquote_numbers
 from ringledger.operators.json_values import computed_once, with_json
 from ringledger.schema import FIELDS, RECORD_COLUMNS, REQUIRED_FIELDS, TIME_FIELDS, ddl
 
 TYPED_FIELDS = tuple(field for field in FIELDS if RECORD_COLUMNS[field] != "string")
 
 _PLAIN_NUMBER = r"\A-?\d+(\.\d+)?\z"
+_TEXTS = f"struct<{ddl(dict.fromkeys(FIELDS, 'string'))}>"
+
+# How a text that follows a bar begins if Spark may have respelt it: nested, infinite, zero or a fraction.
+_RESPELT = r'\|(?:[\[{"I]|-I|0\||-?\d++\.)'
 
 
 def sent_name(field: str) -> str:
@@ -29,14 +33,10 @@ def read_texts(lines: DataFrame) -> DataFrame:
     """Add ``is_object`` and the text of each field in ``payload``, under its ``sent_name``.
 
     A field's text is a string's content, null for a null or absent value, and otherwise the value's
-    JSON. Only top-level keys count, and of a repeated key the last value.
+    JSON, with numbers spelt as sent. Only top-level keys count, and of a repeated key the last value.
     """
-    record_type = f"struct<{ddl(dict.fromkeys(FIELDS, 'string'))}>"
-    return with_json(lines, "_record", F.col("payload"), record_type).select(
-        *lines.columns,
-        F.col("_record").isNotNull().alias("is_object"),
-        *[F.col(f"_record.{field}").alias(sent_name(field)) for field in FIELDS],
-    )
+    records = with_json(lines, "_record", F.col("payload"), _TEXTS).withColumn("_exact", _read_again())
+    return records.select(*lines.columns, F.col("_record").isNotNull().alias("is_object"), *_texts_as_sent())
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -54,6 +54,22 @@ def with_time_texts(calls: DataFrame) -> DataFrame:
     return calls.withColumns({field: iso_text(F.col(field)) for field in TIME_FIELDS})
 
 
+@cache
+def _read_again() -> Column:
+    """The texts with their numbers quoted, for the few lines that need it. An amount's spelling does not matter."""
+    texts = [f"_record.{field}" for field in FIELDS if field != "amount_promised"]
+    listed = F.expr(f"concat_ws('|', '', {', '.join(texts)}, '', left(_record.amount_promised, 1))")
+    return F.when(listed.rlike(_RESPELT), F.from_json(quote_numbers(F.col("payload")), _TEXTS, STRICT_JSON))
+
+
+@cache
+def _texts_as_sent() -> list[Column]:
+    return [
+        F.coalesce(unquote_numbers(F.col(f"_exact.{field}")), f"_record.{field}").alias(sent_name(field))
+        for field in FIELDS
+    ]
+
+
 @cache
 def _derived_from_texts() -> dict[str, Column]:
     return {
@@ -65,10 +81,11 @@ def _derived_from_texts() -> dict[str, Column]:
 
 
 def _number(field: str) -> Column:
-    """A JSON number, or a string of digits with optional minus and decimals."""
+    """A JSON number, or a string of digits with optional minus and decimals, unless no double can hold it."""
     text = F.col(sent_name(field))
     in_exponent_form = text.isNotNull() & (field_type(F.col("payload"), field) == "number")
-    return F.when(text.rlike(_PLAIN_NUMBER) | in_exponent_form, text.try_cast("double"))
+    number = text.try_cast("double")
+    return F.when((text.rlike(_PLAIN_NUMBER) | in_exponent_form) & (F.abs(number) < float("inf")), number)
 
 
 def _boolean(field: str) -> Column:

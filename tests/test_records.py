@@ -35,6 +35,7 @@ def test_only_exactly_one_strict_object_is_an_object(spark):
     objects = ["{}", ' {"a": 1} ', '{"a": {"b": 1, "b": 2}}', '{"_error": 1, "_values": 2}']
     others = [None, "", " ", "null", "7", '""', "[]", "[{}]", "{", "{} x", "{}{}", "{},{}", "{}}", "{}]", "{},"]
     others += ["{'a': 1}", "{a: 1}", '{"a": 1,}', '{"a": NaN}', '{"a": 01}', '{"call_id": "a\t, "b": 1}']
+    others += ['{}],"more":[', '{}],"errors":[{"a":1}', '{},{}],"more":[{}', '{}],"_values":[{}', "{},null]}"]
     expected = {**dict.fromkeys(objects, True), **dict.fromkeys(others, False)}
     assert parsed(spark, "is_object", list(expected)) == expected
 
@@ -76,6 +77,28 @@ def test_a_text_is_the_last_top_level_value_of_the_exact_key(spark):
     assert parsed(spark, "call_id", list(expected)) == expected
 
 
+def test_numbers_keep_the_spelling_in_which_they_were_sent(spark):
+    texts = ["1.10", "1.1", "-0", "0", "9876543210.0", "1e2", "1E+400", "-1e400", f"0.{'123' * 20}", "7" * 2000]
+    texts += ['[1.10,{"a":-0,"b":"2.50, \\" 3.0]"}]']
+    expected = {f'{{"note": "5.0,", "call_id": {text} , "x": 1.0}}': text for text in texts}
+    assert parsed(spark, "call_id", [*expected, '{"call_id": "1.10"}']) == {**expected, '{"call_id": "1.10"}': "1.10"}
+    elements = explode_arrays(columns(spark, content=[f"[{', '.join(texts)}]"]), "content")
+    assert column_of(elements, "payload") == texts
+
+
+def test_a_file_cannot_close_the_envelope_that_it_is_read_in(spark):
+    contents = ['[{"a":1}]],"x":[', '[{"a":1}],[]],"x":[[]', "[1],[2]", "[01]", "[1.]", "[{1:2}]"]
+    assert column_of(explode_arrays(columns(spark, content=contents), "content"), "record_index") == [-1] * 6
+
+
+def test_very_deep_or_long_extra_values_neither_reject_a_record_nor_hide_its_faults(spark):
+    extras = ["[" * 5000 + "]" * 5000, "1" * 5000]
+    records = [record(agent_id=None), record(agent_id=None, language=ABSENT)]
+    payloads = [f'{{"extra": {extra}, {text[1:]}' for extra in extras for text in records]
+    found = rows_of(parse_records(feed(spark, payloads)), "is_object", "missing_keys")
+    assert found == [(True, []), (True, ["language"])] * 2
+
+
 def test_only_a_json_boolean_is_a_flag(spark):
     expected = {
         '{"retry_flag": true}': True,
@@ -91,6 +114,7 @@ def test_only_a_json_boolean_is_a_flag(spark):
 def test_an_amount_is_a_number_or_plain_digits(spark):
     values = {"12": 12.0, "-0.5": -0.5, "1e3": 1000.0, "123456789.25": 123456789.25, '"-12.50"': -12.5, '"007"': 7.0}
     values |= dict.fromkeys(['"1e3"', '"1.0E21"', '" 1"', '"1,000"', '"1."', '"NaN"', '"१२"', '""', "true", "[1]"])
+    values |= dict.fromkeys(["1e400", "-1e400", "9" * 400, f'"{"9" * 400}"'])
     expected = {f'{{"amount_promised": {text}}}': amount for text, amount in values.items()}
     assert parsed(spark, "amount_promised", list(expected)) == expected
 
