@@ -41,7 +41,7 @@ def run_summary(lines: DataFrame) -> DataFrame:
     is_duplicate = category(F.col("rejection_reason")) == "duplicate"
     amount = F.col("amount_promised")
     return (
-        judge_lines(lines, within=["batch_date"])
+        judge_lines(lines, within=["batch_date"], keep=["amount_promised"])
         .groupBy("batch_date")
         .agg(
             F.count("*").alias("records_processed"),

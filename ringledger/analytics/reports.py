@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringledger.functions.arithmetic import cents, mean_amount, percent
+from ringledger.functions.arithmetic import MONEY_SUMS, mean_amount, money_sums, percent
 from ringledger.functions.clock import is_weekend
 from ringledger.functions.text import hour_label
 from ringledger.operators.aggregates import count_of, side_by_side
@@ -24,14 +24,14 @@ SHARED_TALLY = ("call_date", "call_hour", "language", "duration_bucket")
 
 
 def tally(calls: DataFrame, *by: str) -> DataFrame:
-    """Per group: ``total_calls``, a count for each outcome, and ``total_cents``.
+    """Per group: ``total_calls``, a count for each outcome, and the ``MONEY_SUMS``.
 
     A finer tally may stand in for the calls. Catalyst drops the measures that are not used.
     """
     measures = {
         "total_calls": F.count("*"),
         **{outcome: count_of("call_outcome", outcome) for outcome in OUTCOMES},
-        "total_cents": F.sum(cents(F.col("amount_promised"))),
+        **money_sums(F.col("amount_promised")),
     }
     if "total_calls" in calls.columns:
         measures = {name: F.sum(name) for name in measures}
@@ -46,7 +46,7 @@ def outcome_rate(calls: DataFrame, by: str, outcome: str, count_name: str, rate_
 
 def outcome_counts(calls: DataFrame, by: str) -> DataFrame:
     """Per value of ``by``: all calls, and one count per outcome."""
-    return tally(calls, by).drop("total_cents")
+    return tally(calls, by).drop(*MONEY_SUMS)
 
 
 def daily_counts(calls: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def duration_profile(calls: DataFrame) -> DataFrame:
             "duration_bucket",
             count,
             percent(count, F.col("all_calls")).alias("pct_of_total"),
-            mean_amount(F.col("total_cents"), count).alias("avg_amount_promised"),
+            mean_amount(count).alias("avg_amount_promised"),
         )
         .orderBy(F.array_position(F.lit(list(DURATION_BUCKETS)), F.col("duration_bucket")))
     )

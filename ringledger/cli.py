@@ -15,6 +15,7 @@ from ringledger.jobs.ingest import IngestOptions, ingest_files, ingest_lines
 from ringledger.jobs.replay import replay_quarantine
 from ringledger.jobs.tables import AUDIT, BROKEN_FILES, CALLS, QUARANTINE, RUN_COUNTS
 from ringledger.operators.enrichment import as_received, plain_layout
+from ringledger.operators.time_formats import CANDIDATE_FORMATS
 from ringledger.schema import RECORD_COLUMNS, ddl
 from ringledger.session import build_session
 from ringledger.sources.csv_files import write_csv
@@ -45,13 +46,15 @@ STREAM_JOBS = {
 def ingest(spark: SparkSession, arguments: argparse.Namespace) -> int | None:
     """Validate raw JSON records, quarantine the bad ones and upsert the rest."""
     load = ingest_lines if arguments.format == "lines" else ingest_files
-    loaded = load(spark, arguments.input, arguments.store, IngestOptions(dedup_last=arguments.dedup_last))
+    formats = CANDIDATE_FORMATS if arguments.time_format == ["guess"] else arguments.time_format
+    options = IngestOptions(dedup_last=arguments.dedup_last, time_formats=formats)
+    loaded = load(spark, arguments.input, arguments.store, options)
     totals = [sum_or_zero(F.col(name)).alias(name) for name in RUN_COUNTS]
     _show(loaded.added(AUDIT).agg(F.count("*").alias("runs"), *totals), arguments)
     _show(rejection_breakdown(loaded.added(QUARANTINE)), arguments)
     if arguments.reject_log:
-        print(f"Reject log: {publish.publish_reject_log(loaded, arguments.reject_log)}")
-    broken = loaded.added(BROKEN_FILES).select(F.col("source_file").alias("broken_file"))
+        publish.publish_reject_log(loaded, arguments.reject_log)
+    broken = loaded.added(BROKEN_FILES).select(F.col("source_file").alias("broken_file"), "reason")
     if broken.isEmpty():
         return None
     _show(broken, arguments)
@@ -105,7 +108,7 @@ def stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Merge the small folders that many loads or micro-batches have left."""
+    """Merge the small files, and drop the superseded rows, that loads and micro-batches have left."""
     tables = {table.name: table for job in STREAM_JOBS.values() for table in job.tables}
     upkeep.compact(Store(spark, arguments.store), [BROKEN_FILES, *tables.values()])
 
@@ -133,6 +136,12 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--format", choices=["arrays", "lines"], default="arrays")
     command.add_argument("--reject-log", help="folder in which to publish the rejects as CSV")
     command.add_argument("--dedup-last", action="store_true", help="let the first good copy of a call win")
+    command.add_argument(
+        "--time-format",
+        action="append",
+        default=[],
+        help="a format such as 'yyyy-MM-dd HH:mm:ss'; repeat it to guess among several, or say 'guess'",
+    )
 
     add(replay)
     add(report).add_argument("--output", required=True, help="folder for the report files")

@@ -2,13 +2,21 @@
 
 Doubles misround ties: 23 of 4,000 is 0.575%, which a double stores as slightly less. Quotients are
 therefore rounded in whole numbers, and become doubles last.
+
+Money is added up in two parts. Amounts of any likely size go into ``total_cents``, which is exact in any
+order. The rest go into ``total_excess``, a double in units so large that no sum of finite amounts overflows.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WHOLE = "decimal(38,0)"
+MONEY_SUMS = {"total_cents": _WHOLE, "total_excess": "double"}
+
 _LARGEST_QUICK_AMOUNT = 1e13
+# Below this, the hundredths of 10**15 amounts fit the exact sum.
+_LARGEST_EXACT_AMOUNT = 1e21
+_EXCESS_UNIT = 2.0**64
 
 
 def percent(part: Column, whole: Column, places: int = 2) -> Column:
@@ -17,26 +25,33 @@ def percent(part: Column, whole: Column, places: int = 2) -> Column:
     return F.when(whole > 0, F.call_function("div", part * (200 * scale) + whole, 2 * whole) / scale)
 
 
-def cents(amount: Column) -> Column:
-    """An amount in whole hundredths, whose sums are exact in any order."""
-    hundredths = amount * 100
+def money_sums(amount: Column) -> dict[str, Column]:
+    """Aggregates: the ``MONEY_SUMS`` of an amount, with null as 0. Those of several groups can be added."""
+    size, hundredths = F.abs(amount), amount * 100
     # Casting a double straight to a decimal goes through text, which is several times slower.
     quick = (hundredths + F.signum(amount) * 0.5).cast("bigint").cast(_WHOLE)
-    return F.when(F.abs(amount) < _LARGEST_QUICK_AMOUNT, quick).otherwise(hundredths.cast(_WHOLE))
+    cents = F.when(size < _LARGEST_QUICK_AMOUNT, quick).when(size < _LARGEST_EXACT_AMOUNT, hundredths.cast(_WHOLE))
+    excess = F.when(size >= _LARGEST_EXACT_AMOUNT, amount / _EXCESS_UNIT)
+    return {"total_cents": sum_or_zero(cents), "total_excess": sum_or_zero(excess)}
 
 
-def from_cents(hundredths: Column) -> Column:
-    """Turn whole hundredths back into an amount."""
-    return hundredths.cast("double") / 100
+def total_amount() -> Column:
+    """The amount that a row's ``MONEY_SUMS`` stand for."""
+    return _amount(F.col("total_cents"), F.col("total_excess"))
 
 
-def mean_amount(total_cents: Column, count: Column) -> Column:
-    """The exact mean of ``count`` amounts to the nearest hundredth, with halves away from zero."""
-    remainder = total_cents % count
-    step = F.when(2 * F.abs(remainder) >= count, F.signum(total_cents)).otherwise(0)
-    return from_cents((total_cents - remainder) / count + step)
+def mean_amount(count: Column) -> Column:
+    """A row's ``MONEY_SUMS`` divided by ``count``, to the nearest hundredth, with halves away from zero."""
+    cents = F.col("total_cents")
+    remainder = cents % count
+    step = F.when(2 * F.abs(remainder) >= count, F.signum(cents)).otherwise(0)
+    return _amount((cents - remainder) / count + step, F.col("total_excess") / count)
 
 
 def sum_or_zero(value: Column) -> Column:
     """Aggregate: a sum that is 0, not null, where there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def _amount(cents: Column, excess: Column) -> Column:
+    return cents.cast("double") / 100 + excess * _EXCESS_UNIT

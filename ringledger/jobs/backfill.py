@@ -18,7 +18,7 @@ from ringledger.operators.keys import having_keys, lacking_keys, maybe_having_ke
 from ringledger.schema import NON_KEY_FIELDS
 from ringledger.scratch import Scratch
 from ringledger.sources.store import Store, Transaction
-from ringledger.sources.upsert import Upsert
+from ringledger.sources.upsert import upsert
 
 
 def winning_rows(backfills: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def merge_backfills(store: Store, backfills: DataFrame) -> None:
         winners = scratch.save(winning_rows(backfills))
         if change.has(DAILY_TREND):
             refresh_daily_trend(change, change.read(TYPED_CALLS), winners, scratch)
-        Upsert.plan(change, TYPED_CALLS, "call_id", _dated(winners), scratch).write()
+        upsert(change, TYPED_CALLS, _dated(winners))
     change.commit()
 
 

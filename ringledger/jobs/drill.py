@@ -45,6 +45,6 @@ def detection_table(feed: DataFrame) -> DataFrame:
         .when(F.isnotnull("bad_field"), "bad_time")
         .otherwise("none")
     )
-    judged = judge_lines(feed.select("ingest_seq", "payload", injected.alias("injected")))
+    judged = judge_lines(feed.select("ingest_seq", "payload", injected.alias("injected")), keep=["injected"])
     verdict = F.coalesce(category(F.col("rejection_reason")), F.lit("loaded"))
     return judged.groupBy("injected", verdict.alias("verdict")).agg(F.count("*").alias("records"))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.jobs.tables import AUDIT, BROKEN_FILES, CALLS, QUARANTINE, QUARANTINE_ORDER
@@ -18,27 +18,34 @@ from ringledger.operators.aggregates import stacked
 from ringledger.operators.dedup import keep_best
 from ringledger.operators.enrichment import enrich
 from ringledger.operators.keys import lacking_keys
+from ringledger.operators.records import parse_records, sent_name
 from ringledger.operators.rules import Rule, split
 from ringledger.operators.running import running_count, running_sum, with_running
-from ringledger.operators.validation import judge_lines, reject_log
-from ringledger.schema import FIELDS, UTC_OFFSET
+from ringledger.operators.time_formats import parse_as_declared, parse_by_guess
+from ringledger.operators.validation import judge_records, reject_log
+from ringledger.schema import FIELDS, TIME_FIELDS, UTC_OFFSET
 from ringledger.scratch import Scratch
 from ringledger.session import run_together
-from ringledger.sources.json_files import read_json_arrays, read_json_lines
+from ringledger.sources.json_files import read_json_arrays, read_json_lines, with_line_numbers
 from ringledger.sources.store import Snapshot, Store, Transaction
-from ringledger.sources.upsert import Upsert
+from ringledger.sources.upsert import stored_rows
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class IngestOptions:
-    """How to load. ``run_time`` is now unless given, and UTC unless it has a zone."""
+    """How to load. ``run_time`` is now unless given, and UTC unless it has a zone.
+
+    Times must have the standard form unless ``time_formats`` is given. One format declares theirs. Of
+    several, each time column of each delivery gets the one that most of its values fit, the first on ties.
+    """
 
     run_time: datetime | None = None
     extra_rules: Sequence[Rule] = ()
     dedup_last: bool = False
     utc_offset: timedelta = UTC_OFFSET
+    time_formats: Sequence[str] = ()
 
     def run_timestamp(self) -> str:
         """The run time on the local clock, like ``2024-05-15 05:30:00 UTC+05:30``."""
@@ -55,7 +62,8 @@ def ingest_files(
 ) -> Snapshot:
     """Load JSON array files, each as one run, in the order of their paths.
 
-    A file that holds no JSON array is no run: it is recorded in ``broken_files`` and logged.
+    A file that holds no JSON array, or is too large to read whole, is no run: it is recorded in
+    ``broken_files`` and logged, and the others are loaded.
     """
     files, elements = read_json_arrays(spark, input_path)
     change = Store(spark, store_path).begin()
@@ -65,8 +73,9 @@ def ingest_files(
         elements, measured = scratch.save_and_measure(elements, broken=F.count_if(is_broken))
         broken = elements.where(is_broken)
         if measured["broken"]:
-            logger.warning("%d files in %s hold no JSON array.", measured["broken"], input_path)
-            change.append(BROKEN_FILES, broken.withColumn("version", F.lit(change.version)))
+            logger.warning("%d files in %s hold no JSON array or are too large.", measured["broken"], input_path)
+            reason = F.when(F.col("is_too_large"), "too_large").otherwise("no_json_array")
+            change.append(BROKEN_FILES, broken.withColumns({"version": F.lit(change.version), "reason": reason}))
         delivery = F.col("source_file").alias("delivery")
         lines = elements.where(~is_broken).select(delivery, F.col("record_index").alias("ingest_seq"), "payload")
         readable = files.join(broken, "source_file", "left_anti").select(delivery)
@@ -86,25 +95,35 @@ def ingest_run(store: Store, lines: DataFrame, name: str, options: IngestOptions
     """Load lines (``ingest_seq``, ``payload``) as one run, which is audited even if there are none."""
     change, delivery = store.begin(), F.lit(name).alias("delivery")
     with Scratch(store.spark) as scratch:
-        judged = scratch.save(_judged(lines, options, within=[])).select("*", delivery)
+        judged = _judged(lines.withColumn("delivery", F.lit(0)), options, scratch).withColumn("delivery", delivery)
         clean, _ = split(judged)
         _write_tables(change, judged, clean, store.spark.range(1).select(delivery), options, scratch)
     change.commit()
     return change
 
 
-def ingest_pending(store: Store, lines: DataFrame, options: IngestOptions = DEFAULT_OPTIONS) -> Snapshot:
-    """Load the deliveries that have no audit row yet. After a crash, run it again on the same input."""
+def ingest_deliveries(store: Store, lines: DataFrame, options: IngestOptions = DEFAULT_OPTIONS) -> Snapshot:
+    """Load each ``delivery`` of the lines as one run. One that was loaded before is loaded and audited again."""
     change = store.begin()
-    write_runs(change, pending(change, lines), options)
+    write_runs(change, lines, options)
     change.commit()
     return change
 
 
+def resume_deliveries(store: Store, lines: DataFrame, options: IngestOptions = DEFAULT_OPTIONS) -> Snapshot:
+    """After a crash, load only those deliveries of the same input that have no audit row. Log what is skipped."""
+    return ingest_deliveries(store, pending(store.snapshot(), lines), options)
+
+
 def pending(snapshot: Snapshot, lines: DataFrame) -> DataFrame:
-    """The lines whose ``delivery`` has not been committed. The others are dropped before parsing."""
+    """The lines whose ``delivery`` has not been committed. The others are reported, and dropped before parsing."""
     committed = snapshot.read(AUDIT).select(F.col("delivery").alias("committed"))
-    return lines.join(committed, F.col("delivery").cast("string") == F.col("committed"), "left_anti")
+    is_committed = F.col("delivery").cast("string") == F.col("committed")
+    skipped = lines.groupBy("delivery").count().join(committed, is_committed, "left_semi")
+    summary = skipped.agg(F.count("*"), F.sum("count"), F.min("delivery"), F.max("delivery")).first()
+    if summary[0]:
+        logger.warning("Skipping %d committed deliveries with %d lines, from %s to %s.", *summary)
+    return lines.join(committed, is_committed, "left_anti")
 
 
 def write_runs(
@@ -119,23 +138,38 @@ def write_runs(
     optionally ``source_file``. Deliveries listed in ``expected`` are audited even without a line.
     """
     with Scratch(change.store.spark) as scratch:
-        judged = scratch.save(_judged(lines, options, within=["delivery"]))
+        judged = _judged(lines, options, scratch)
         clean, _ = split(judged)
         _write_tables(change, judged, scratch.save(_last_of_each_call(clean)), expected, options, scratch)
 
 
-def _judged(lines: DataFrame, options: IngestOptions, within: Sequence[str]) -> DataFrame:
+def _judged(lines: DataFrame, options: IngestOptions, scratch: Scratch) -> DataFrame:
+    """The saved verdicts on the lines of each ``delivery``."""
     order = [name for name in ("source_file", "ingest_seq") if name in lines.columns]
-    judged = judge_lines(
-        lines.select(*within, *order, "payload"),
+    origin = [name for name in ("delivery", "split_start", *order) if name in lines.columns]
+    judged = judge_records(
+        _with_times(parse_records(lines.select(*origin, "payload")), options.time_formats, scratch),
         order=order,
-        within=within,
+        within=["delivery"],
         extra_rules=options.extra_rules,
         dedup_last=options.dedup_last,
+        scratch=scratch,
     )
+    judged = scratch.save(judged)
     return judged if "source_file" in order else judged.withColumn("source_file", F.lit(None).cast("string"))
 
 
+def _with_times(records: DataFrame, formats: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Read the times of parsed records anew, if they are not in the standard form."""
+    if not formats:
+        return records
+    as_sent = records.withColumns({field: F.col(sent_name(field)) for field in TIME_FIELDS})
+    if len(formats) == 1:
+        return parse_as_declared(as_sent, TIME_FIELDS, formats[0])
+    saved = scratch.save(as_sent)
+    return parse_by_guess(saved, TIME_FIELDS, delivery="delivery", order="ingest_seq", formats=formats, scratch=scratch)
+
+
 def _last_of_each_call(clean: DataFrame) -> DataFrame:
     """Each call's fields from its last run, with the ``delivery`` that first brought the call."""
     first = F.min("delivery").alias("first_delivery")
@@ -152,20 +186,24 @@ def _write_tables(
     scratch: Scratch,
 ) -> None:
     """Write the three tables side by side, from saved verdicts and the one winning record of each call."""
-    earlier_calls = change.read(CALLS)
-    upsert = Upsert.plan(change, CALLS, "call_id", enrich(winners.select(*FIELDS), options.utc_offset), scratch)
+    earlier_calls = change.count(CALLS)
+    outdated = None if change.is_empty(CALLS) else stored_rows(change, CALLS, winners)
+
+    def calls() -> None:
+        change.append(CALLS, enrich(winners.select(*FIELDS), options.utc_offset))
 
     def quarantine() -> None:
-        versioned = judged.withColumn("version", F.lit(change.version))
+        traceable = with_line_numbers(judged) if "split_start" in judged.columns else judged
+        versioned = traceable.withColumn("version", F.lit(change.version))
         change.append(QUARANTINE, reject_log(versioned, (*QUARANTINE_ORDER, "defect", "payload")))
 
-    def audit() -> None:
-        new_calls = lacking_keys(winners, upsert.replaced, "call_id")
+    def supersede_and_audit() -> None:
+        new_calls = winners if outdated is None else lacking_keys(winners, change.supersede(CALLS, outdated), "call_id")
         counts = scratch.save(_run_counts(judged, new_calls, expected))
         runs = _audit_rows(counts, change.read(AUDIT), earlier_calls)
         change.append(AUDIT, runs.withColumn("run_timestamp", F.lit(options.run_timestamp())))
 
-    run_together(change.store.spark, upsert.write, quarantine, audit)
+    run_together(change.store.spark, calls, quarantine, supersede_and_audit)
 
 
 def _run_counts(judged: DataFrame, new_calls: DataFrame, expected: DataFrame | None) -> DataFrame:
@@ -186,12 +224,12 @@ def _run_counts(judged: DataFrame, new_calls: DataFrame, expected: DataFrame | N
     )
 
 
-def _audit_rows(counts: DataFrame, earlier_runs: DataFrame, earlier_calls: DataFrame) -> DataFrame:
+def _audit_rows(counts: DataFrame, earlier_runs: DataFrame, earlier_calls: Column) -> DataFrame:
     """Number the runs on from the highest id, and add up the size of the calls table after each."""
     so_far = {"runs": running_count(), "added_calls": running_sum(F.col("new_calls"))}
     return with_running(counts, [], ["delivery"], so_far).withColumns(
         {
             "id": F.coalesce(earlier_runs.agg(F.max("id")).scalar(), F.lit(0)) + F.col("runs"),
-            "stored_calls": earlier_calls.agg(F.count("*")).scalar() + F.col("added_calls"),
+            "stored_calls": earlier_calls + F.col("added_calls"),
         }
     )

@@ -31,10 +31,10 @@ def report_path(output_path: str, name: str) -> str:
     return f"{output_path}/{name}.csv"
 
 
-def publish_reject_log(snapshot: Snapshot, folder: str) -> str:
-    """Publish a load's rejects as CSV, also if there are none. Return the new edition's path."""
+def publish_reject_log(snapshot: Snapshot, folder: str) -> None:
+    """Publish a load's rejects as CSV in place of the last load's, also if there are none."""
     log = snapshot.added(QUARANTINE).drop("defect", "payload")
-    return publish_csv(in_review_order(log, QUARANTINE_ORDER).drop("version"), folder)
+    publish_csv(in_review_order(log, QUARANTINE_ORDER).drop("version"), folder)
 
 
 def export_records(calls: DataFrame, folder: str) -> None:

@@ -34,7 +34,7 @@ def replay_quarantine(store: Store, options: IngestOptions = DEFAULT_OPTIONS) ->
     passes = first_failure([*form_rules(), *time_rules(), *options.extra_rules]).isNull()
     repaired = repair(parse_records(defective)).select(*QUARANTINE_ORDER, *FIELDS, "entry", passes.alias("passes"))
     tried, measured = scratch.save_and_measure(
-        mark_first(repaired, ["call_id"], QUARANTINE_ORDER, F.col("passes")), firsts=F.count_if("is_first")
+        mark_first(repaired, ["call_id"], QUARANTINE_ORDER, F.col("passes"), scratch), firsts=F.count_if("is_first")
     )
 
     firsts = tried.where("is_first")

@@ -4,7 +4,7 @@ from ringledger.schema import CALL_COLUMNS, FIELDS, RECORD_COLUMNS
 from ringledger.sources.store import Table
 
 # One enriched row per call id, with local times.
-CALLS = Table("calls", CALL_COLUMNS, partition="call_date")
+CALLS = Table("calls", CALL_COLUMNS, partition="call_date", key="call_id")
 
 # One row per run. stored_calls is the size of the calls table after it.
 AUDIT = Table(
@@ -23,7 +23,8 @@ RUN_COUNTS = ("records_processed", "records_rejected", "records_loaded")
 
 # One row per rejected record, with its fields as sent. The first four columns are its arrival
 # order, beginning with the store version that rejected it; source_file is set only where a delivery
-# can have several files. A mere duplicate has no defect, and its payload is not kept.
+# can have several files. ingest_seq is a line's number in its file, from 1, or an element's index in its
+# array, from 0. A mere duplicate has no defect, and its payload is not kept.
 QUARANTINE = Table(
     "quarantine",
     {
@@ -40,12 +41,15 @@ QUARANTINE = Table(
 )
 QUARANTINE_ORDER = ("version", "delivery", "source_file", "ingest_seq")
 
-# One row per file that held no JSON array.
-BROKEN_FILES = Table("broken_files", {"version": "bigint", "source_file": "string"})
+# One row per file that was not loaded, for the reason no_json_array or too_large.
+BROKEN_FILES = Table("broken_files", {"version": "bigint", "source_file": "string", "reason": "string"})
 
 # Typed calls as they were delivered, in UTC and unvalidated, and the backfill row behind each.
 TYPED_CALLS = Table(
-    "typed_calls", {**RECORD_COLUMNS, "call_date": "date", "backfill_seq": "bigint"}, partition="call_date"
+    "typed_calls",
+    {**RECORD_COLUMNS, "call_date": "date", "backfill_seq": "bigint"},
+    partition="call_date",
+    key="call_id",
 )
 
 # The daily volume report of the typed calls.

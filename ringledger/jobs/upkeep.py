@@ -1,27 +1,47 @@
-"""Keeping a long-lived store tidy. Nothing here deletes a file."""
+"""Keeping a long-lived store tidy: merging small files, and finding and freeing what no reader needs."""
 
-from collections import Counter
 from collections.abc import Iterable
 
-from ringledger.sources.store import Store, Table, date_of
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ringledger.sources.store import Snapshot, Store, Table, partition_of
+
+# A partition is merged when its files, the first apart, hold fewer rows than this on average.
+SMALL_FILE_ROWS = 100_000
+
+
+def maintain(spark: SparkSession, store_path: str, tables: Iterable[Table], keep_versions: int = 1) -> list[str]:
+    """Compact the tables and, once that is committed, free the folders that the last commits do not use.
+
+    The library removes only what the running application wrote. The stale folders of earlier applications
+    are returned, for a retention job. A job that stops at any point can simply be run again.
+    """
+    store = Store(spark, store_path)
+    compact(store, tables)
+    return [folder for folder in stale_folders(store, keep_versions) if not store.files.remove_if_made_here(folder)]
 
 
 def compact(store: Store, tables: Iterable[Table]) -> None:
-    """Merge the many folders that appends leave behind. Only dates that have several are rewritten."""
+    """Rewrite the partitions that hold superseded rows or small files. No row changes."""
     change = store.begin()
     before = dict(change.folders)
     for table in tables:
-        folders = change.folders.get(table.name, [])
-        if table.partition:
-            dates = {date for date, count in Counter(map(date_of, folders)).items() if count > 1}
-            if dates:
-                change.replace(table, change.read(table, dates), dates)
-        elif len(folders) > 1:
+        if table.partition and not change.is_empty(table):
+            if untidy := _untidy_partitions(change, table):
+                change.replace(table, change.read(table, untidy), untidy)
+        elif len(change.folders.get(table.name, [])) > 1:
             change.replace(table, change.read(table).hint("rebalance"))
     if change.folders != before:
         change.commit()
 
 
+def storage_use(store: Store, table: Table) -> DataFrame:
+    """Per partition, the ``rows_on_disk`` and ``data_files`` in a table's storage, whether in use or not."""
+    columns = f"{table.partition} {table.columns[table.partition]}"
+    return _rows_and_files(table, store.spark.read.schema(columns).parquet(f"{store.path}/{table.name}"))
+
+
 def stale_folders(store: Store, keep_versions: int = 1) -> list[str]:
     """List the data folders that none of the last commits uses, for a retention job to remove.
 
@@ -42,3 +62,14 @@ def stale_folders(store: Store, keep_versions: int = 1) -> list[str]:
             else:
                 stale.append(write)
     return [f"{store.path}/{folder}" for folder in stale if folder not in used]
+
+
+def _untidy_partitions(snapshot: Snapshot, table: Table) -> set[str]:
+    is_scattered = F.col("data_files") > 1 + F.col("rows_on_disk") / SMALL_FILE_ROWS
+    scattered = _rows_and_files(table, snapshot.read_files(table)).where(is_scattered).select(table.partition_text())
+    return {*map(partition_of, snapshot.thinned.get(table.name, ())), *(name for (name,) in scattered.collect())}
+
+
+def _rows_and_files(table: Table, scan: DataFrame) -> DataFrame:
+    files = scan.withColumn("file", F.input_file_name()).groupBy(table.partition, "file").count()
+    return files.groupBy(table.partition).agg(F.sum("count").alias("rows_on_disk"), F.count("*").alias("data_files"))

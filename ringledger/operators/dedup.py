@@ -2,35 +2,43 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.sorting import hash_first
-
-SALTS = 65_536
+from ringledger.operators.skew import lookup
+from ringledger.scratch import Scratch
 
 
 def mark_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], eligible: Column | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    eligible: Column | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Add ``is_first``, true for the earliest eligible row of each key. All rows are kept.
 
-    This is a tournament. A key's rows are salted into heats, which spreads a hot key over the
-    cluster, and only the winners of the heats, at most ``SALTS``, meet in one task. The input is
-    computed once, which matters when it is parsed JSON.
+    ``order`` must be unique within a key. The rows are computed now, once, and saved. An aggregate of just
+    keys and order finds the repeated keys, and only these are joined back: without a shuffle if they are
+    few, and else with one, in which a hot key is salted.
     """
-    entrants = rows.withColumns(
-        {
-            "_eligible": F.lit(True) if eligible is None else eligible.eqNullSafe(True),
-            "_salt": F.pmod(F.hash(*order), F.lit(SALTS)),
-        }
+    scratch = scratch or Scratch(rows.sparkSession)
+    competes = F.lit(True) if eligible is None else eligible.eqNullSafe(True)
+    entrants = scratch.save(rows.withColumn("_eligible", competes))
+    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    # Within a struct, null matches null. Rows that do not compete get keys of their own, which match nothing.
+    entrants = entrants.withColumn("_key", F.struct(*keys, F.when(~F.col("_eligible"), position).alias("_apart")))
+    repeated = (
+        entrants.where("_eligible")
+        .groupBy(*hash_first("_key"))
+        .agg(F.min(position).alias("_earliest"), F.count("*").alias("_copies"))
+        .where(F.col("_copies") > 1)
+        .select("_key", "_earliest", "_copies")
     )
-    heat = Window.partitionBy(*hash_first(*keys, "_salt"), "_eligible").orderBy(*order)
-    won_heat = F.col("_eligible") & (F.row_number().over(heat) == 1)
-    final = Window.partitionBy(*hash_first(*keys, "_salt")).orderBy(*order)
-    won_final = F.col("_salt").isNull() & (F.row_number().over(final) == 1)
-    finalists_unsalted = entrants.withColumn("_salt", F.when(~won_heat, F.col("_salt")))
-    return finalists_unsalted.select(*rows.columns, won_final.alias("is_first"))
+    is_first = F.col("_eligible") & (F.isnull("_copies") | position.eqNullSafe(F.col("_earliest")))
+    marked = lookup(entrants, repeated, ["_key"], "_copies", scratch, "left")
+    return marked.select(*rows.columns, is_first.alias("is_first"))
 
 
 def keep_best(rows: DataFrame, keys: Sequence[str], merit: Column, *measures: Column) -> DataFrame:

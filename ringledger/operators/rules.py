@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.text import names_where
 from ringledger.operators.dedup import mark_first
+from ringledger.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -50,24 +51,29 @@ def judge(
     order: Sequence[str],
     within: Sequence[str] = (),
     dedup_after: int | None = None,
+    keep: Sequence[str] | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Add each row's verdict: ``rejection_reason``, and ``defect``, which disregards duplication.
 
     Deduplication takes its turn after the first ``dedup_after`` rules, by default after all. Rows
     that get that far compete for their ``key``, separately for each value of ``within``, and the
     earliest in ``order`` claims it. A row that fails a later rule has still claimed its key.
+
+    The rows are saved on the way, so name in ``keep`` the other columns that are needed, unless all are.
     """
+    columns = rows.columns if keep is None else list(dict.fromkeys([*within, *order, key, *keep]))
     place = len(rules) if dedup_after is None else dedup_after
     checked = rows.withColumn("_early", first_failure(rules[:place])).select(
-        *rows.columns,
+        *columns,
         F.isnull("_early").alias("_competes"),
         F.coalesce("_early", first_failure(rules[place:])).alias("defect"),
     )
     is_duplicate = F.col("_competes") & ~F.col("is_first")
     duplicate = F.concat(F.lit(f"duplicate: {key} "), _shown(key), F.lit(" already seen"))
     reason = F.when(is_duplicate, duplicate).otherwise(F.col("defect"))
-    marked = mark_first(checked, [*within, key], order, F.col("_competes"))
-    return marked.select(*rows.columns, "defect", reason.alias("rejection_reason"))
+    marked = mark_first(checked, [*within, key], order, F.col("_competes"), scratch)
+    return marked.select(*columns, "defect", reason.alias("rejection_reason"))
 
 
 def split(judged: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,4 +1,4 @@
-"""Parsing times whose format nobody declared.
+"""Parsing times in other formats than the standard one, declared or guessed.
 
 One format is chosen per column and delivery, and values in any other count as malformed. Parsing
 each value by whichever format fits would silently mix day-first with month-first dates.
@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.scratch import materialize
+from ringledger.scratch import Scratch
 
 # The formats that are tried, in order of preference when several fit equally well.
 CANDIDATE_FORMATS = (
@@ -26,18 +26,37 @@ CANDIDATE_FORMATS = (
     "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
     "yyyy-MM-dd HH:mm",
     "yyyy/MM/dd HH:mm:ss",
-    "dd/MM/yyyy HH:mm:ss",
     "MM/dd/yyyy HH:mm:ss",
-    "dd/MM/yyyy HH:mm",
+    "dd/MM/yyyy HH:mm:ss",
     "MM/dd/yyyy HH:mm",
+    "dd/MM/yyyy HH:mm",
     "dd-MM-yyyy HH:mm:ss",
     "yyyy-MM-dd",
     "epoch seconds",
     "epoch milliseconds",
 )
 
+# The formats that partners' systems are known to send, in the same order of preference.
+PARTNER_FORMATS = (
+    "yyyy-MM-dd'T'HH:mm:ss",
+    "yyyy-MM-dd HH:mm:ss",
+    "yyyy-MM-dd'T'HH:mm:ss.SSS",
+    "yyyy/MM/dd HH:mm:ss",
+    "MM/dd/yyyy HH:mm:ss",
+    "dd/MM/yyyy HH:mm:ss",
+)
+
+_LAYOUT = re.compile(r"(yyyy\WMM\Wdd|(MM\Wdd|dd\WMM)\Wyyyy)([T ]HH:mm(:ss(\.S{1,6})?(Z|xxx)?)?)?")
 _DATE_PARTS = ("yyyy", "MM", "dd")
 _EPOCH_DIGITS = {"epoch seconds": 10, "epoch milliseconds": 13}
+_MAX_BROADCAST_DELIVERIES = 100_000
+
+
+def parse_as_declared(rows: DataFrame, fields: Sequence[str], time_format: str) -> DataFrame:
+    """Replace each text field by its UTC time, or by null if it is in any other format."""
+    for field in fields:
+        rows = _with_shape(rows.withColumn("_text", F.col(field))).withColumn(field, _parsed_as(time_format))
+    return rows.drop("_text", "_shape")
 
 
 def parse_by_guess(
@@ -48,6 +67,7 @@ def parse_by_guess(
     order: str,
     policy: Literal["majority", "first"] = "majority",
     formats: Sequence[str] = CANDIDATE_FORMATS,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Replace each text field by its UTC time, and add the format used as ``<field>_format``.
 
@@ -57,7 +77,11 @@ def parse_by_guess(
     """
     if policy not in ("majority", "first"):
         raise ValueError(f"Unknown policy: {policy}")
-    guesses = materialize(_guess(rows, fields, delivery, order, policy, formats))
+    guesses, measured = (scratch or Scratch(rows.sparkSession)).save_and_measure(
+        _guess(rows, fields, delivery, order, policy, formats), deliveries=F.count("*")
+    )
+    if measured["deliveries"] <= _MAX_BROADCAST_DELIVERIES:
+        guesses = F.broadcast(guesses)
     parsed = rows.join(guesses, F.col(delivery).eqNullSafe(F.col("_delivery")), "left").drop("_delivery")
     for field in fields:
         by_format = [F.when(F.col(f"{field}_format") == name, _parsed_as(name)) for name in formats]
@@ -96,6 +120,8 @@ def _parsed_as(name: str) -> Column:
     if name in _EPOCH_DIGITS:
         seconds = text.try_cast("decimal(13,0)") / 10 ** (_EPOCH_DIGITS[name] - 10)
         time = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL 1 SECOND") * seconds
+    elif not _LAYOUT.fullmatch(layout):
+        raise ValueError(f"Unsupported time format: {name}")
     elif layout.startswith("yyyy-MM-dd"):
         time = text.try_cast("timestamp_ntz")
     else:
@@ -103,13 +129,16 @@ def _parsed_as(name: str) -> Column:
         time = F.overlay(text, date, 1).try_cast("timestamp_ntz")
     if layout.endswith("xxx"):
         time = time - F.right(text, F.lit(6)).try_cast("interval hour to minute")
-    return F.when(F.col("_shape").isin(*_shapes(layout)), time)
+    fits = F.col("_shape").isin(*_shapes(layout))
+    if "yyyy" in layout:
+        fits &= F.substring(text, layout.index("yyyy") + 1, 4) != "0000"
+    return F.when(fits, time)
 
 
 def _shapes(layout: str) -> list[str]:
-    """The shapes that a format can take, with fractions of any length and offsets of either sign."""
+    """The shapes that a format can take. Offsets have either sign, and ``SSSSSS`` stands for up to six digits."""
     if layout in _EPOCH_DIGITS:
         return ["0" * _EPOCH_DIGITS[layout]]
     shape = re.sub("[yMdHms]", "0", layout)
-    fractions = [shape.replace("SSSSSS", "0" * digits) for digits in range(1, 7)]
+    fractions = [shape.replace("SSSSSS", "0" * digits).replace("S", "0") for digits in range(1, 7)]
     return sorted({fraction.replace("xxx", f"{sign}00:00") for fraction in fractions for sign in "+-"})

@@ -1,6 +1,7 @@
 """The quality rules for calls, raw or typed."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from ringledger.functions.json_text import field_type
 from ringledger.operators.records import parse_records, sent_fields
 from ringledger.operators.rules import Rule, category, filled, first_failure, judge, listed, split
 from ringledger.schema import LISTED_VALUES, REQUIRED_FIELDS
+from ringledger.scratch import Scratch
 
 FORM_DEFECTS = ("malformed_json", "missing_field", "bad_type")
 TIME_DEFECTS = ("malformed_timestamp", "negative_duration")
@@ -58,27 +60,42 @@ def sound_records(lines: DataFrame) -> DataFrame:
     return inspect_lines(lines).where(F.isnull("defect"))
 
 
-def judge_lines(
-    lines: DataFrame,
+def judge_lines(lines: DataFrame, **options: Any) -> DataFrame:
+    """Parse raw lines and give each its verdict, with the options of ``judge_records``."""
+    return judge_records(parse_records(lines), **options)
+
+
+def judge_records(
+    records: DataFrame,
     *,
     order: Sequence[str] = ("ingest_seq",),
     within: Sequence[str] = (),
     extra_rules: Sequence[Rule] = (),
     dedup_last: bool = False,
+    keep: Sequence[str] | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
-    """Parse raw lines and give each its verdict (see ``rules.judge``).
+    """Give each parsed record its verdict (see ``rules.judge``).
 
     By default the first well-formed record claims its call id before its times are checked, so a
     first copy with a bad time costs the call. With ``dedup_last`` the first good copy wins instead.
-    ``payload`` stays only on lines with a defect, which keeps most raw text out of the shuffle.
+    ``payload`` stays only on lines with a defect, so that most raw text is neither saved nor shuffled.
     """
     form = form_rules()
     rules = [*form, *time_rules(), *extra_rules]
     has_defect = F.greatest(*[rule.failed for rule in rules])
-    records = parse_records(lines).withColumn("_evidence", F.when(has_defect, F.col("payload")))
-    place = None if dedup_last else len(form)
-    judged = judge(records, rules, key="call_id", order=order, within=within, dedup_after=place)
-    return judged.drop("payload").withColumnRenamed("_evidence", "payload")
+    kept = ["_evidence" if name == "payload" else name for name in (records.columns if keep is None else keep)]
+    judged = judge(
+        records.withColumn("_evidence", F.when(has_defect, F.col("payload"))),
+        rules,
+        key="call_id",
+        order=order,
+        within=within,
+        dedup_after=None if dedup_last else len(form),
+        keep=kept,
+        scratch=scratch,
+    )
+    return judged.withColumnRenamed("_evidence", "payload")
 
 
 def judge_typed(
@@ -88,12 +105,13 @@ def judge_typed(
     within: Sequence[str] = (),
     extra_rules: Sequence[Rule] = (),
     dedup_last: bool = False,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Like ``judge_lines`` for a typed table, where a null stands for an absent key."""
+    """Like ``judge_records`` for a typed table, where a null stands for an absent key."""
     form = [filled(REQUIRED_FIELDS), *(listed(field, values) for field, values in LISTED_VALUES.items())]
     rules = [*form, *time_rules(), *extra_rules]
     place = None if dedup_last else len(form)
-    return judge(calls, rules, key="call_id", order=order, within=within, dedup_after=place)
+    return judge(calls, rules, key="call_id", order=order, within=within, dedup_after=place, keep=keep)
 
 
 def value_violations(lines: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ def run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rejection_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rejects of the whole feed, taken as one run, by category."""
-    return feed.rejection_breakdown(judge_lines(read_feed(spark, sf_dir)))
+    return feed.rejection_breakdown(judge_lines(read_feed(spark, sf_dir), keep=[]))
 
 
 def emitter_fault_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:

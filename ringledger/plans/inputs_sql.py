@@ -3,6 +3,8 @@
 They restate the rules in the plainest way, with their own constants and without regard for scale.
 """
 
+from collections.abc import Sequence
+
 TEN_FIELDS = """call_id, agent_id, customer_phone, start_time, end_time, call_outcome, language,
     disposition_code, amount_promised, retry_flag"""
 
@@ -69,8 +71,27 @@ def valid_time(text: str) -> str:
     return f"CASE WHEN strftime({parsed}, '%Y-%m-%dT%H:%M:%S') = {text} AND {text} >= '0001' THEN {parsed} END"
 
 
-def judged(lines: str) -> str:
+def _guessed_time(field: str, patterns: Sequence[str]) -> str:
+    """A time read by the pattern that fits most values of its column and delivery, the first on ties."""
+    text = f"sent_{field}"
+    parsed = [(f"try_strptime({text}, '{pattern}')", pattern) for pattern in patterns]
+    readings = ", ".join(
+        f"CASE WHEN strftime({time}, '{pattern}') = {text} AND year({time}) > 0 THEN {time} END"
+        for time, pattern in parsed
+    )
+    return f"""[{readings}][(
+        SELECT place
+        FROM (SELECT delivery AS voter, unnest([{readings}]) AS time, unnest(range(1, {len(patterns) + 1})) AS place
+              FROM parsed)
+        WHERE voter = own.delivery GROUP BY place ORDER BY count(time) DESC, place LIMIT 1)] AS {field}"""
+
+
+def judged(lines: str, time_patterns: Sequence[str] = ()) -> str:
     """Common table expressions over raw lines: ``records``, ``judged``, ``sound`` and ``loaded``."""
+    timed = "parsed"
+    if time_patterns:
+        times = ", ".join(_guessed_time(field, time_patterns) for field in ("start_time", "end_time"))
+        timed = f"(SELECT * REPLACE ({times}) FROM parsed AS own)"
     return f"""
         documents AS (
             SELECT *, CASE WHEN json_type(TRY_CAST(payload AS JSON)) = 'OBJECT' THEN payload END AS document
@@ -119,7 +140,7 @@ def judged(lines: str) -> str:
                         WHEN end_time < start_time THEN 'negative_duration'
                    END AS time_defect,
                    coalesce(form_defect, time_defect) AS defect
-            FROM parsed),
+            FROM {timed}),
         judged AS MATERIALIZED (
             SELECT *,
                    CASE WHEN form_defect IS NULL

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.analytics import reports
-from ringledger.jobs import backfill, ingest, publish
+from ringledger.functions.arithmetic import sum_or_zero
+from ringledger.jobs import backfill, ingest, publish, upkeep
 from ringledger.jobs.replay import replay_quarantine
 from ringledger.jobs.tables import AUDIT, CALLS, RUN_COUNTS, TYPED_CALLS
-from ringledger.operators.aggregates import side_by_side
+from ringledger.operators.aggregates import side_by_side, stacked
 from ringledger.operators.records import read_texts
+from ringledger.operators.time_formats import PARTNER_FORMATS
 from ringledger.plans.inputs import history_store, new_store
 from ringledger.scratch import Scratch, scratch_path
 from ringledger.sources.archive import unpack_files, unpacked_file_id
@@ -53,13 +55,20 @@ def ingest_call_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_daily_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the daily deliveries of ``raw_calls`` onto the stored history, and return the calls table."""
-    return ingest.ingest_pending(history_store(spark, sf_dir), _daily_deliveries(spark, sf_dir)).read(CALLS)
+    return ingest.ingest_deliveries(history_store(spark, sf_dir), _daily_deliveries(spark, sf_dir)).read(CALLS)
+
+
+def ingest_guessed_formats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the daily deliveries of ``partner_calls``, guessing the time formats of each, and return the calls table."""
+    lines = read_feed(spark, sf_dir, "partner_calls").withColumnRenamed("batch_date", "delivery")
+    options = ingest.IngestOptions(time_formats=PARTNER_FORMATS)
+    return ingest.ingest_deliveries(new_store(spark), lines, options).read(CALLS)
 
 
 def ingestion_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the daily deliveries, and return the audit trail that continues ``ingestion_log``."""
-    options = ingest.IngestOptions(run_time=FIRST_RUN_TIME)
-    return ingest.ingest_pending(_audited_store(spark, sf_dir), _daily_deliveries(spark, sf_dir), options).read(AUDIT)
+    store, options = _audited_store(spark, sf_dir), ingest.IngestOptions(run_time=FIRST_RUN_TIME)
+    return ingest.ingest_deliveries(store, _daily_deliveries(spark, sf_dir), options).read(AUDIT)
 
 
 def ingest_rerun_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,12 +83,12 @@ def ingest_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rehearse recovery: stop the last daily load just before its commit, restart, and return the audit."""
     store, lines = new_store(spark), _daily_deliveries(spark, sf_dir)
     (last_delivery,) = read_table(spark, sf_dir, "raw_calls").agg(F.max("batch_date")).first()
-    ingest.ingest_pending(store, lines.where(F.col("delivery") < last_delivery))
+    ingest.ingest_deliveries(store, lines.where(F.col("delivery") < last_delivery))
 
     never_committed = store.begin()
-    ingest.write_runs(never_committed, ingest.pending(never_committed, lines))
+    ingest.write_runs(never_committed, lines.where(F.col("delivery") == last_delivery))
 
-    audit = ingest.ingest_pending(store, lines).read(AUDIT)
+    audit = ingest.resume_deliveries(store, lines).read(AUDIT)
     batch_date = F.col("delivery").cast("date").alias("batch_date")
     return audit.select(batch_date, F.col("id").alias("run_id"), *RUN_COUNTS, "stored_calls")
 
@@ -123,6 +132,19 @@ def upsert_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.read(TYPED_CALLS)
 
 
+def compact_calls_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the deliveries of ``call_backfills`` one by one, tidy the store, and compare each date with its files."""
+    store, backfills = new_store(spark), read_table(spark, sf_dir, "call_backfills")
+    backfill.store_history(store, read_table(spark, sf_dir, "call_history"))
+    for (delivery,) in sorted(backfills.select("batch_date").distinct().collect()):
+        backfill.merge_backfills(store, backfills.where(F.col("batch_date") == delivery))
+    upkeep.maintain(spark, store.path, [TYPED_CALLS])
+
+    counts = [F.count("*").alias("total_calls"), F.count("backfill_seq").alias("backfilled_calls")]
+    figures = stacked(store.read(TYPED_CALLS).groupBy("call_date").agg(*counts), upkeep.storage_use(store, TYPED_CALLS))
+    return figures.groupBy("call_date").agg(*[sum_or_zero(F.col(name)).alias(name) for name in figures.columns[1:]])
+
+
 def backfill_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What merging ``call_backfills`` would do to each call of the history that it names."""
     return backfill.preview(read_table(spark, sf_dir, "call_history"), read_table(spark, sf_dir, "call_backfills"))

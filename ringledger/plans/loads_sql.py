@@ -45,6 +45,19 @@ INGEST_CALL_LINES = f"WITH {judged(ONE_RUN)} {enriched('loaded')}"
 
 DAILY_LOADS = f"WITH {judged(DAILY_RUNS)} {enriched(_LAST_LOADED)}"
 
+_PARTNER_PATTERNS = (
+    "%Y-%m-%dT%H:%M:%S",
+    "%Y-%m-%d %H:%M:%S",
+    "%Y-%m-%dT%H:%M:%S.%g",
+    "%Y/%m/%d %H:%M:%S",
+    "%m/%d/%Y %H:%M:%S",
+    "%d/%m/%Y %H:%M:%S",
+)
+
+INGEST_GUESSED_FORMATS = f"""
+    WITH {judged("SELECT *, batch_date AS delivery FROM partner_calls", _PARTNER_PATTERNS)} {enriched(_LAST_LOADED)}
+"""
+
 INGEST_DAILY_BACKFILL = f"""
     WITH delivered AS ({DAILY_LOADS})
     FROM delivered
@@ -134,6 +147,13 @@ UPSERT_BY_KEY = f"""
     FROM (FROM winners UNION ALL BY NAME FROM call_history ANTI JOIN winners USING (call_id))
 """
 
+# A date fits one file unless it has very many calls.
+COMPACT_CALLS_TABLE = f"""
+    SELECT call_date, count(*) AS total_calls, count(backfill_seq) AS backfilled_calls, count(*) AS rows_on_disk,
+           CAST(1 AS BIGINT) AS data_files
+    FROM ({UPSERT_BY_KEY}) GROUP BY 1
+"""
+
 _DIFFERENCES = ", ".join(
     f"if(w.{field} IS DISTINCT FROM h.{field}, '{field}', NULL)" for field in TEN_FIELDS.replace(",", "").split()[1:]
 )

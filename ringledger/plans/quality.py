@@ -12,7 +12,7 @@ from ringledger.operators.running import running_count, running_min, with_runnin
 from ringledger.operators.time_formats import parse_by_guess
 from ringledger.schema import FIELDS, LISTED_VALUES, REQUIRED_FIELDS, TIME_FIELDS
 from ringledger.scratch import materialize, scratch_path
-from ringledger.sources.csv_files import current_edition, publish_csv, read_csv
+from ringledger.sources.csv_files import publish_csv, read_csv
 from ringledger.sources.tables import read_feed, read_table
 
 
@@ -23,8 +23,7 @@ def extract_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def validate_cascade(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines that would be loaded, followed by the rejects, each with the first rule that it fails."""
-    judged = validation.judge_lines(read_feed(spark, sf_dir))
-    clean, rejects = split(materialize(judged.select("ingest_seq", "call_id", "rejection_reason")))
+    clean, rejects = split(validation.judge_lines(read_feed(spark, sf_dir), keep=[]).drop("defect"))
     return clean.unionByName(rejects)
 
 
@@ -120,8 +119,9 @@ def validate_typed_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
             Rule(F.col("amount_promised") < 0, "negative_amount"),
         ],
         dedup_last=True,
+        keep=[],
     )
-    clean, rejects = split(materialize(judged.select("backfill_seq", "rejection_reason")))
+    clean, rejects = split(judged.select("backfill_seq", "rejection_reason"))
     return clean.unionByName(rejects)
 
 
@@ -146,11 +146,12 @@ def reject_log_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the rejects as CSV, and read the log back."""
     log, folder = _rejects(spark, sf_dir), scratch_path(spark, "rejects")
     publish_csv(log, folder)
-    return read_csv(spark, current_edition(spark, folder), log.schema)
+    return read_csv(spark, folder, log.schema)
 
 
 def _rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return validation.reject_log(validation.judge_lines(read_feed(spark, sf_dir)))
+    shown = [*map(sent_name, FIELDS), *TIME_FIELDS]
+    return validation.reject_log(validation.judge_lines(read_feed(spark, sf_dir), keep=shown))
 
 
 def _violations(spark: SparkSession, sf_dir: str, *fields: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Null and empty text are both written as an empty field, and read as null.
 """
 
-from uuid import uuid4
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_PUBLISHED_PART = re.compile(r"log-\d{6}\.csv")
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a table of any size to a new folder, one file per task."""
@@ -42,26 +44,23 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**_DIALECT, multiLine="true", mode="FAILFAST").csv(path)
 
 
-def publish_csv(rows: DataFrame, folder: str) -> str:
-    """Write a table of any size as the next edition in a folder, and return the edition's path.
+def publish_csv(rows: DataFrame, folder: str) -> None:
+    """Make a table of any size the content of ``<folder>/log-<number>.csv``, in place of the last one.
 
-    An edition replaces the one before only when it is complete, so a failed write costs nothing.
+    Any CSV reader that takes the folder's files sees just these rows. They are drafted out of sight, so a
+    failed write leaves the last table whole, and then renamed one by one. Parts that the last table had
+    and this one does not need keep only their header. Other files in the folder are left alone.
     """
-    editions = _editions(FileSystem(rows.sparkSession), folder)
-    number = int(editions[-1].split("-")[1]) + 1 if editions else 1
-    path = f"{folder.rstrip('/')}/edition-{number:08d}-{uuid4().hex[:8]}"
-    write_csv(rows, path)
-    return path
-
-
-def current_edition(spark: SparkSession, folder: str) -> str:
-    """The path of the latest complete edition that ``publish_csv`` wrote to a folder."""
-    files = FileSystem(spark)
-    for name in reversed(_editions(files, folder)):
-        if files.exists(f"{folder}/{name}/_SUCCESS"):
-            return f"{folder}/{name}"
-    raise FileNotFoundError(f"Nothing has been published in {folder}.")
-
-
-def _editions(files: FileSystem, folder: str) -> list[str]:
-    return [name for name in files.names(folder) if name.startswith("edition-")]
+    files, folder = FileSystem(rows.sparkSession), folder.rstrip("/")
+    draft = files.new_folder_path(folder, ".draft-")
+    try:
+        write_csv(rows, f"{draft}/parts")
+        parts = {f"log-{at:06d}.csv": f"{draft}/parts/{name}" for at, name in enumerate(files.names(f"{draft}/parts"))}
+        for name in filter(_PUBLISHED_PART.fullmatch, files.names(folder)):
+            if name not in parts:
+                parts[name] = f"{draft}/{name}"
+                files.create_text(parts[name], ",".join(rows.columns) + "\n")
+        for name, part in parts.items():
+            files.put_in_place(part, f"{folder}/{name}")
+    finally:
+        files.remove_if_made_here(draft)

@@ -4,19 +4,23 @@ from collections.abc import Callable
 from contextlib import AbstractContextManager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.session import default_settings
 
 # The writer option that decides whether a finished folder gets an empty _SUCCESS file.
 SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# The folders that this application has named for its own output. No others are ever removed.
+_made_here: set[str] = set()
+
 
 class FileSystem:
     """Hadoop's file API with the session's configuration. Paths may carry any scheme."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark._jvm
+        self._gateway = spark.sparkContext._gateway
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -76,6 +80,28 @@ class FileSystem:
             source_system, source_location, target_system, target_location, False, self._settings
         )
 
+    def put_in_place(self, draft: str, target: str) -> None:
+        """Give a finished file its final name, in place of an earlier version. No data is copied."""
+        system, location = self._locate(target)
+        overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(system.getUri(), self._settings)
+        context.rename(self._hadoop.Path(draft), location, overwrite)
+
+    def new_folder_path(self, parent: str, prefix: str) -> str:
+        """An unused path for a folder, which ``remove_if_made_here`` will know."""
+        path = f"{parent}/{prefix}{uuid4().hex[:12]}"
+        _made_here.add(path)
+        return path
+
+    def remove_if_made_here(self, path: str) -> bool:
+        """Remove a folder from ``new_folder_path``, or one directly inside it. Say whether it was such a one."""
+        if path not in _made_here and path.rpartition("/")[0] not in _made_here:
+            return False
+        system, location = self._locate(path)
+        _made_here.discard(path)
+        return system.delete(location, True)
+
     def make_temporary_folder(self, parent: str) -> tuple[str, Callable[[], None]]:
         """Make a folder with a new name that goes with the application. Also return a way to remove it sooner."""
         folder = f"{parent}/ringledger-{uuid4().hex}"
@@ -90,6 +116,15 @@ class FileSystem:
         return folder, discard
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark listed to plan a scan. The names never pass through Python."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    listing = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
+    names = spark.sparkContext._jsc.parallelize(jvm.scala.jdk.CollectionConverters.SeqHasAsJava(listing).asJava())
+    table = spark._jsparkSession.createDataset(names.rdd(), jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("uri")
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List many folders with one task per core, rather than Spark's default of one per folder."""
     tasks = spark.sparkContext.defaultParallelism

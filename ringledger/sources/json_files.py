@@ -1,31 +1,46 @@
 """Raw feeds as files: JSON Lines, which Spark can split, and JSON arrays, one task per file."""
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringledger.operators.aggregates import stacked
 from ringledger.operators.json_values import explode_arrays
-from ringledger.sources.files import batched_listing
+from ringledger.sources.files import batched_listing, listed_files
+
+# A value holds 2 GB at most, and a file's text grows while it is parsed.
+_LARGEST_ARRAY_FILE = 2**30
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file or folder of lines as ``source_file``, ``ingest_seq`` and ``payload``.
+    """Read a file or folder of lines as ``source_file``, ``split_start``, ``ingest_seq`` and ``payload``.
 
     Arrival order is that of the file names, and then of ``ingest_seq``. This is the offset of the
     line's split plus the line's number within its task. As every line takes a byte or more, it
-    rises through a file without a first pass to count the lines.
+    rises through a file without a first pass to count the lines. See ``with_line_numbers``.
     """
     with batched_listing(spark):
         lines = spark.read.schema("payload string").option("recursiveFileLookup", True).text(path)
     number_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
     return lines.select(
         F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
         (F.col("_metadata.file_block_start") + number_in_task).alias("ingest_seq"),
         "payload",
     )
 
 
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Make ``ingest_seq`` the line's number in its file, from 1, however the files were split and packed.
+
+    ``lines`` must be a saved table with all rows of ``read_json_lines``. A split bounds each key of the join.
+    """
+    keys = ["source_file", "split_start"]
+    splits = lines.groupBy(*keys).agg(F.count("*").alias("lines"), F.max("ingest_seq").alias("last"))
+    last_line = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split_start"))
+    shifts = splits.select(*keys, (last_line - F.col("last")).alias("_shift"))
+    return lines.join(shifts, keys).withColumn("ingest_seq", F.col("ingest_seq") + F.col("_shift")).drop("_shift")
+
+
 def write_json_lines(lines: DataFrame, path: str, order: str | None = None) -> None:
     """Write ``payload`` to a new folder, if given in an order that ``read_json_lines`` restores."""
     ordered = lines if order is None else lines.orderBy(order)
@@ -35,17 +50,20 @@ def write_json_lines(lines: DataFrame, path: str, order: str | None = None) -> N
 def read_json_arrays(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read a file or folder of JSON arrays. Return the files and their elements.
 
-    Both have ``source_file``; for the other columns of the elements see ``explode_arrays``. A broken
-    file has one element with the index -1, and so has a file of no bytes, which Spark's scan skips.
+    Both have ``source_file``; for the other columns of the elements see ``explode_arrays``. A broken file
+    has one element with the index -1. So has a file of no bytes, and one that ``is_too_large`` to read.
     """
     with batched_listing(spark):
         scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    # Spark has listed these names already, to plan the scan.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    files = listed.select(_file_name(F.col("uri")))
-    contents = scan.select(_file_name(F.col("_metadata.file_path")), F.col("content").cast("string"))
-    skipped = files.join(contents, "source_file", "left_anti")
-    return files, explode_arrays(stacked(contents, skipped), "content")
+    fits = F.col("length") <= min(int(spark.conf.get("spark.sql.sources.binaryFile.maxLength")), _LARGEST_ARRAY_FILE)
+    name = _file_name(F.col("_metadata.file_path"))
+    contents = scan.where(fits).select(name, F.col("content").cast("string"))
+
+    # The scan passes over files of no bytes, so only its listing knows of them.
+    files = listed_files(scan).select(_file_name(F.col("uri")))
+    sized = files.join(scan.select(name, (~fits).alias("is_too_large")), "source_file", "left")
+    unread = sized.where(~F.col("is_too_large").eqNullSafe(False))
+    return files, explode_arrays(stacked(contents, unread).fillna(False, "is_too_large"), "content")
 
 
 def _file_name(uri: Column) -> Column:

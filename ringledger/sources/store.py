@@ -6,48 +6,65 @@ run, and a run that stops early leaves only files that nothing refers to::
 
     <store>/_commits/0000000002.json
     <store>/calls/write=<id>/call_date=2024-02-01/part-*.parquet
+    <store>/calls_superseded/write=<id>/part-*.parquet
     <store>/ingestion_log/write=<id>/part-*.parquet
 
-A store takes one writer at a time.
+A row that a merge replaces stays in its file until compaction. It is listed in the table's
+``_superseded`` companion, and readers leave it out. A store takes one writer at a time.
 """
 
 import json
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.schema import ddl
 from ringledger.sources.files import FileSystem, batched_listing
 
-# Dates as the names of their folders spell them: yyyy-MM-dd, or NO_DATE for rows without one.
-Dates = Collection[str]
-NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+# Values as the names of their folders spell them, such as yyyy-MM-dd, or NULL_PARTITION for null.
+Partitions = Collection[str]
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Enough shuffle partitions that busy dates seldom share one. Spark then merges and splits them by size.
-_DATE_BUCKETS = 512
+_WRITE_BUCKETS = 512
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its declared columns, and the date column that divides it into folders."""
+    """A table's name, its declared columns, the column that divides it into folders, and its key, if any.
+
+    That column is a date, or else the key's hash modulo ``buckets``, which confines a search for a key
+    to one partition.
+    """
 
     name: str
     columns: Mapping[str, str]
     partition: str | None = None
+    key: str | None = None
+    buckets: int | None = None
+
+    @property
+    def superseded(self) -> "Table":
+        """The companion table, which names each replaced row by its key and the write that made it."""
+        return Table(f"{self.name}_superseded", {self.key: self.columns[self.key], "made_by": "string"})
 
-    def distinct_dates(self) -> Column:
-        """Aggregate: the ``Dates`` into which rows fall. The calendar bounds their number."""
-        return F.collect_set(self._date_text())
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column of a table with ``buckets``."""
+        return rows.withColumn(self.partition, F.pmod(F.xxhash64(self.key), F.lit(self.buckets)))
 
-    def rows_per_date(self, rows: DataFrame) -> dict[str, int]:
-        """Count rows by the date into which they fall."""
-        return dict(rows.groupBy(self.partition).count().select(self._date_text(), "count").collect())
+    def distinct_partitions(self) -> Column:
+        """Aggregate: the ``Partitions`` into which rows fall. The calendar or the buckets bound their number."""
+        return F.collect_set(self.partition_text())
 
-    def _date_text(self) -> Column:
-        return F.coalesce(F.col(self.partition).cast("string"), F.lit(NO_DATE))
+    def rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
+        """Count rows by the partition into which they fall."""
+        return dict(rows.groupBy(self.partition).count().select(self.partition_text(), "count").collect())
+
+    def partition_text(self) -> Column:
+        """A row's partition, as the name of its folder spells it."""
+        return F.coalesce(F.col(self.partition).cast("string"), F.lit(NULL_PARTITION))
 
 
 class CommitConflict(RuntimeError):
@@ -55,13 +72,21 @@ class CommitConflict(RuntimeError):
 
 
 class Snapshot:
-    """All tables of a store as of one commit."""
-
-    def __init__(self, store: "Store", version: int, folders: dict[str, list[str]], marks: dict[str, int]):
+    """All tables of a store as of one commit. ``thinned`` lists those ``folders`` that hold superseded rows."""
+
+    def __init__(
+        self,
+        store: "Store",
+        version: int,
+        folders: dict[str, list[str]],
+        marks: dict[str, int],
+        thinned: dict[str, list[str]] | None = None,
+    ):
         self.store = store
         self.version = version
         self.folders = folders
         self.marks = marks
+        self.thinned = thinned or {}
         self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def has(self, table: Table) -> bool:
@@ -72,30 +97,54 @@ class Snapshot:
         """Say whether the table has no files at all."""
         return not self.folders.get(table.name)
 
-    def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
-        """Read a table, or only some of its dates. A table that is not there yet is empty."""
-        folders = self.folders.get(table.name, [])
-        return self._scan(table, [folder for folder in folders if dates is None or date_of(folder) in dates])
+    def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
+        """Read a table, or only some of its partitions. A table that is not there yet is empty."""
+        folders, thinned = self._folders(table, partitions), set(self.thinned.get(table.name, ()))
+        rows = self._scan(table, [folder for folder in folders if folder not in thinned])
+        if others := [folder for folder in folders if folder in thinned]:
+            rows = rows.unionByName(self.without_superseded(table, self._scan(table, others)))
+        return rows.drop("write")
+
+    def read_files(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
+        """Like ``read``, but with superseded rows too, and with the ``write`` that made each row."""
+        return self._scan(table, self._folders(table, partitions))
+
+    def without_superseded(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Keep those rows from ``read_files`` that still count."""
+        if not self.thinned.get(table.name):
+            return rows
+        gone = self.read(table.superseded).toDF("_key", "_write")
+        is_gone = F.col(table.key).eqNullSafe(F.col("_key")) & (F.col("write") == F.col("_write"))
+        return rows.join(gone, is_gone, "left_anti")
+
+    def count(self, table: Table) -> Column:
+        """A subquery for the number of rows, which needs only the footers of the files."""
+        count = self.read_files(table).agg(F.count("*")).scalar()
+        return count - self.count(table.superseded) if self.thinned.get(table.name) else count
 
     def added(self, table: Table) -> DataFrame:
         """Read only what this very commit wrote to a table."""
-        folders = self.folders.get(table.name, [])
-        return self._scan(table, [folder for folder in folders if folder.startswith(self._write_prefix)])
+        folders = [folder for folder in self._folders(table) if folder.startswith(self._write_prefix)]
+        return self._scan(table, folders).drop("write")
 
     @property
     def _write_prefix(self) -> str:
         return f"write=v{self.version}-"
 
+    def _folders(self, table: Table, partitions: Partitions | None = None) -> list[str]:
+        folders = self.folders.get(table.name, [])
+        return [folder for folder in folders if partitions is None or partition_of(folder) in partitions]
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         paths = tuple(f"{self.store.path}/{table.name}/{folder}" for folder in folders)
-        spark = self.store.spark
+        spark, columns = self.store.spark, {**table.columns, "write": "string"}
         if not paths:
-            typed_nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
+            typed_nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
             return spark.range(1).selectExpr(*typed_nulls).where("false")
         if paths not in self._scans:
-            reader = spark.read.schema(ddl(table.columns)).option("basePath", f"{self.store.path}/{table.name}")
+            reader = spark.read.schema(ddl(columns)).option("basePath", f"{self.store.path}/{table.name}")
             with batched_listing(spark):
-                self._scans[paths] = reader.parquet(*paths).selectExpr(*table.columns)
+                self._scans[paths] = reader.parquet(*paths).selectExpr(*columns)
         return self._scans[paths]
 
 
@@ -105,32 +154,47 @@ class Transaction(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
         written = self._write(table, rows)
-        self.folders[table.name] = [*self.folders.get(table.name, []), *written]
-
-    def replace(self, table: Table, rows: DataFrame, dates: Dates | None = None) -> None:
-        """Put rows in the place of a whole table, or of only the given dates."""
-        written = self._write(table, rows)
-        before = self.folders.get(table.name, [])
-        kept = [] if dates is None else [folder for folder in before if date_of(folder) not in dates]
-        self.folders[table.name] = [*kept, *written]
+        self.folders[table.name] = [*self._folders(table), *written]
+
+    def replace(self, table: Table, rows: DataFrame, partitions: Partitions | None = None) -> None:
+        """Put rows in the place of a whole table, or of only the given partitions."""
+        written, dropped = self._write(table, rows), set(self._folders(table, partitions))
+        self.folders[table.name] = [*(folder for folder in self._folders(table) if folder not in dropped), *written]
+        if table.name in self.thinned:
+            self._set_thinned(table, set(self.thinned[table.name]) - dropped)
+
+    def supersede(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Take rows from ``read_files`` out of a keyed table, without rewriting it. Return their keys."""
+        observation = Observation()
+        folder = F.concat(F.lit("write="), "write", F.lit(f"/{table.partition}="), table.partition_text())
+        gone = rows.observe(observation, F.collect_set(folder).alias("folders")).withColumnRenamed("write", "made_by")
+        self.append(table.superseded, gone)
+        keys = self._scan(table.superseded, self._folders(table.superseded)[-1:]).select(table.key)
+        self._set_thinned(table, {*self.thinned.get(table.name, ()), *observation.get["folders"]})
+        return keys
 
     def commit(self) -> None:
         """Show all changes at once."""
         try:
-            content = json.dumps({"folders": self.folders, "marks": self.marks})
+            content = json.dumps({"folders": self.folders, "marks": self.marks, "thinned": self.thinned})
             self.store.files.create_text(self.store.commit_path(self.version), content)
         except FileExistsError as error:
             raise CommitConflict(f"Version {self.version} of {self.store.path} exists already.") from error
 
+    def _set_thinned(self, table: Table, folders: set[str]) -> None:
+        self.thinned[table.name] = sorted(folders)
+        if not folders:
+            self.folders[table.superseded.name] = []
+
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = self._write_prefix + uuid4().hex[:12]
-        path = f"{self.store.path}/{table.name}/{folder}"
+        path = self.store.files.new_folder_path(f"{self.store.path}/{table.name}", self._write_prefix)
+        folder = path.rpartition("/")[2]
         rows = rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()])
         if table.partition is None:
             rows.write.parquet(path)
             return [folder]
         # Rebalancing gives a quiet date one file, and splits a busy date over many tasks.
-        rows.hint("rebalance", _DATE_BUCKETS, table.partition).write.partitionBy(table.partition).parquet(path)
+        rows.hint("rebalance", _WRITE_BUCKETS, table.partition).write.partitionBy(table.partition).parquet(path)
         return [f"{folder}/{name}" for name in self.store.files.names(path)]
 
 
@@ -160,11 +224,11 @@ class Store:
     def begin(self) -> Transaction:
         """Start the next version from the latest commit."""
         latest = self.snapshot()
-        return Transaction(self, latest.version + 1, latest.folders, latest.marks)
+        return Transaction(self, latest.version + 1, latest.folders, latest.marks, latest.thinned)
 
-    def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
+    def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """Read a table as of the latest commit."""
-        return self.snapshot().read(table, dates)
+        return self.snapshot().read(table, partitions)
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Replace one table and commit."""
@@ -173,6 +237,6 @@ class Store:
         change.commit()
 
 
-def date_of(folder: str) -> str:
-    """The date in the name of a partitioned table's folder."""
+def partition_of(folder: str) -> str:
+    """The value in the name of a partitioned table's folder."""
     return folder.rpartition("=")[2]

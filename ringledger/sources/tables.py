@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.schema import RECORD_COLUMNS, ddl
 
+_LINE_COLUMNS = {
+    "ingest_seq": "bigint",
+    "received_at": "timestamp_ntz",
+    "batch_date": "date",
+    "emitter": "string",
+    "payload": "string",
+}
+
 SOURCE_COLUMNS = {
     # The JSON Lines feed, one row per line.
-    "raw_calls": {
-        "ingest_seq": "bigint",
-        "received_at": "timestamp_ntz",
-        "batch_date": "date",
-        "emitter": "string",
-        "payload": "string",
-    },
+    "raw_calls": _LINE_COLUMNS,
+    # A second such feed, whose time format changes between deliveries.
+    "partner_calls": _LINE_COLUMNS,
     # An archive of JSON array files, one row per file.
     "call_files": {
         "file_id": "bigint",
@@ -65,12 +69,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(SOURCE_COLUMNS[name])).parquet(f"{folder}/{name}.parquet")
 
 
-def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``raw_calls`` for parsing.
+def read_feed(spark: SparkSession, folder: str, name: str = "raw_calls") -> DataFrame:
+    """Read a table of lines for parsing.
 
     Parsing JSON costs far more than moving it, so a table with too few splits to occupy the cores
     is dealt out first. A large table is not shuffled.
     """
-    lines = read_table(spark, folder, "raw_calls")
+    lines = read_table(spark, folder, name)
     cores = spark.sparkContext.defaultParallelism
     return lines.repartition(cores, "ingest_seq") if 2 * lines.rdd.getNumPartitions() <= cores else lines

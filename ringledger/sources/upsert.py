@@ -1,45 +1,33 @@
-"""Keyed merges into a date-partitioned table."""
-
-from dataclasses import dataclass
+"""Keyed merges into a partitioned table, which write as many rows as they bring and no others."""
 
 from pyspark.sql import DataFrame
 
-from ringledger.operators.keys import having_keys, lacking_keys
-from ringledger.scratch import Scratch
-from ringledger.sources.store import Dates, Table, Transaction
+from ringledger.operators.keys import having_keys
+from ringledger.session import run_together
+from ringledger.sources.store import Snapshot, Table, Transaction
 
 
-@dataclass(frozen=True)
-class Upsert:
-    """A merge in which each new row wholly replaces the stored row with its key.
+def stored_rows(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
+    """The table's current rows, with their ``write``, for the keys of ``rows``. Null is one key.
 
-    Only the dates that gain or lose a row are rewritten, so a key that moves to another date leaves
-    nothing behind. ``replaced`` holds the keys that are stored already.
+    ``rows`` is read several times, so save it first.
     """
+    if snapshot.is_empty(table):
+        return snapshot.read_files(table)
+    per_bucket = table.rows_per_partition(table.with_bucket(rows)) if table.buckets else None
+    key_count = rows.count() if per_bucket is None else sum(per_bucket.values())
+    candidates = snapshot.read_files(table, per_bucket)
+    return snapshot.without_superseded(table, having_keys(candidates, rows, table.key, key_count))
+
 
-    change: Transaction
-    table: Table
-    key: str
-    rows: DataFrame
-    replaced: DataFrame
-    dates: Dates
-
-    @classmethod
-    def plan(cls, change: Transaction, table: Table, key: str, rows: DataFrame, scratch: Scratch) -> "Upsert":
-        """Find what the merge will touch, reading only the key column of the stored table.
-
-        ``rows`` must hold each key once (null is one key). It is read several times, so save it first.
-        """
-        stored = change.read(table).select(key, table.partition)
-        if change.is_empty(table):
-            return cls(change, table, key, rows, stored, set())
-        arriving = table.rows_per_date(rows)
-        replaced, measured = scratch.save_and_measure(
-            having_keys(stored, rows, key, sum(arriving.values())), dates=table.distinct_dates()
-        )
-        return cls(change, table, key, rows, replaced, {*arriving, *measured["dates"]})
-
-    def write(self) -> None:
-        """Rewrite the dates concerned within the transaction."""
-        kept = lacking_keys(self.change.read(self.table, self.dates), self.replaced, self.key)
-        self.change.replace(self.table, kept.unionByName(self.rows.select(*self.table.columns)), self.dates)
+def upsert(change: Transaction, table: Table, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+    """Let each row wholly replace the stored row with its key, in whichever partition that lies.
+
+    ``rows`` must be saved, and hold each key once. Unless the caller has the ``replaced`` rows from
+    ``stored_rows`` already, the key column of the table is searched for them.
+    """
+    steps = [lambda: change.append(table, table.with_bucket(rows) if table.buckets else rows)]
+    if not change.is_empty(table):
+        outdated = stored_rows(change, table, rows) if replaced is None else replaced
+        steps.append(lambda: change.supersede(table, outdated))
+    run_together(change.store.spark, *steps)

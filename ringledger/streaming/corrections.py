@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.arithmetic import cents, from_cents, sum_or_zero
+from ringledger.functions.arithmetic import MONEY_SUMS, money_sums, total_amount
 from ringledger.operators.aggregates import stacked
 from ringledger.operators.dedup import keep_best, latest_then_first
-from ringledger.operators.keys import having_keys
 from ringledger.scratch import Scratch
 from ringledger.session import run_together
 from ringledger.sources.store import Snapshot, Store, Table, Transaction
-from ringledger.streaming.job import StreamJob
+from ringledger.sources.upsert import stored_rows, upsert
+from ringledger.streaming.job import KEY_BUCKETS, StreamJob
 
-# Every version of a call that has ever counted. History rows have no batch_date.
+# The version of each call that counts. History rows have no batch_date.
 CALL_VERSIONS = Table(
     "call_versions",
     {
@@ -22,12 +22,16 @@ CALL_VERSIONS = Table(
         "agent_id": "string",
         "call_outcome": "string",
         "amount_promised": "double",
+        "bucket": "int",
     },
+    partition="bucket",
+    key="call_id",
+    buckets=KEY_BUCKETS,
 )
 
 AGENT_TOTALS = Table(
     "agent_totals",
-    {"agent_id": "string", "total_calls": "bigint", "connected_calls": "bigint", "total_cents": "decimal(38,0)"},
+    {"agent_id": "string", "total_calls": "bigint", "connected_calls": "bigint", **MONEY_SUMS},
 )
 
 
@@ -52,16 +56,14 @@ class CorrectedAgentTotals(StreamJob):
         change.commit()
 
     def write(self, change: Transaction, batch: DataFrame, scratch: Scratch) -> None:
-        version, merit = F.struct(*CALL_VERSIONS.columns), latest_then_first("batch_date", "backfill_seq")
-        arriving, measured = scratch.save_and_measure(
-            keep_best(batch.select(*CALL_VERSIONS.columns), ["call_id"], merit), calls=F.count("*")
-        )
-        known = having_keys(change.read(CALL_VERSIONS), arriving, "call_id", measured["calls"])
+        version, merit = F.struct(*CALL_VERSIONS.columns, "write"), latest_then_first("batch_date", "backfill_seq")
+        versions = CALL_VERSIONS.with_bucket(batch).select(*CALL_VERSIONS.columns)
+        arriving = scratch.save(keep_best(versions, ["call_id"], merit))
         successions = scratch.save(
-            stacked(known.withColumn("is_known", F.lit(True)), arriving)
+            stacked(stored_rows(change, CALL_VERSIONS, arriving), arriving)
             .groupBy("call_id")
             .agg(
-                F.max_by(version, F.when(F.col("is_known"), merit)).alias("old"),
+                F.max_by(version, F.when(F.isnotnull("write"), merit)).alias("old"),
                 F.max_by(version, merit).alias("new"),
             )
             .where(~F.col("old").eqNullSafe(F.col("new")))
@@ -73,24 +75,24 @@ class CorrectedAgentTotals(StreamJob):
             .groupBy("agent_id")
             .agg(*[F.sum(name).alias(name) for name in AGENT_TOTALS.columns if name != "agent_id"])
         )
-        _record(change, added, totals.where(F.col("total_calls") > 0))
+        _record(change, added, totals.where(F.col("total_calls") > 0), retired)
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         totals = snapshot.read(AGENT_TOTALS)
-        return totals.withColumn("total_amount", from_cents(F.col("total_cents"))).drop("total_cents")
+        return totals.withColumn("total_amount", total_amount()).drop(*MONEY_SUMS)
 
 
 def _totals(calls: DataFrame, sign: int) -> DataFrame:
     return calls.groupBy("agent_id").agg(
         (sign * F.count("*")).alias("total_calls"),
         (sign * F.count_if(F.col("call_outcome") == "connected")).alias("connected_calls"),
-        sum_or_zero(cents(sign * F.col("amount_promised"))).alias("total_cents"),
+        *[total.alias(name) for name, total in money_sums(sign * F.col("amount_promised")).items()],
     )
 
 
-def _record(change: Transaction, versions: DataFrame, totals: DataFrame) -> None:
+def _record(change: Transaction, versions: DataFrame, totals: DataFrame, retired: DataFrame | None = None) -> None:
     run_together(
         change.store.spark,
-        lambda: change.append(CALL_VERSIONS, versions),
+        lambda: upsert(change, CALL_VERSIONS, versions, retired),
         lambda: change.replace(AGENT_TOTALS, totals),
     )

@@ -3,65 +3,65 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.operators.dedup import keep_best
+from ringledger.operators.aggregates import stacked
 from ringledger.operators.enrichment import with_duration
 from ringledger.operators.keys import having_keys, lacking_keys
 from ringledger.scratch import Scratch
 from ringledger.sources.store import Snapshot, Table, Transaction
 from ringledger.sources.tables import SOURCE_COLUMNS
-from ringledger.streaming.job import StreamJob
+from ringledger.sources.upsert import stored_rows, upsert
+from ringledger.streaming.job import KEY_BUCKETS, StreamJob
 
-EVENTS = Table("events", {**SOURCE_COLUMNS["call_events"], "received_date": "date"}, partition="received_date")
+# What is kept of a call's first event of each kind, besides its id and time.
+_DETAILS = {"started": "agent_id", "ended": "call_outcome"}
 
-# A change log: a call's row with the highest version is its current state.
-CALL_UPDATES = Table(
-    "call_updates",
+
+def event_log(name: str, *columns: str) -> Table:
+    """A table for some columns of the events that a job has seen, by the date on which they first arrived."""
+    kept = {column: SOURCE_COLUMNS["call_events"][column] for column in ("event_id", *columns)}
+    return Table(name, {**kept, "received_date": "date"}, partition="received_date")
+
+
+EVENTS = event_log("events", *SOURCE_COLUMNS["call_events"])
+
+PAIRED_EVENTS = Table(
+    "paired_events",
     {
         "call_id": "string",
-        "agent_id": "string",
-        "call_outcome": "string",
-        "start_time": "timestamp_ntz",
-        "end_time": "timestamp_ntz",
-        "call_duration_seconds": "double",
-        "status": "string",
-        "version": "bigint",
+        "started": "struct<event_id bigint, event_time timestamp_ntz, agent_id string>",
+        "ended": "struct<event_id bigint, event_time timestamp_ntz, call_outcome string>",
+        "bucket": "int",
     },
+    partition="bucket",
+    key="call_id",
+    buckets=KEY_BUCKETS,
 )
 
 
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """Pass on each distinct row of a stream once, in the micro-batch that first brings it.
+def log_new_events(change: Transaction, log: Table, batch: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add to an ``event_log`` each event of a micro-batch that it lacks, once, and return those events.
 
-    ``dropDuplicates`` would send every copy of a stuck event to one task. An aggregation merges the
-    copies before the shuffle, and a row is new while the only batch time in its state is the current.
+    The log is the job's memory, so there is no state to grow and no repeat is too late. Copies share
+    their ``received_at``, which confines the search for an original to the id column of one date.
     """
-    return (
-        events.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*events.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    events = batch.withColumn("received_date", F.col("received_at").cast("date")).select(*log.columns).distinct()
+    if not change.is_empty(log):
+        events, measured = scratch.save_and_measure(events, dates=log.distinct_partitions(), rows=F.count("*"))
+        seen = having_keys(change.read(log, set(measured["dates"])), events, "event_id", measured["rows"])
+        events = lacking_keys(events, seen, "event_id")
+    change.append(log, events)
+    return change.added(log)
 
 
 class EventTable(StreamJob):
-    """Lands each event once, however long after the original a repeat arrives.
-
-    The table is its own memory, so there is no state to grow. Copies share their ``received_at``,
-    which confines the search for an original to the id column of one date.
-    """
+    """Lands each event once, however long after the original a repeat arrives."""
 
     name = "event_table"
     source = "call_events"
     tables = (EVENTS,)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("received_date", F.col("received_at").cast("date"))
-
     def write(self, change: Transaction, batch: DataFrame, scratch: Scratch) -> None:
-        events, measured = scratch.save_and_measure(batch.distinct(), dates=EVENTS.distinct_dates(), rows=F.count("*"))
-        landed = having_keys(change.read(EVENTS, set(measured["dates"])), events, "event_id", measured["rows"])
-        change.append(EVENTS, lacking_keys(events, landed, "event_id"))
+        log_new_events(change, EVENTS, batch, scratch)
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.read(EVENTS).drop("received_date")
@@ -71,43 +71,39 @@ class CallDurations(StreamJob):
     """Pairs each call's first ``started`` and first ``ended`` event, in whichever order they come.
 
     A call is published with its first event, as ``no_start`` or ``no_end``, and again as soon as the
-    other arrives. A micro-batch writes only the calls that it touches.
+    other arrives. A micro-batch reads only the buckets of its calls, and writes only those calls.
     """
 
     name = "call_durations"
     source = "call_events"
-    tables = (CALL_UPDATES,)
+    tables = (PAIRED_EVENTS,)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        details = {"started": "agent_id", "ended": "call_outcome"}
-        firsts = [
-            F.min(F.when(F.col("event_type") == kind, F.struct("event_id", "event_time", detail))).alias(kind)
-            for kind, detail in details.items()
+        by_kind = [
+            F.when(F.col("event_type") == kind, F.struct("event_id", "event_time", detail)).alias(kind)
+            for kind, detail in _DETAILS.items()
         ]
+        usable = stream.where(F.col("event_type").isin(*_DETAILS)).dropna(subset=["call_id", "event_time"])
+        return usable.select("call_id", *by_kind)
+
+    def write(self, change: Transaction, batch: DataFrame, scratch: Scratch) -> None:
+        known = stored_rows(change, PAIRED_EVENTS, batch.select("call_id").distinct())
+        firsts = [F.min(name).alias(name) for name in (*_DETAILS, "write")]
+        calls = scratch.save(PAIRED_EVENTS.with_bucket(stacked(known, batch).groupBy("call_id").agg(*firsts)))
+        upsert(change, PAIRED_EVENTS, calls, replaced=calls.where(F.isnotnull("write")))
+
+    def result(self, snapshot: Snapshot) -> DataFrame:
         status = (
             F.when(F.isnull("start_time"), "no_start")
             .when(F.isnull("end_time"), "no_end")
             .when(F.col("call_duration_seconds") < 0, "negative_duration")
             .otherwise("complete")
         )
-        return (
-            stream.where(F.col("event_type").isin(*details))
-            .dropna(subset=["call_id", "event_time"])
-            .groupBy("call_id")
-            .agg(*firsts)
-            .select(
-                "call_id",
-                "started.agent_id",
-                "ended.call_outcome",
-                F.col("started.event_time").alias("start_time"),
-                F.col("ended.event_time").alias("end_time"),
-            )
-            .transform(with_duration)
-            .withColumn("status", status)
+        calls = snapshot.read(PAIRED_EVENTS).select(
+            "call_id",
+            "started.agent_id",
+            "ended.call_outcome",
+            F.col("started.event_time").alias("start_time"),
+            F.col("ended.event_time").alias("end_time"),
         )
-
-    def write(self, change: Transaction, batch: DataFrame, scratch: Scratch) -> None:
-        change.append(CALL_UPDATES, batch.withColumn("version", F.lit(change.version)))
-
-    def result(self, snapshot: Snapshot) -> DataFrame:
-        return keep_best(snapshot.read(CALL_UPDATES), ["call_id"], F.col("version")).drop("version")
+        return with_duration(calls).withColumn("status", status)

@@ -16,12 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 from ringledger.schema import ddl
 from ringledger.scratch import Scratch
 from ringledger.session import default_settings, is_local
-from ringledger.sources.store import Dates, Snapshot, Store, Table, Transaction
+from ringledger.sources.store import Partitions, Snapshot, Store, Table, Transaction
 from ringledger.sources.tables import SOURCE_COLUMNS
 
 # By default Spark ignores a file that is a week older than the newest, as a delayed delivery can be.
 _INBOX_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+# A table that a stream searches by call id has this many partitions. Fixed for the life of a store.
+KEY_BUCKETS = 32
+
 
 class StreamJob(ABC):
     """Watches an inbox of Parquet files with the schema of the table ``source``, and keeps ``tables``.
@@ -34,12 +37,12 @@ class StreamJob(ABC):
     tables: ClassVar[Sequence[Table]]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job. Rows that it adds or updates are passed to ``write``."""
+        """The stateless steps on each row. What a job must remember, it keeps in its tables."""
         return stream
 
     @abstractmethod
     def write(self, change: Transaction, batch: DataFrame, scratch: Scratch) -> None:
-        """Apply a micro-batch to the store. If ``prepare`` keeps state, compute ``batch`` just once."""
+        """Apply a micro-batch to the store."""
 
     @abstractmethod
     def result(self, snapshot: Snapshot) -> DataFrame:
@@ -54,8 +57,7 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         writer = (
             self.prepare(reader.parquet(inbox))
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", self.checkpoint_path(store))
+            .writeStream.option("checkpointLocation", self.checkpoint_path(store))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(partial(self._commit_batch, store.path))
         )
@@ -73,8 +75,6 @@ class StreamJob(ABC):
     def _commit_batch(self, store_path: str, batch: DataFrame, number: int) -> None:
         change = Store(batch.sparkSession, store_path).begin()
         if number <= change.marks.get(self.name, -1):
-            # The store has this batch already, but Spark's own state advances only if it is read.
-            batch.write.format("noop").mode("append").save()
             return
         with Scratch(batch.sparkSession) as scratch:
             self.write(change, batch, scratch)
@@ -82,9 +82,11 @@ class StreamJob(ABC):
         change.commit()
 
 
-def add_counts(change: Transaction, table: Table, keys: Sequence[str], counts: DataFrame, scratch: Scratch) -> Dates:
+def add_counts(
+    change: Transaction, table: Table, keys: Sequence[str], counts: DataFrame, scratch: Scratch
+) -> Partitions:
     """Add to a table of sums per key, rewriting only the dates concerned. Return those dates."""
-    counts, measured = scratch.save_and_measure(counts.select(*table.columns), dates=table.distinct_dates())
+    counts, measured = scratch.save_and_measure(counts.select(*table.columns), dates=table.distinct_partitions())
     dates = set(measured["dates"])
     sums = [F.sum(name).alias(name) for name in table.columns if name not in (*keys, table.partition)]
     totals = change.read(table, dates).unionByName(counts).groupBy(table.partition, *keys).agg(*sums)
@@ -93,16 +95,6 @@ def add_counts(change: Transaction, table: Table, keys: Sequence[str], counts: D
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, object]:
-    """No event is too late for these jobs, so state never expires and belongs on disk.
-
-    The first start fixes the number of state partitions, perhaps before a cluster has grown to size.
-    """
+    """The first start fixes a stream's shuffle partitions, perhaps before a cluster has grown to size."""
     cores = spark.sparkContext.defaultParallelism
-    return {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": cores if is_local(spark) else max(cores, 200),
-    }
+    return {"spark.sql.shuffle.partitions": cores if is_local(spark) else max(cores, 200)}

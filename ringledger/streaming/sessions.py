@@ -5,6 +5,7 @@ in one task. Here events are first summed per number and period of one gap's len
 period always share a session, and a number has few periods a day however often it is dialled.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -14,10 +15,13 @@ from pyspark.sql import functions as F
 from ringledger.functions.clock import interval, period_number
 from ringledger.scratch import Scratch
 from ringledger.sources.store import Snapshot, Table, Transaction
-from ringledger.streaming.events import first_deliveries
+from ringledger.streaming.events import event_log, log_new_events
 from ringledger.streaming.job import StreamJob
 
-# All sessions, also those of a single dial, since a later event may extend them.
+DIALS = event_log("dials", "event_time", "customer_phone", "retry_flag")
+
+# All sessions, also those of a single dial, since a later event may extend them. They are stored cut at
+# midnight, so that a micro-batch reads and rewrites only the dates of its own dials.
 SESSIONS = Table(
     "redial_sessions",
     {
@@ -44,45 +48,46 @@ class RedialSessions(StreamJob):
     tables = (SESSIONS,)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        dials = stream.where(F.col("event_type") == "started").dropna(subset=["event_time", "customer_phone"])
-        return first_deliveries(dials.select("event_id", "event_time", "customer_phone", "retry_flag")).select(
+        return stream.where(F.col("event_type") == "started").dropna(subset=["event_time", "customer_phone"])
+
+    def write(self, change: Transaction, batch: DataFrame, scratch: Scratch) -> None:
+        dials = log_new_events(change, DIALS, batch, scratch).select(
             "customer_phone",
             F.col("event_time").alias("first_start"),
             F.col("event_time").alias("last_start"),
             F.lit(1).alias("dials"),
             F.col("retry_flag").eqNullSafe(True).cast("int").alias("retries"),
+            F.col("event_time").cast("date").alias("date"),
         )
-
-    def write(self, change: Transaction, batch: DataFrame, scratch: Scratch) -> None:
-        period = period_number(F.col("first_start"), self.gap)
-        pieces = scratch.save(_merged(batch.groupBy("customer_phone", period)))
-        earliest = pieces.agg(F.min("first_start") - interval(self.gap)).scalar()
-        latest = pieces.agg(F.max("last_start") + interval(self.gap)).scalar()
-        recent = change.read(SESSIONS).where(F.col("date") >= earliest.cast("date"))
-        within_reach = recent.where((F.col("last_start") >= earliest) & (F.col("first_start") <= latest))
-        dates = set(SESSIONS.rows_per_date(pieces.unionByName(within_reach)))
-        change.replace(SESSIONS, stitch(change.read(SESSIONS, dates).unionByName(pieces), self.gap), dates)
+        keys, period = ["customer_phone", "date"], period_number(F.col("first_start"), self.gap)
+        pieces, measured = scratch.save_and_measure(
+            _merged(dials.groupBy(*keys, period)).select(*SESSIONS.columns), dates=SESSIONS.distinct_partitions()
+        )
+        dates = set(measured["dates"])
+        change.replace(SESSIONS, stitch(change.read(SESSIONS, dates).unionByName(pieces), keys, self.gap), dates)
 
     def result(self, snapshot: Snapshot) -> DataFrame:
-        return snapshot.read(SESSIONS).where(F.col("dials") >= self.min_dials).drop("date")
+        stored, gap = snapshot.read(SESSIONS).drop("date"), interval(self.gap)
+        nears_midnight = (F.col("first_start") - gap).cast("date") < (F.col("last_start") + gap).cast("date")
+        rejoined = stitch(stored.where(nears_midnight), ["customer_phone"], self.gap)
+        return stored.where(~nears_midnight).unionByName(rejoined).where(F.col("dials") >= self.min_dials)
 
 
-def stitch(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """Merge those of a number's sessions that overlap or lie at most ``gap`` apart."""
-    timeline = Window.partitionBy("customer_phone").orderBy("first_start", "last_start")
+def stitch(pieces: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    """Merge those sessions with equal keys that overlap or lie at most ``gap`` apart."""
+    timeline = Window.partitionBy(*keys).orderBy("first_start", "last_start")
     reach = F.max("last_start").over(timeline.rowsBetween(Window.unboundedPreceding, -1)) + interval(gap)
     numbered = pieces.withColumn("is_apart", F.col("first_start") > reach).withColumn(
         "session", F.count_if("is_apart").over(timeline)
     )
-    return _merged(numbered.groupBy("customer_phone", "session"))
+    return _merged(numbered.groupBy(*keys, "session")).drop("session")
 
 
 def _merged(groups: GroupedData) -> DataFrame:
-    """One session per group, filed under the date of its last dial."""
+    """One session per group."""
     return groups.agg(
         F.min("first_start").alias("first_start"),
         F.max("last_start").alias("last_start"),
         F.sum("dials").alias("dials"),
         F.sum("retries").alias("retries"),
-        F.max("last_start").cast("date").alias("date"),
-    ).select(*SESSIONS.columns)
+    )

@@ -10,9 +10,12 @@ from ringledger.functions.clock import interval
 from ringledger.operators.aggregates import count_of
 from ringledger.scratch import Scratch
 from ringledger.sources.store import Snapshot, Table, Transaction
-from ringledger.streaming.events import first_deliveries
+from ringledger.streaming.events import event_log, log_new_events
 from ringledger.streaming.job import StreamJob, add_counts
 
+LANGUAGE_ENDS = event_log("language_ends", "event_time", "received_at", "language", "call_outcome")
+AGENT_ENDS = event_log("agent_ends", "event_time", "agent_id", "call_outcome")
+
 LANGUAGE_WINDOWS = Table(
     "language_windows",
     {
@@ -51,23 +54,23 @@ class LiveConnectRate(StreamJob):
 
     name = "live_connect_rate"
     source = "call_events"
-    tables = (LANGUAGE_WINDOWS,)
+    tables = (LANGUAGE_ENDS, LANGUAGE_WINDOWS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        is_late = (F.col("received_at") > F.col("event_time") + interval(self.late_after)).alias("is_late")
-        return first_deliveries(_ends(stream).select("event_id", "event_time", "language", "call_outcome", is_late))
+        return _ends(stream)
 
     def write(self, change: Transaction, batch: DataFrame, scratch: Scratch) -> None:
-        keys, in_time = ["window_start", "language"], ~F.col("is_late")
+        keys = ["window_start", "language"]
+        in_time = F.col("received_at") <= F.col("event_time") + interval(self.late_after)
         counts = (
-            _in_windows(batch, self.window, self.window)
+            _in_windows(log_new_events(change, LANGUAGE_ENDS, batch, scratch), self.window, self.window)
             .withColumn("timely_outcome", F.when(in_time, F.col("call_outcome")))
             .groupBy("date", *keys)
             .agg(
                 F.count_if(in_time).alias("ended_calls"),
                 count_of("timely_outcome", "connected").alias("connected"),
                 count_of("timely_outcome", "callback_requested").alias("callbacks"),
-                F.count_if("is_late").alias("late_events"),
+                F.count_if(~in_time).alias("late_events"),
             )
         )
         add_counts(change, LANGUAGE_WINDOWS, keys, counts, scratch)
@@ -93,16 +96,15 @@ class DropAlerts(StreamJob):
 
     name = "drop_alerts"
     source = "call_events"
-    tables = (AGENT_WINDOWS, DROP_ALERTS)
+    tables = (AGENT_ENDS, AGENT_WINDOWS, DROP_ALERTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        ends = _ends(stream).where(F.isnotnull("agent_id"))
-        return first_deliveries(ends.select("event_id", "event_time", "agent_id", "call_outcome"))
+        return _ends(stream).where(F.isnotnull("agent_id"))
 
     def write(self, change: Transaction, batch: DataFrame, scratch: Scratch) -> None:
         keys, ended = ["agent_id", "window_start"], F.col("ended_calls")
         counts = (
-            _in_windows(batch, self.window, self.slide)
+            _in_windows(log_new_events(change, AGENT_ENDS, batch, scratch), self.window, self.slide)
             .groupBy("date", *keys)
             .agg(F.count("*").alias("ended_calls"), count_of("call_outcome", "dropped").alias("dropped_calls"))
         )

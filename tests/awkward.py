@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from datetime import date, datetime, timedelta
 
 from ringledger.schema import DISPOSITIONS, FIELDS, LANGUAGES, OUTCOMES
@@ -40,6 +41,7 @@ def awkward_tables():
         "call_files": [_file(chance, file_id) for file_id in (-(2**63), *range(-11, 12), 2**63 - 1)],
         "call_events": _events(chance),
         "agent_shifts": [_shift(chance, shift_id) for shift_id in range(25)],
+        "partner_calls": [_partner_line(chance, sequence) for sequence in range(300)],
         "ingestion_log": [
             {"id": 41, "run_timestamp": "earlier", "records_processed": 3, "records_rejected": 1, "records_loaded": 2}
         ],
@@ -102,6 +104,13 @@ def _line(chance, sequence):
     )
 
 
+def _partner_line(chance, sequence):
+    """Each delivery has its own time format, with a few strays in another. Most dates read both ways."""
+    row, formats = _line(chance, sequence), [r"\3/\2/\1 \4", r"\1-\2-\3T\4.250", r"\1/\2/\3 \4"]
+    layout = chance.choice(formats) if chance.random() < 0.1 else formats[row["batch_date"].day % 3]
+    return {**row, "payload": row["payload"] and re.sub(r"(\d{4})-(..)-(..)T(..:..:..)", layout, row["payload"])}
+
+
 def _file(chance, file_id):
     elements = [*(_record(chance) for _ in range(chance.randrange(12))), "null", "7", json.dumps(record())]
     content = "[\n" + ",\n".join(chance.sample(elements, len(elements) - 2)) + "\n]"

@@ -8,7 +8,6 @@ import pytest
 
 from ringledger.cli import BROKEN_FILES_STATUS, main
 from ringledger.jobs.tables import CALLS
-from ringledger.sources.csv_files import current_edition
 from ringledger.sources.store import Store
 from ringledger.streaming.corrections import CorrectedAgentTotals
 from tests.builders import ABSENT, DAY, arrow_table, call, event, record
@@ -31,12 +30,12 @@ def csv_rows(folder):
     return [row for part in sorted(Path(folder).glob("*.csv")) for row in csv.DictReader(part.read_text().splitlines())]
 
 
-def test_each_load_replaces_the_reject_log_and_each_report_its_files(spark, run, tmp_path, capsys):
+def test_each_load_replaces_the_reject_log_and_each_report_its_files(run, tmp_path, capsys):
     log, reports = tmp_path / "log", tmp_path / "reports"
     first = array_file(tmp_path, "1.json", record("C1", seconds=-5), record("C2", language=ABSENT), record("C3"))
     assert run("ingest", "--input", first, "--reject-log", log) == 0
     assert "negative_duration" in capsys.readouterr().out
-    rejects = csv_rows(current_edition(spark, str(log)))
+    rejects = csv_rows(log)
     assert [(row["rejection_reason"], row["call_duration_seconds"]) for row in rejects] == [
         ("missing_field: language", ""),
         ("negative_duration", "-5.0"),
@@ -46,7 +45,7 @@ def test_each_load_replaces_the_reject_log_and_each_report_its_files(spark, run,
 
     run("ingest", "--input", array_file(tmp_path, "2.json", record("C4", call_outcome="dropped")), "--reject-log", log)
     run("report", "--output", reports)
-    assert csv_rows(current_edition(spark, str(log))) == []
+    assert csv_rows(log) == []
     assert {path.stem for path in reports.glob("*.csv")} == REPORTS
     assert (reports / "notes.txt").read_text() == "mine"
     assert (reports / "connect_rate_by_language.csv").read_text().splitlines() == [
@@ -61,6 +60,24 @@ def test_a_broken_file_shows_in_the_exit_status_and_reports_on_nothing_have_head
     assert [len(path.read_text().splitlines()) for path in (tmp_path / "reports").glob("*.csv")] == [1] * 5
 
 
+def test_one_huge_amount_stops_no_report(run, tmp_path):
+    calls = [record("C1", amount_promised=10), record("C2", amount_promised=1e36)]
+    run("ingest", "--input", array_file(tmp_path, "calls.json", *calls))
+    run("report", "--output", tmp_path / "reports")
+    assert {path.stem for path in (tmp_path / "reports").glob("*.csv")} == REPORTS
+    assert (tmp_path / "reports" / "duration_profile.csv").read_text().split()[1] == "medium,2,100.0,5.0E35"
+
+
+@pytest.mark.parametrize(
+    ("options", "hours"),
+    [([], []), (["--time-format", "yyyy-MM-dd HH:mm:ss"], [(17,)]), (["--time-format", "guess"], [(17,)])],
+)
+def test_times_in_another_format_load_only_if_it_is_declared_or_guessed(store, run, tmp_path, options, hours):
+    spaced = record(start_time="2024-01-03 12:00:00", end_time="2024-01-03 12:01:00")
+    run("ingest", "--input", array_file(tmp_path, "calls.json", spaced), *options)
+    assert rows_of(store.read(CALLS), "call_hour") == hours
+
+
 def test_a_mistyped_store_is_an_error(run, tmp_path):
     with pytest.raises(FileNotFoundError):
         run("report", "--output", tmp_path / "reports")

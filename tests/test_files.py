@@ -3,13 +3,12 @@
 import csv
 import gzip
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ringledger.sources.archive import unpack_files, unpacked_file_id
-from ringledger.sources.csv_files import current_edition, publish_csv, read_csv, write_csv, write_csv_file
+from ringledger.sources.csv_files import publish_csv, read_csv, write_csv, write_csv_file
 from ringledger.sources.files import FileSystem
 from ringledger.sources.json_files import read_json_arrays, read_json_lines, write_json_lines
 from tests.builders import columns
@@ -85,12 +84,20 @@ def test_a_report_file_keeps_the_order_of_many_partitions(spark, tmp_path):
     assert (tmp_path / "report.csv").read_text().split() == ["id", *map(str, reversed(range(500)))]
 
 
-def test_only_a_complete_edition_replaces_the_one_before(spark, tmp_path):
-    folder = str(tmp_path / "log")
-    first = publish_csv(spark.range(3), folder)
-    with pytest.raises(Exception, match="stopped"):
-        publish_csv(spark.range(3).select(F.raise_error("stopped").cast("string")), folder)
-    assert current_edition(spark, folder) == first
+def test_a_plain_reader_sees_only_the_last_complete_table(spark, tmp_path):
+    def published():
+        parts = sorted(tmp_path.rglob("*.csv"))
+        return [row["id"] for part in parts for row in csv.DictReader(part.read_text().split())]
 
-    publish_csv(spark.range(0), folder)
-    assert [part.read_text() for part in Path(current_edition(spark, folder)).glob("*.csv")] == ["id\n"]
+    (tmp_path / "notes.txt").write_text("mine")
+    publish_csv(spark.range(3, numPartitions=3), str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        publish_csv(spark.range(3).select(F.raise_error("stopped").cast("string")), str(tmp_path))
+    assert published() == ["0", "1", "2"]
+
+    publish_csv(spark.range(7, 8, numPartitions=1), str(tmp_path))
+    assert published() == ["7"]
+    assert rows_of(read_csv(spark, f"{tmp_path}/*.csv", "id int")) == [(7,)]
+    publish_csv(spark.range(0), str(tmp_path))
+    assert {part.read_text() for part in tmp_path.rglob("*.csv")} == {"id\n"}
+    assert (tmp_path / "notes.txt").read_text() == "mine"

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringledger.functions import clock
-from ringledger.functions.arithmetic import cents, from_cents, mean_amount, percent
+from ringledger.functions.arithmetic import mean_amount, money_sums, percent, total_amount
 from ringledger.functions.queueing import lines_needed
 from tests.builders import columns
-from tests.comparison import rows_of
+from tests.comparison import rows_of, settings
 
 
 def test_percent_rounds_every_tie_up(spark):
@@ -23,18 +23,27 @@ def test_percent_rounds_every_tie_up(spark):
         assert rows_of(counts, percent(F.col("part"), F.col("whole"), places)) == expected
 
 
+def summed(groups):
+    return groups.agg(*[total.alias(name) for name, total in money_sums(F.col("amount")).items()])
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize(
     ("amounts", "mean"),
-    [([0.01, 0.0], 0.01), ([-0.01, 0.0], -0.01), ([1.15, 0.0, 0.0], 0.38), ([1e20, -1e20, 0.29], 0.1)],
+    [
+        *[([0.01, 0.0], 0.01), ([-0.01, 0.0], -0.01), ([1.15, 0.0, 0.0], 0.38), ([1e20, -1e20, 0.29], 0.1)],
+        *[([10.0, 1e36], 5e35), ([-1e300, 0.5], -5e299), ([1e36, -1e36, 0.3], 0.1), ([1.7e308, 1.7e308], 1.7e308)],
+    ],
 )
-def test_mean_amount_is_exact_and_rounds_away_from_zero(spark, amounts, mean):
-    total = F.sum(cents(F.col("amount")))
-    assert rows_of(columns(spark, amount=amounts), mean_amount(total, F.count("*"))) == [(mean,)]
+def test_mean_amount_is_exact_and_rounds_away_from_zero(spark, amounts, mean, ansi):
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert rows_of(summed(columns(spark, amount=amounts)), mean_amount(F.lit(len(amounts)))) == [(mean,)]
 
 
-def test_cents_make_a_round_trip(spark):
-    amounts = [None, *(hundredths / 100 for hundredths in range(-3000, 3000)), 99_999_999_999.99]
-    assert rows_of(columns(spark, amount=amounts), from_cents(cents(F.col("amount")))) == [(a,) for a in amounts]
+def test_amounts_make_a_round_trip(spark):
+    amounts = [-1e300, *(hundredths / 100 for hundredths in range(-3000, 3000)), 99_999_999_999.99, 1e21]
+    sums = summed(columns(spark, amount=[None, *amounts]).groupBy("amount")).orderBy("amount")
+    assert rows_of(sums, total_amount()) == [(amount,) for amount in [0.0, *amounts]]
 
 
 @pytest.mark.parametrize("max_blocking", [0.001, 0.01, 0.3])

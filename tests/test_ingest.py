@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from ringledger.jobs import ingest
 from ringledger.jobs.replay import replay_quarantine
 from ringledger.jobs.tables import AUDIT, BROKEN_FILES, CALLS, QUARANTINE, RUN_COUNTS
+from ringledger.jobs.upkeep import storage_use
+from ringledger.plans.inputs import history_store
 from ringledger.schema import CALL_COLUMNS
 from ringledger.sources.store import Store, Transaction
+from ringledger.sources.tables import read_table
 from tests.awkward import awkward_tables
 from tests.builders import ABSENT, at, feed, frame, record
-from tests.comparison import column_of, in_any_order, rows_of
+from tests.comparison import column_of, in_any_order, rows_of, settings
 
 AT_MIDNIGHT = ingest.IngestOptions(run_time=datetime(2024, 5, 15))
 
@@ -78,10 +81,10 @@ def test_calls_at_the_ends_of_the_calendar_can_be_stored_and_replaced(spark, sto
 def test_loading_in_turn_with_a_crash_equals_loading_at_once(spark, store, tmp_path, monkeypatch):
     lines = frame(spark, "raw_calls", awkward_tables()["raw_calls"]).withColumnRenamed("batch_date", "delivery")
     at_once = Store(spark, str(tmp_path / "at_once"))
-    ingest.ingest_pending(at_once, lines, AT_MIDNIGHT)
+    ingest.ingest_deliveries(at_once, lines, AT_MIDNIGHT)
 
     for day in (date(2024, 5, 1), date(2024, 5, 2)):
-        ingest.ingest_pending(store, lines.where(F.col("delivery") <= day), AT_MIDNIGHT)
+        ingest.resume_deliveries(store, lines.where(F.col("delivery") <= day), AT_MIDNIGHT)
     before_crash = contents(store)
 
     def crash(change):
@@ -89,14 +92,61 @@ def test_loading_in_turn_with_a_crash_equals_loading_at_once(spark, store, tmp_p
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Transaction, "commit", crash)
-        ingest.ingest_pending(store, lines, AT_MIDNIGHT)
+        ingest.resume_deliveries(store, lines, AT_MIDNIGHT)
     assert contents(store) == before_crash
 
     for _ in range(2):
-        ingest.ingest_pending(store, lines, AT_MIDNIGHT)
+        ingest.resume_deliveries(store, lines, AT_MIDNIGHT)
         assert contents(store) == contents(at_once)
 
 
+def test_a_delivery_sent_again_is_loaded_and_audited_unless_the_job_is_resuming(spark, store, caplog):
+    first, again = (
+        feed(spark, payloads).withColumnRenamed("batch_date", "delivery")
+        for payloads in ([record("C1")], [record("C1", agent_id="corrected"), record("C2")])
+    )
+    ingest.ingest_deliveries(store, first)
+    ingest.resume_deliveries(store, again)
+    assert "Skipping 1 committed deliveries with 2 lines, from 2024-05-01" in caplog.text
+    assert audit_of(store) == [(1, 1, 0, 1, 1)]
+
+    ingest.ingest_deliveries(store, again)
+    assert sorted(rows_of(store.read(CALLS), "call_id", "agent_id")) == [("C1", "corrected"), ("C2", "A1")]
+    assert audit_of(store) == [(1, 1, 0, 1, 1), (2, 2, 0, 2, 2)]
+
+
+def test_a_load_onto_the_history_writes_only_the_calls_that_it_brings(spark, sample_tables):
+    store, lines = history_store(spark, sample_tables), read_table(spark, sample_tables, "raw_calls")
+    stored = store.read(CALLS).count()
+    loaded = ingest.ingest_run(store, lines.where("batch_date = '2024-05-03'"), "day")
+    ((_, _, _, calls, size),) = audit_of(store)
+    assert sum(column_of(storage_use(store, CALLS), "rows_on_disk")) == stored + calls
+    assert stored + calls - loaded.read(CALLS.superseded).count() == size == loaded.read(CALLS).count() < stored + calls
+
+
+@pytest.mark.parametrize("split_bytes", [2000, 10**8])
+def test_a_quarantined_line_has_its_line_number_however_the_files_are_split(spark, store, tmp_path, split_bytes):
+    (tmp_path / "inbox").mkdir()
+    for name in "abc":
+        lines = ["{" if number in (1, 25, 40) else record(f"{name}{number}") for number in range(1, 41)]
+        (tmp_path / "inbox" / name).write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.minPartitionNum": 1}):
+        rejects = ingest.ingest_lines(spark, str(tmp_path / "inbox"), store.path).read(QUARANTINE)
+    places = rows_of(rejects, F.substring_index("source_file", "/", -1), "ingest_seq")
+    assert sorted(places) == [(name, number) for name in "abc" for number in (1, 25, 40)]
+
+
+def test_a_file_too_large_to_read_is_reported_and_the_others_load(spark, store, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name, content in {"large": f"[{record('C1')}{' ' * 1000}]", "small": f"[{record('C2')}]", "zero": ""}.items():
+        (tmp_path / "inbox" / name).write_text(content)
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 1000}):
+        loaded = ingest.ingest_files(spark, str(tmp_path / "inbox"), store.path)
+    assert column_of(loaded.read(CALLS), "call_id") == ["C2"]
+    broken = rows_of(loaded.read(BROKEN_FILES), F.substring_index("source_file", "/", -1), "reason")
+    assert sorted(broken) == [("large", "too_large"), ("zero", "no_json_array")]
+
+
 def test_run_times_are_shown_on_the_local_clock():
     assert AT_MIDNIGHT.run_timestamp() == "2024-05-15 05:30:00 UTC+05:30"
     zoned = datetime(2024, 5, 15, tzinfo=timezone(timedelta(hours=2)))

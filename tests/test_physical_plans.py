@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from ringledger.operators.validation import judge_lines
+from ringledger.functions.json_text import SECRET
+from ringledger.operators.validation import inspect_lines, judge_lines
 from ringledger.plans import feed, operations, quality, reports
 from ringledger.sources.tables import read_feed
 from tests.comparison import plan_of, settings
@@ -33,20 +34,26 @@ def test_a_report_scans_only_its_columns_and_aggregates_before_the_shuffle(plan,
     assert "partial_count" in text.rpartition("Exchange")[2]
 
 
-def whole_cascade(spark, folder):
-    return judge_lines(read_feed(spark, folder))
+def defective_lines(spark, folder):
+    return inspect_lines(read_feed(spark, folder)).where("defect IS NOT NULL")
 
 
-@pytest.mark.parametrize(
-    "query", [whole_cascade, quality.dedup_keep_latest, feed.late_arrival_profile, feed.rejection_breakdown]
-)
+@pytest.mark.parametrize("query", [defective_lines, quality.dedup_keep_latest, feed.late_arrival_profile])
 def test_filters_do_not_multiply_the_parse_and_nothing_leaves_the_jvm(plan, query):
     text = plan(query)
-    assert text.count('{"_values":[') == 1
-    assert len(re.findall("json_?object_?keys", text, re.IGNORECASE)) == 1
+    assert text.count(f'{{"{SECRET}":[') == 1
+    assert len(re.findall(r"json_?object_?keys\W+payload", text, re.IGNORECASE)) == 1
+    assert text.count("concat_ws(|") == 1
     assert "Python" not in text
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "shuffles"), [("10m", 0), ("-1", 2)])
+def test_the_cascade_shuffles_the_parsed_rows_and_the_repeated_ids_at_most_once(spark, plan, broadcast_bytes, shuffles):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        text = plan(lambda *tables: judge_lines(read_feed(*tables)))
+    assert text.count("Exchange hashpartitioning") == shuffles and "from_json" not in text
+
+
 def test_shift_attribution_does_not_shuffle_the_calls(plan):
     text = plan(operations.shift_attribution)
     assert "BroadcastHashJoin" in text and text.count("Exchange hashpartitioning") == 1

@@ -1,16 +1,20 @@
 """The operators that exist for hot keys and large tables, against brute force."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from ringledger.analytics import agents
+from ringledger.analytics.resends import link_resent_calls
+from ringledger.models.scorecard import MAX_BROADCAST_BYTES, Scorecard
 from ringledger.operators import running
 from ringledger.operators.components import connected_components, links_by
-from ringledger.operators.keys import FEW_KEYS, having_keys, maybe_having_keys
+from ringledger.operators.dedup import mark_first
+from ringledger.operators.keys import FEW_KEYS, MAX_FILTER_WORDS, having_keys, maybe_having_keys
 from ringledger.scratch import Scratch
-from tests.builders import columns
+from tests.builders import DAY, columns, frame
 from tests.comparison import column_of, plan_of, rows_of, settings
 
 
@@ -90,3 +94,53 @@ def test_the_key_filter_loses_no_match_and_drops_most_other_rows(spark):
     exact = having_keys(rows, wanted, "key", key_count=FEW_KEYS + 1)
     assert "bit_or" in plan_of(exact)
     assert set(column_of(exact, "key")) == set(keys[:600])
+
+    assert set(column_of(having_keys(rows, wanted, "key", 100 * MAX_FILTER_WORDS), "key")) == set(keys[:600])
+
+
+@pytest.fixture
+def without_adaptive_help(spark):
+    """Many partitions, short slices, and neither broadcasts nor Spark's own handling of skew."""
+    changes = {
+        running.SLICE_ROWS_SETTING: "100",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with settings(spark, changes):
+        yield
+
+
+def evenly_computed(result, *names):
+    """The rows of a result of which no task made a tenth, although a third shared a key."""
+    rows = rows_of(result, F.spark_partition_id(), *names)
+    assert max(Counter(task for task, *_ in rows).values()) < len(rows) / 10
+    return [tuple(values) for _, *values in rows]
+
+
+@pytest.mark.usefixtures("without_adaptive_help")
+class TestHotKeysAreSplit:
+    def test_in_deduplication(self, spark, lopsided):
+        rows = evenly_computed(mark_first(as_frame(spark, lopsided), ["key"], ["position"]), "position", "is_first")
+        firsts = {key: position for key, position, _ in sorted(lopsided, key=lambda row: -row[1])}
+        assert sorted(rows) == sorted((position, position == firsts[key]) for key, position, _ in lopsided)
+
+    def test_in_scoring(self, spark, lopsided):
+        levels = columns(spark, factor=["key"], level=["hot"], evidence=[2.0])
+        model = Scorecard("gaussian", 1.0, {"key": 1.0}, {"key": MAX_BROADCAST_BYTES + 1}, levels)
+        rows = evenly_computed(model.predict(as_frame(spark, lopsided)), "position", "prediction")
+        assert sorted(rows) == sorted((position, 3.0 if key == "hot" else 1.0) for key, position, _ in lopsided)
+
+    def test_in_shift_attribution(self, spark, lopsided, monkeypatch):
+        monkeypatch.setattr(agents, "MAX_BROADCAST_SHIFTS", 0)
+        shift = {"shift_id": 1, "agent_id": "hot", "valid_from": DAY, "start_hour": 9, "length_hours": 1}
+        calls = as_frame(spark, lopsided).withColumns({"agent_id": F.col("key"), "call_hour": F.lit(9)})
+        attributed = agents.with_shift(calls.withColumn("call_date", F.lit(DAY)), frame(spark, "agent_shifts", [shift]))
+        rows = evenly_computed(attributed, "position", "shift_id")
+        assert sorted(rows) == sorted((position, 1 if key == "hot" else None) for key, position, _ in lopsided)
+
+    def test_in_linking_resent_calls(self, spark):
+        shared = ["'A1' AS agent_id", "if(id < 1000, -1, id div 2) AS customer_phone", "0 AS start_time"]
+        linked = link_resent_calls(spark.range(3000).selectExpr("id AS call_id", *shared))
+        rows = evenly_computed(linked, "call_id", "group_call_id", "group_size")
+        assert sorted(rows) == [(at, 0, 1000) if at < 1000 else (at, at - at % 2, 2) for at in range(3000)]

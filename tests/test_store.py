@@ -1,21 +1,22 @@
 """Commits, partitions, upserts and scratch folders."""
 
 import os
+import shutil
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from ringledger.jobs.upkeep import compact, stale_folders
+from ringledger.jobs.upkeep import compact, maintain, stale_folders, storage_use
 from ringledger.scratch import Scratch, shared_folder
 from ringledger.sources.files import FileSystem
-from ringledger.sources.store import CommitConflict, Table
-from ringledger.sources.upsert import Upsert
+from ringledger.sources.store import CommitConflict, Table, Transaction
+from ringledger.sources.upsert import stored_rows, upsert
 from tests.builders import columns
-from tests.comparison import plan_of, rows_of
+from tests.comparison import plan_of, rows_of, settings
 
-NOTES = Table("notes", {"key": "string", "day": "date", "text": "string"}, partition="day")
+NOTES = Table("notes", {"key": "string", "day": "date", "text": "string"}, partition="day", key="key")
 MONDAY, TUESDAY, FRIDAY = date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 5)
 
 
@@ -25,8 +26,7 @@ def notes(spark, *rows):
 
 def upserted(store, *rows):
     change = store.begin()
-    with Scratch(store.spark) as scratch:
-        Upsert.plan(change, NOTES, "key", notes(store.spark, *rows), scratch).write()
+    upsert(change, NOTES, notes(store.spark, *rows))
     return change
 
 
@@ -66,10 +66,42 @@ def test_an_upsert_moves_keys_between_dates_and_leaves_other_dates_alone(spark,
     for _ in range(2):
         upserted(store, *arriving).commit()
         assert sorted(rows_of(store.read(NOTES)), key=repr) == sorted([*arriving, *stored[2:]], key=repr)
+    compact(store, [NOTES])
+    assert sorted(rows_of(store.read(NOTES)), key=repr) == sorted([*arriving, *stored[2:]], key=repr)
     assert store.read(NOTES, {"2024-01-05"}).inputFiles() == friday_files
     assert not any("2024-01-01" in path for path in store.read(NOTES).inputFiles())
 
 
+def test_an_upsert_shuffles_only_the_keys_of_stored_rows(spark, store):
+    store.write(NOTES, notes(spark, ("a", MONDAY, "old"), ("b", MONDAY, "kept")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        outdated = stored_rows(store.snapshot(), NOTES, notes(spark, ("a", MONDAY, "new")))
+        plan = plan_of(outdated.select("key", "day", "write"))
+    assert "SortMergeJoin" in plan and "ReadSchema: struct<key:string>" in plan and "text#" not in plan
+
+
+def test_maintenance_frees_superseded_rows_only_after_its_commit(spark, store, monkeypatch):
+    store.write(NOTES, notes(spark, ("a", MONDAY, "old"), ("b", TUESDAY, "kept")))
+    upserted(store, ("a", TUESDAY, "new")).commit()
+    rows = [("a", TUESDAY, "new"), ("b", TUESDAY, "kept")]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Transaction, "commit", lambda change: 1 / 0)
+        maintain(spark, store.path, [NOTES])
+    assert sorted(rows_of(store.read(NOTES))) == rows
+    for _ in range(2):
+        assert maintain(spark, store.path, [NOTES]) == []
+        assert sorted(rows_of(store.read(NOTES))) == rows
+        assert rows_of(storage_use(store, NOTES)) == [(TUESDAY, 2, 1)]
+
+
+def test_maintenance_only_lists_the_folders_that_another_application_wrote(spark, store, tmp_path):
+    for text in ("old", "new"):
+        store.write(NOTES, notes(spark, ("a", MONDAY, text)))
+    foreign = shutil.copytree(store.path, tmp_path / "foreign")
+    (left,) = maintain(spark, str(foreign), [NOTES])
+    assert "write=v1-" in left and os.listdir(left)
+
+
 def test_a_filter_on_the_date_reads_only_that_folder(spark, store):
     store.write(NOTES, notes(spark, ("a", MONDAY, "one"), ("b", TUESDAY, "two")))
     monday = store.read(NOTES).where(F.col("day") == MONDAY)

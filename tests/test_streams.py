@@ -2,7 +2,9 @@
 
 import os
 import random
-from itertools import groupby
+from datetime import timedelta
+from itertools import groupby, product
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from ringledger.jobs.tables import AUDIT, QUARANTINE
 from ringledger.plans import streams_sql
-from ringledger.sources.store import Transaction
+from ringledger.sources.store import Snapshot, Transaction, partition_of
 from ringledger.sources.tables import read_table
 from ringledger.streaming.corrections import CorrectedAgentTotals
 from ringledger.streaming.events import CallDurations, EventTable
@@ -18,7 +20,7 @@ from ringledger.streaming.feed import CallIngest, FaultMonitor
 from ringledger.streaming.sessions import RedialSessions
 from ringledger.streaming.windows import DropAlerts, LiveConnectRate
 from tests.awkward import awkward_tables
-from tests.builders import arrow_table, at, event
+from tests.builders import DAY, arrow_table, at, call, event
 from tests.comparison import assert_matches_sql, column_of, rows_of
 
 
@@ -123,3 +125,38 @@ def test_a_late_dial_joins_two_sessions_across_midnight(deliver):
     assert column_of(deliver(job, dials[:4]), "dials") == [2, 2]
     joined = rows_of(deliver(job, dials[3:]), "first_start", "last_start", "dials")
     assert joined == [(at(midnight - 1900), at(midnight + 1900), 5)]
+
+
+def test_totals_go_on_after_a_huge_amount_and_are_exact_once_it_is_corrected(deliver):
+    job, first = CorrectedAgentTotals(), {"batch_date": DAY, "backfill_seq": 1}
+    calls = [call("C1", **first), call("C2", amount_promised=1e36, **first)]
+    assert column_of(deliver(job, calls), "total_amount") == [1e36]
+    correction = call("C2", amount_promised=0.01, batch_date=DAY + timedelta(1), backfill_seq=2)
+    assert column_of(deliver(job, [correction]), "total_amount") == [10.51]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [CallDurations(), LiveConnectRate(), DropAlerts(), RedialSessions(), CorrectedAgentTotals()],
+    ids=lambda job: job.name,
+)
+def test_a_small_batch_touches_only_its_own_partitions_and_leaves_no_state(store, deliver, monkeypatch, job):
+    def rows(first_id, days):
+        return [
+            event(number, kind, 86_400 * day, call_id=f"C{day}", batch_date=DAY, backfill_seq=-number)
+            for number, (day, kind) in enumerate(product(days, ("started", "ended")), first_id)
+        ]
+
+    def noting_scan(snapshot, table, folders):
+        touched.setdefault(table.name, set()).update(map(partition_of, folders))
+        return scan(snapshot, table, folders)
+
+    deliver(job, rows(0, range(20)))
+    scan = Snapshot._scan
+    monkeypatch.setattr(Snapshot, "_scan", noting_scan)
+    monkeypatch.setattr(type(job), "result", lambda job, snapshot: [snapshot.added(table) for table in job.tables])
+    for number in (1, 2):
+        touched = {}
+        deliver(job, rows(100 * number, [number, 19]))
+        assert all(len(touched[table.name]) <= 2 for table in job.tables)
+    assert not Path(job.checkpoint_path(store), "state").exists()

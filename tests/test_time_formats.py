@@ -22,8 +22,8 @@ def test_every_format_is_recognised_and_gives_utc(spark):
         *("2024-03-13T02:30:00", "2024-03-13 02:30:00", "2024-03-13T02:30:00Z"),
         *("2024-03-13T08:00:00+05:30", "2024-03-12 23:00:00-03:30"),
         *("2024-03-13T02:30:00.0", "2024-03-13 02:30:00.000000", "2024-03-13T02:30:00.000Z"),
-        *("2024-03-13 02:30", "2024/03/13 02:30:00", "13/03/2024 02:30:00", "03/13/2024 02:30:00"),
-        *("13/03/2024 02:30", "03/13/2024 02:30", "13-03-2024 02:30:00", "2024-03-13", "1710297000", "1710297000000"),
+        *("2024-03-13 02:30", "2024/03/13 02:30:00", "03/13/2024 02:30:00", "13/03/2024 02:30:00"),
+        *("03/13/2024 02:30", "13/03/2024 02:30", "13-03-2024 02:30:00", "2024-03-13", "1710297000", "1710297000000"),
     ]
     expected = [(name, datetime(2024, 3, 13) if name == "yyyy-MM-dd" else MOMENT) for name in CANDIDATE_FORMATS]
     assert guessed(spark, [[text] for text in spellings]) == expected
@@ -41,7 +41,7 @@ def test_an_odd_first_value_decides_only_under_the_first_policy(spark):
 
 
 def test_a_delivery_without_any_time_has_no_format(spark):
-    assert guessed(spark, [["soon", "2024-02-30T10:00:00"]]) == [(None, None)] * 2
+    assert guessed(spark, [["soon", "2024-02-30T10:00:00", "01/01/0000 10:00"]]) == [(None, None)] * 3
 
 
 def test_the_sample_feed_is_found_to_use_the_declared_format(spark, sample_tables):
