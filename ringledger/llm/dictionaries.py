@@ -6,14 +6,13 @@ the same frequent segments, and each adds those that cover its own kind of text
 """
 
 from collections.abc import Sequence
-from itertools import compress, takewhile
+from itertools import compress, islice
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 # Writing down a match costs about four bytes, so shorter ones than this save next to nothing.
 SHORTEST_MATCH = 6
-_MATCH_COST = 4
 _LONGEST_SEGMENT = 14
 _FREQUENT_SEGMENTS = 400
 
@@ -58,31 +57,32 @@ class SegmentCounts:
         self._used, self._users, self._counts = np.hstack(uses)
 
     def frequent(self, texts: np.ndarray) -> bytes:
-        """The starts of words that would save most in the texts that a mask selects."""
+        """The most frequent starts of words in the texts that a mask selects.
+
+        They are just long enough to match, so none can match inside a word and hide a telling segment there.
+        """
         uses = np.bincount(self._used, self._counts * texts[self._users])
-        savings = uses * [len(segment) - _MATCH_COST for segment in self._segments]
-        best: dict[bytes, bytes] = {}
-        for number in (-savings).argsort(kind="stable")[:_FREQUENT_SEGMENTS]:
-            best.setdefault(self._segments[number][:SHORTEST_MATCH], self._segments[number].rstrip())
-        return b"\n".join(best.values())
+        segments = (self._segments[number] for number in (-uses).argsort(kind="stable") if uses[number])
+        starts = (segment for segment in segments if len(segment) == len(segment.rstrip()) == SHORTEST_MATCH)
+        return b"\n".join(islice(starts, _FREQUENT_SEGMENTS))
 
     def train(self, own: np.ndarray, others: np.ndarray, max_bytes: int) -> bytes:
         """The content of a dictionary for the texts that the mask ``own`` selects, against the ``others``.
 
-        A compressor also matches parts of an entry, so an entry ends before any part that the others use too.
+        A compressor also matches parts of an entry, so an entry ends before a part that the others use more
+        often than its start.
         """
         if not own.any() or not others.any():
             return b""
         ours, theirs = (b"".join(compress(self._texts, mask)) for mask in (own, others))
 
-        def is_telling(part: bytes) -> bool:
-            return ours.count(part) / len(ours) >= _LEAST_LIFT * theirs.count(part) / len(theirs)
-
         entries = []
         for segment in self._cover(own, others, max_bytes):
-            parts = (segment[end - SHORTEST_MATCH : end] for end in range(SHORTEST_MATCH, len(segment) + 1))
-            if telling := len(list(takewhile(is_telling, parts))):
-                entries.append(segment[: SHORTEST_MATCH + telling - 1])
+            end, tolerated = SHORTEST_MATCH, theirs.count(segment[:SHORTEST_MATCH])
+            if ours.count(segment[:end]) / len(ours) >= _LEAST_LIFT * tolerated / len(theirs):
+                while end < len(segment) and theirs.count(segment[end + 1 - SHORTEST_MATCH : end + 1]) <= tolerated:
+                    end += 1
+                entries.append(segment[:end])
         return b"\n".join(dict.fromkeys(entries))
 
     def _cover(self, own: np.ndarray, others: np.ndarray, max_bytes: int) -> list[bytes]:

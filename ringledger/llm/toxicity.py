@@ -13,7 +13,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ringledger.llm.corpus import Workspace, id_and_bytes, tuck, untuck, utf8
@@ -30,8 +30,9 @@ _MARGINS = (1, 2, 3, 4, 6)
 _FOLDS = 5
 _RIDGE = 0.05
 
-# zstandard stores a block as it is unless that saves several bytes. This tail makes sure that it does.
-_TAIL = bytes(32)
+# zstandard stores a block as it is unless compressing saves several bytes, and it gives a short input so
+# small a hash table that it overlooks matches. This tail prevents both.
+_TAIL = bytes(1024)
 
 
 @dataclass(frozen=True)
@@ -59,13 +60,20 @@ def train_toxicity(
     """Fit a model to the texts of the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     It learns from a repeatable random sample of whole texts: of each kind at most ``max_rows`` and
-    ``max_bytes``. Null ids and other labels are ignored, an id marked both ways is toxic, and copies count
-    once. Without examples of both kinds, every text gets the same score, at most 0.5.
+    ``max_bytes``. The share of toxic texts is taken from all labels. Null ids and other labels are ignored,
+    an id marked both ways is toxic, and copies count once. Without examples of both kinds, every text gets
+    the same score, at most 0.5.
     """
-    sample = _sample(documents, labels, max_rows, max_bytes)
+    marked = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    with Workspace(documents.sparkSession) as workspace:
+        known, measured = workspace.save_and_measure(
+            marked.join(documents.select("doc_id").distinct(), "doc_id", "left_semi"), share=F.avg("toxic")
+        )
+        sample = _sample(documents, known, max_rows, max_bytes)
     # The lowest shingle hash is the same for a text and for most of its near copies.
     distinct = {(row.toxic, *Similarity().shingles(bytes(row.content))[:1]): row for row in sample}.values()
-    return fit([bytes(row.content) for row in distinct], [row.toxic for row in distinct], dictionary_bytes)
+    contents, toxic = [bytes(row.content) for row in distinct], [row.toxic for row in distinct]
+    return fit(contents, toxic, measured["share"], dictionary_bytes)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = TOXIC_SCORE) -> DataFrame:
@@ -83,8 +91,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     return untuck(scored, score="score", predicted=(F.col("score") >= threshold).cast("int"))
 
 
-def fit(contents: Sequence[bytes], labels: Sequence[int], dictionary_bytes: int) -> ToxicityModel:
-    """Fit a model to texts in memory. Calibration sees each text through dictionaries that were not made from it."""
+def fit(contents: Sequence[bytes], labels: Sequence[int], toxic_share: float, dictionary_bytes: int) -> ToxicityModel:
+    """Fit a model to a sample of a corpus with this share of toxic texts.
+
+    Calibration sees each text through dictionaries that were not made from it.
+    """
     texts, is_toxic = [normalized(content) for content in contents], np.array(labels, bool)
     if is_toxic.all() or not is_toxic.any():
         return ToxicityModel(b"", b"", _MARGINS[0], (-float(np.log1p((~is_toxic).sum())), 0.0, 0.0, 0.0))
@@ -103,7 +114,9 @@ def fit(contents: Sequence[bytes], labels: Sequence[int], dictionary_bytes: int)
     for fold in range(_FOLDS):
         savings += window_savings(list(compress(texts, folds == fold)), *dictionaries(folds != fold))
         truth += is_toxic[folds == fold].tolist()
-    _, weights, margin = min((*_calibrate(_features(savings, margin), np.array(truth)), margin) for margin in _MARGINS)
+    stands_for = np.where(truth, toxic_share / is_toxic.mean(), (1 - toxic_share) / (1 - is_toxic.mean()))
+    fits = [(*_calibrate(_features(savings, margin), np.array(truth), stands_for), margin) for margin in _MARGINS]
+    _, weights, margin = min(fits)
     return ToxicityModel(*dictionaries(True), margin, weights)
 
 
@@ -142,14 +155,14 @@ def _features(savings: Sequence[np.ndarray], margin: int) -> np.ndarray:
     return features
 
 
-def _calibrate(features: np.ndarray, truth: np.ndarray) -> tuple[float, tuple[float, ...]]:
-    """Fit a logistic curve by Newton's method. Return its loss and its weights."""
+def _calibrate(features: np.ndarray, truth: np.ndarray, stands_for: np.ndarray) -> tuple[float, tuple[float, ...]]:
+    """Fit a logistic curve to weighted examples by Newton's method. Return its loss and its weights."""
     weights = np.zeros(features.shape[1])
     for _ in range(30):
         chance = _logistic(features @ weights)
-        curvature = (features.T * chance * (1 - chance)) @ features + _RIDGE * np.eye(len(weights))
-        weights -= np.linalg.solve(curvature, features.T @ (chance - truth) + _RIDGE * weights)
-    loss = np.logaddexp(0, np.where(truth, -1, 1) * (features @ weights)).sum()
+        curvature = (features.T * stands_for * chance * (1 - chance)) @ features + _RIDGE * np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, features.T @ (stands_for * (chance - truth)) + _RIDGE * weights)
+    loss = np.logaddexp(0, np.where(truth, -1, 1) * (features @ weights)) @ stands_for
     return float(loss), tuple(weights.tolist())
 
 
@@ -157,20 +170,18 @@ def _logistic(logit: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logit))
 
 
-def _sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> list:
+def _sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> list[Row]:
     """Draw the ids from the labels first, so that the corpus is scanned once and not shuffled."""
-    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    present = known.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-    by_chance = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"))
-    drawn = present.withColumn("rank", F.row_number().over(by_chance)).where(F.col("rank") <= max_rows)
-    with Workspace(documents.sparkSession) as workspace:
-        texts = id_and_bytes(documents).join(F.broadcast(workspace.save(drawn)), "doc_id")
-        fitting = texts.where(F.length("content") <= max_bytes)
-        so_far = F.sum(F.length("content")).over(Window.partitionBy("toxic").orderBy("rank"))
-        sample = (
-            fitting.groupBy("toxic", "rank")
-            .agg(F.min("content").alias("content"))
-            .withColumn("bytes_so_far", so_far)
-            .where(F.col("bytes_so_far") <= max_bytes)
-        )
-        return sorted(sample.collect())
+    ranked = labels.withColumn("rank", F.xxhash64("doc_id"))
+    ordinary, toxic = (ranked.where(F.col("toxic") == label).orderBy("rank").limit(max_rows) for label in (0, 1))
+    so_far = F.sum(F.length("content")).over(Window.partitionBy("toxic").orderBy("rank"))
+    sample = (
+        id_and_bytes(documents)
+        .where(F.length("content") <= max_bytes)
+        .join(F.broadcast(ordinary.unionByName(toxic)), "doc_id")
+        .groupBy("toxic", "rank")
+        .agg(F.min("content").alias("content"))
+        .withColumn("bytes_so_far", so_far)
+        .where(F.col("bytes_so_far") <= max_bytes)
+    )
+    return sorted(sample.collect())

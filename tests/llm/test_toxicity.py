@@ -21,7 +21,7 @@ def insulting(count, seed):
 @pytest.fixture(scope="module")
 def model():
     texts = [insulting(100, seed) if seed % 4 == 0 else prose(100, seed) for seed in range(200)]
-    return toxicity.fit([text.encode() for text in texts], [seed % 4 == 0 for seed in range(200)], 1000)
+    return toxicity.fit([text.encode() for text in texts], [seed % 4 == 0 for seed in range(200)], 0.25, 1000)
 
 
 def test_the_dictionaries_differ_in_what_sets_toxic_text_apart(model):
