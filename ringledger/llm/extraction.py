@@ -5,9 +5,10 @@ Blocks that are too short to judge stay undecided. The second pass gives those t
 nearest decided neighbours, since both articles and boilerplate come in runs.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,6 +42,11 @@ class Label(Enum):
     UNSURE = "unsure"
 
 
+class _Neighbour(NamedTuple):
+    is_good: bool
+    container: int | None
+
+
 @dataclass(frozen=True)
 class BlockRules:
     """The thresholds of the first pass. Lengths are in characters."""
@@ -111,22 +117,24 @@ def _judge(block: Block, rules: BlockRules) -> Label:
 def _inherit(blocks: Sequence[Block], labels: Sequence[Label], in_article: bool) -> Iterator[bool]:
     """The second pass: say which blocks stay. The edge of an article is a good neighbour, that of a page a bad one.
 
-    Where the two neighbours disagree, a block stays if it is likely prose or lies in an article. A heading
-    goes with what follows it.
+    Where the two neighbours disagree, a heading goes with what follows it. Another block stays if it is
+    likely prose, lies in an article, or shares its container with the good neighbour.
     """
-    edge = Label.GOOD if in_article else Label.BAD
-    before = list(_last_decided(labels, edge))
-    after = list(_last_decided(reversed(labels), edge))[::-1]
+    edge = _Neighbour(in_article, None)
+    before = list(_last_decided(blocks, labels, edge))
+    after = list(_last_decided(blocks[::-1], labels[::-1], edge))[::-1]
     for place, (block, label, above, below) in enumerate(zip(blocks, labels, before, after)):
-        if above is below:
-            yield above is Label.GOOD or (in_article and label is Label.LIKELY)
+        if above.is_good == below.is_good:
+            yield above.is_good or (in_article and label is Label.LIKELY)
         elif block.is_heading:
-            yield below is Label.GOOD or (in_article and place == 0)
+            yield below.is_good or (in_article and place == 0)
         else:
-            yield in_article or label is Label.LIKELY
+            has_good_sibling = block.container is not None and _Neighbour(True, block.container) in (above, below)
+            yield in_article or label is Label.LIKELY or has_good_sibling
 
 
-def _last_decided(labels: Iterable[Label], decided: Label) -> Iterator[Label]:
-    for label in labels:
-        decided = label if label in (Label.GOOD, Label.BAD) else decided
+def _last_decided(blocks: Sequence[Block], labels: Sequence[Label], decided: _Neighbour) -> Iterator[_Neighbour]:
+    for block, label in zip(blocks, labels):
+        if label in (Label.GOOD, Label.BAD):
+            decided = _Neighbour(label is Label.GOOD, block.container)
         yield decided

@@ -9,6 +9,7 @@ from collections import Counter
 from dataclasses import dataclass
 from enum import Enum
 from html import unescape
+from itertools import count
 
 
 def _names(text: str) -> frozenset[str]:
@@ -21,6 +22,7 @@ _BLOCK_TAGS = _names("""
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table
     tbody td tfoot th thead tr ul""")
 _HEADING_TAGS = _names("h1 h2 h3 h4 h5 h6")
+_CONTAINER_TAGS = _names("article div main section")
 # Elements without content.
 _VOID_TAGS = _names("area base br col embed hr img input link meta param source track wbr")
 # Elements whose content is not markup, and those whose content is not text for the reader.
@@ -65,12 +67,16 @@ class Region(Enum):
 
 @dataclass(frozen=True, slots=True)
 class Block:
-    """A run of text between block-level tags, with its white space collapsed. It is never empty."""
+    """A run of text between block-level tags, with its white space collapsed. It is never empty.
+
+    Blocks have the same ``container`` if the same division or section is the nearest around them.
+    """
 
     text: str
     link_density: float
     is_heading: bool
     region: Region
+    container: int | None
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -101,6 +107,8 @@ class _Page:
         self._open: list[tuple[str, Region]] = [("", Region.UNMARKED)]
         self._open_count: Counter[str] = Counter()
         self._open_blocks = [""]
+        self._open_containers: list[int | None] = [None]
+        self._container_numbers = count()
         self._runs: list[tuple[str, bool]] = []
         self._region: Region | None = None
         self._follows_break = False
@@ -133,6 +141,8 @@ class _Page:
         self._open_count[name] += 1
         if name in _BLOCK_TAGS:
             self._open_blocks.append(name)
+        if name in _CONTAINER_TAGS:
+            self._open_containers.append(next(self._container_numbers))
 
     def close(self, name: str) -> None:
         if name == "p":
@@ -144,6 +154,8 @@ class _Page:
             if inner in _BLOCK_TAGS:
                 self.end_block()
                 self._open_blocks.pop()
+            if inner in _CONTAINER_TAGS:
+                self._open_containers.pop()
 
     def end_block(self) -> None:
         if self._region:
@@ -151,7 +163,7 @@ class _Page:
             linked = "".join(text for text, is_link in self._runs if is_link).split()
             link_density = sum(map(len, linked)) / sum(map(len, words)) if linked else 0.0
             is_heading = self._open_blocks[-1] in _HEADING_TAGS
-            self.blocks.append(Block(" ".join(words), link_density, is_heading, self._region))
+            self.blocks.append(Block(" ".join(words), link_density, is_heading, self._region, self._open_containers[-1]))
         self._runs, self._region = [], None
 
 
@@ -159,6 +171,8 @@ def _region_of(name: str, attributes: str, around: Region) -> Region:
     words, is_hidden = _hints(attributes) if attributes and name not in ("html", "body") else (frozenset(), False)
     if around is Region.UNREAD or name in _UNREAD_TAGS or is_hidden:
         return Region.UNREAD
+    if name == "main":
+        return Region.ARTICLE
     if around in (Region.FURNITURE, Region.ARTICLE_HEADER):
         return around
     if marks := words & _FURNITURE_WORDS | {name} & _FURNITURE_TAGS:

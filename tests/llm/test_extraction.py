@@ -23,6 +23,8 @@ LINKS = "<ul><li><a href='/a'>Home</a><li><a href='/b'>News and more</a></ul>"
         (f"<p>{LONG}<p>{OTHER[:100]}{LINKS}<p>{LONG[:100]}{LINKS}", [LONG, OTHER[:100]]),
         (f"{LINKS}<p>{OTHER[:100]}</p>", [OTHER[:100]]),
         (f"<p><a href=x>{OTHER}</a><p>{LONG} <a href=x>See</a>", [LONG + " See"]),
+        (f"<div>Log in</div><div><p>First.<p>{LONG}<p>Last.</div><div>Contact</div>", ["First.", LONG, "Last."]),
+        (f"<form><p>{OTHER}<main><p>Short.</main></form>", ["Short."]),
         (LINKS, []),
     ],
 )
