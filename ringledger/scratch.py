@@ -4,7 +4,11 @@ A result that is read several times, or that ends an iteration, is written as Pa
 cache it outlives any executor, cuts the lineage, and tells the optimizer its true size.
 """
 
+import atexit
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -13,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from ringledger.session import is_local
 from ringledger.sources.files import SUCCESS_MARKER, FileSystem
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return ``spark.checkpoint.dir``. Only a local session may fall back on a temporary folder."""
@@ -22,18 +28,22 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ringledger-"))
+    temporary = tempfile.TemporaryDirectory(prefix="ringledger-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 
 class Scratch:
     """A new folder of its own inside the shared folder.
 
-    It is removed when the application ends or, if used in a ``with`` block, when the block does.
+    It is removed at the end of its own ``with`` block, of a ``scratch_scope``, or else of the application.
     """
 
     def __init__(self, spark: SparkSession):
         self._folder, self._discard = FileSystem(spark).make_temporary_folder(shared_folder(spark))
+        if scope := _scope.get():
+            scope.push(self)
 
     def __enter__(self) -> "Scratch":
         return self
@@ -59,11 +69,22 @@ class Scratch:
         return saved, observation.get
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove all scratch tables made in the block when it ends. Results that read them must be used up by then.
+
+    A long-lived session should run each query in such a block.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return an unused shared path that lasts as long as the application."""
+    """Return an unused shared path that lasts as long as a ``Scratch``."""
     return Scratch(spark).path(label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table that lasts as long as the application."""
+    """Compute ``rows`` once into a table that lasts as long as a ``Scratch``."""
     return Scratch(rows.sparkSession).save(rows)

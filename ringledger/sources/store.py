@@ -199,12 +199,16 @@ class Transaction(Snapshot):
 
 
 class Store:
-    """The tables under one path. The path need not exist before the first commit."""
+    """The tables under one path. The path need not exist before the first commit.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A store that has seen a commit, or is given a ``known_version``, looks on from there and lists no others.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, known_version: int = 0):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.files = FileSystem(spark)
+        self._known_version = known_version
 
     def commit_path(self, version: int) -> str:
         """The file that records a commit."""
@@ -212,7 +216,12 @@ class Store:
 
     def latest_version(self) -> int:
         """The number of the latest commit, counting from 1, or 0 if there is none."""
-        return max((int(name.removesuffix(".json")) for name in self.files.names(f"{self.path}/_commits")), default=0)
+        if not self.files.exists(self.commit_path(self._known_version)):
+            names = self.files.names(f"{self.path}/_commits")
+            self._known_version = max((int(name.removesuffix(".json")) for name in names), default=0)
+        while self.files.exists(self.commit_path(self._known_version + 1)):
+            self._known_version += 1
+        return self._known_version
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest commit, or an earlier one. Later commits do not change what it reads."""

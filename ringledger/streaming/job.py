@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ringledger.jobs.upkeep import compact
 from ringledger.schema import ddl
-from ringledger.scratch import Scratch
+from ringledger.scratch import Scratch, scratch_scope
 from ringledger.session import default_settings, is_local
 from ringledger.sources.store import Partitions, Snapshot, Store, Table, Transaction
 from ringledger.sources.tables import SOURCE_COLUMNS
@@ -30,11 +31,13 @@ class StreamJob(ABC):
     """Watches an inbox of Parquet files with the schema of the table ``source``, and keeps ``tables``.
 
     A job has a store to itself. The stream's checkpoint lies inside it, so the two cannot drift apart.
+    The tables are compacted after every ``compact_every`` micro-batches, so their folders do not pile up.
     """
 
     name: ClassVar[str]
     source: ClassVar[str]
     tables: ClassVar[Sequence[Table]]
+    compact_every: ClassVar[int] = 100
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The stateless steps on each row. What a job must remember, it keeps in its tables."""
@@ -59,7 +62,7 @@ class StreamJob(ABC):
             self.prepare(reader.parquet(inbox))
             .writeStream.option("checkpointLocation", self.checkpoint_path(store))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(partial(self._commit_batch, store.path))
+            .foreachBatch(partial(self._commit_batch, store))
         )
         with default_settings(store.spark, _stream_settings(store.spark)):
             return writer.start()
@@ -72,14 +75,16 @@ class StreamJob(ABC):
         """Where Spark keeps the stream's offsets and state."""
         return f"{store.path}/_streams/{self.name}"
 
-    def _commit_batch(self, store_path: str, batch: DataFrame, number: int) -> None:
-        change = Store(batch.sparkSession, store_path).begin()
+    def _commit_batch(self, store: Store, batch: DataFrame, number: int) -> None:
+        change = Store(batch.sparkSession, store.path, store.latest_version()).begin()
         if number <= change.marks.get(self.name, -1):
             return
-        with Scratch(batch.sparkSession) as scratch:
-            self.write(change, batch, scratch)
+        with scratch_scope():
+            self.write(change, batch, Scratch(batch.sparkSession))
         change.marks[self.name] = number
         change.commit()
+        if (number + 1) % self.compact_every == 0:
+            compact(change.store, self.tables)
 
 
 def add_counts(

@@ -3,11 +3,10 @@
 import json
 import math
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 
-from ringledger.sources.tables import SOURCE_COLUMNS
-
 
 def rows_of(frame, *columns):
     """A DataFrame's rows as tuples, in its own order."""
@@ -49,8 +48,8 @@ def settings(spark, changes):
 def run_duckdb(folder, statement):
     """Run SQL on the source tables in a folder, and return an Arrow table."""
     with duckdb.connect() as connection:
-        for name in SOURCE_COLUMNS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(statement).to_arrow_table()
 
 

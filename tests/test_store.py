@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringledger.jobs.upkeep import compact, maintain, stale_folders, storage_use
-from ringledger.scratch import Scratch, shared_folder
+from ringledger.scratch import Scratch, materialize, scratch_scope, shared_folder
+from ringledger.session import run_together
 from ringledger.sources.files import FileSystem
 from ringledger.sources.store import CommitConflict, Table, Transaction
 from ringledger.sources.upsert import stored_rows, upsert
@@ -144,6 +145,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     assert FileSystem(spark).exists(shared_folder(spark))
 
 
+def test_a_scope_frees_the_tables_made_within_it_on_any_thread(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope():
+        inside = [materialize(spark.range(1)), *run_together(spark, lambda: materialize(spark.range(1)))]
+    assert [FileSystem(spark).exists(rows.inputFiles()[0]) for rows in (outside, *inside)] == [True, False, False]
+
+
 def test_discarding_a_temporary_folder_spares_what_was_there_before(spark, tmp_path):
     (tmp_path / "mine").write_text("kept")
     _, discard = FileSystem(spark).make_temporary_folder(str(tmp_path))

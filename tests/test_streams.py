@@ -103,6 +103,13 @@ def test_a_call_is_published_as_soon_as_its_second_event_arrives(deliver):
     assert rows_of(deliver(job, [event(1, "started")]), "status", "call_duration_seconds") == [("complete", 90.0)]
 
 
+def test_a_stream_compacts_its_tables_now_and_then(store, deliver, monkeypatch):
+    monkeypatch.setattr(CallDurations, "compact_every", 2)
+    for number, kind in enumerate(["started", "ended"]):
+        calls = deliver(CallDurations(), [event(number, kind)])
+    assert column_of(calls, "status") == ["complete"] and len(calls.inputFiles()) == 1
+
+
 def test_a_file_written_long_ago_is_read_when_it_is_moved_in(deliver, tmp_path):
     job, delayed = EventTable(), tmp_path / "delayed.parquet"
     deliver(job, [event(2)])
