@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from ringledger.scratch import Scratch
 from ringledger.session import default_settings
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 _LEAN_ON_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -27,9 +29,10 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a table that has too few splits to occupy the cores. A large table is not shuffled."""
+    """Deal out a table so small that Spark would read it in fewer splits than there are cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.repartition(cores) if estimated_bytes < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
 def utf8(text: str | Column = "text") -> Column:

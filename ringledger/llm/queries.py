@@ -15,28 +15,28 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
 
 
-def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity of every document, and whether its label was held out of training."""
-    documents = read_corpus(spark, folder, "documents").select("doc_id", "text")
-    scored = toxicity.score_toxicity(documents, toxicity_model(spark, folder))
+    documents = read_corpus(spark, sf_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(documents, toxicity_model(spark, sf_dir))
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
-def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
     """Learn from two thirds of the labelled documents. The rest is left for measuring the model."""
-    documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    documents, labels = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "labels"))
     return toxicity.train_toxicity(documents, labels.where(~_is_held_out()))
 
 
-def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group, where links need a Jaccard similarity of 0.85 in shingles of four words."""
-    documents = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    documents = read_corpus(spark, sf_dir, "documents").select("doc_id", "text")
     return jaccard.group_near_duplicates(documents, jaccard.Similarity(4, Fraction(85, 100))).drop("text")
 
 
-def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document lies in repeated strings of 200 bytes, with a digest of the rest."""
-    cleaned = repeats.remove_repeats(read_corpus(spark, folder, "documents").select("doc_id", "text"))
+    cleaned = repeats.remove_repeats(read_corpus(spark, sf_dir, "documents").select("doc_id", "text"))
     n_bytes = F.length(utf8()).cast("bigint")
     return cleaned.select(
         "doc_id",
@@ -47,10 +47,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again; digest the ids and the decoded text."""
     tokenizer = read_tokenizer(BYTE_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(read_corpus(spark, folder, "documents"), tokenizer), tokenizer)
+    decoded = bpe.decode(bpe.encode(read_corpus(spark, sf_dir, "documents"), tokenizer), tokenizer)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
@@ -59,21 +59,21 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shard of every document."""
-    return sharding.assign_shards(read_corpus(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    return sharding.assign_shards(read_corpus(spark, sf_dir, "documents").select("doc_id", "text")).drop("text")
 
 
-def similar_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+def similar_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every embedding's links and group, where links need an equal label and a cosine of 0.98."""
-    vectors = read_corpus(spark, folder, "embeddings")
+    vectors = read_corpus(spark, sf_dir, "embeddings")
     grouped = embeddings.group_similar_vectors(vectors, threshold=0.98, within=["label"])
     return grouped.select("vec_id", "n_links", "component_id", "kept")
 
 
-def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences, with a checksum for its ids."""
-    pieces = checked_pieces(read_corpus(spark, folder, "documents"))
+    pieces = checked_pieces(read_corpus(spark, sf_dir, "documents"))
     return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -83,9 +83,9 @@ def checked_pieces(documents: DataFrame) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
-def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licences that every document names, where its base phrases stand, and its best match's score."""
-    scanned = licenses.scan_licenses(read_corpus(spark, folder, "documents").select("doc_id", "text"))
+    scanned = licenses.scan_licenses(read_corpus(spark, sf_dir, "documents").select("doc_id", "text"))
     base = F.filter("matches", lambda match: match["is_base"])
     return scanned.select(
         "doc_id",
@@ -99,9 +99,9 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page."""
-    texts = extraction.extract_main_text(read_corpus(spark, folder, "pages"))
+    texts = extraction.extract_main_text(read_corpus(spark, sf_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

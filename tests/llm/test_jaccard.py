@@ -4,11 +4,12 @@ from itertools import combinations
 
 import numpy as np
 
-from ringledger.llm import queries
+from ringledger.llm import queries, queries_sql
 from ringledger.llm.count_tree import CountTree, count_vector
 from ringledger.llm.jaccard import Similarity, drop_near_duplicates, group_near_duplicates
 from ringledger.operators.running import SLICE_ROWS_SETTING
 from ringledger.session import default_settings
+from tests.comparison import assert_matches_sql
 from tests.llm.texts import ODD_TEXTS, by_id, documents, edited, keyed_documents, lowest_linked, prose
 
 
@@ -68,8 +69,6 @@ def test_one_row_of_each_group_stays_despite_repeats_null_ids_and_clashing_colum
     assert sorted(map(tuple, kept), key=str) == sorted([(*row, "own", "own") for row in expected], key=str)
 
 
-def test_the_query_groups_the_sample_corpus(spark, sample_tables):
-    rows = by_id(spark.read.parquet(f"{sample_tables}/documents.parquet"))
-    groups = compare_all_pairs([row.text for row in rows], 4, Fraction(85, 100))
-    expected = [(row.doc_id, size, rows[lowest].doc_id) for row, (size, lowest) in zip(rows, groups)]
-    assert by_id(queries.near_duplicate_groups(spark, sample_tables)) == expected
+def test_the_query_matches_its_sql_on_the_sample_corpus(spark, sample_tables):
+    groups = queries.near_duplicate_groups(spark, sample_tables)
+    assert_matches_sql(groups, sample_tables, queries_sql.NEAR_DUPLICATE_GROUPS)

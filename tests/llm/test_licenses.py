@@ -4,7 +4,8 @@ import re
 import pytest
 
 from ringledger.llm import licenses, queries
-from tests.llm.texts import ODD_TEXTS, by_id, documents, keyed_documents, plan_of, prose
+from tests.comparison import plan_of
+from tests.llm.texts import ODD_TEXTS, by_id, documents, keyed_documents, prose
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 

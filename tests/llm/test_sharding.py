@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
 from ringledger.llm import queries, sharding
-from tests.llm.texts import ODD_TEXTS, by_id, documents, keyed_documents, plan_of, prose
+from tests.comparison import plan_of
+from tests.llm.texts import ODD_TEXTS, by_id, documents, keyed_documents, prose
 
 
 def split_bit_by_bit(rows, limit, prefix=""):

@@ -45,10 +45,6 @@ def by_id(rows, key="doc_id"):
     return sorted(rows.collect(), key=lambda row: (row[key] is not None, row[key] or 0))
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def lowest_linked(count, links):
     """For each of ``count`` items, the lowest that the links lead to."""
     lowest = list(range(count))
