@@ -13,7 +13,6 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ringledger.llm.corpus import id_and_bytes, utf8
 from ringledger.llm.tasks import Columns, map_batches

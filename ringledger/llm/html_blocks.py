@@ -162,8 +162,8 @@ class _Page:
             words = "".join(text for text, _ in self._runs).split()
             linked = "".join(text for text, is_link in self._runs if is_link).split()
             link_density = sum(map(len, linked)) / sum(map(len, words)) if linked else 0.0
-            is_heading = self._open_blocks[-1] in _HEADING_TAGS
-            self.blocks.append(Block(" ".join(words), link_density, is_heading, self._region, self._open_containers[-1]))
+            is_heading, container = self._open_blocks[-1] in _HEADING_TAGS, self._open_containers[-1]
+            self.blocks.append(Block(" ".join(words), link_density, is_heading, self._region, container))
         self._runs, self._region = [], None
 
 
