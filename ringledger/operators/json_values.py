@@ -1,7 +1,10 @@
 """Strict JSON reading on top of ``from_json``: whole texts, arrays and their elements."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from ringledger.functions.json_text import (
     SECRET,
@@ -13,6 +16,9 @@ from ringledger.functions.json_text import (
     unquote_numbers,
 )
 
+# SQL for the value that ``with_json`` has parsed.
+PARSED = f"{SECRET}[0]"
+
 
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     """Keep later filters from repeating the work behind the named columns.
@@ -25,23 +31,24 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select(*others, F.inline(F.array(F.struct(*names))))
 
 
-def with_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
+def with_json(rows: DataFrame, name: str, text: Column, data_type: str, result: Column | None = None) -> DataFrame:
     """Add the column ``name``: ``text`` parsed, or null unless it is exactly one value of that type.
 
     The type is a struct, map or array of strings. By itself Spark's reader ignores whatever follows the
     first value, and keeps parts of a broken one. So the text is read as the first of two elements in an
     envelope. The envelope's key and its second element are secret, so no text can close or reopen it.
+    A ``result`` is computed from ``PARSED`` in the same step, and takes its place.
     """
-    is_array = data_type.startswith("array")
-    closing = f'["{SECRET}"]' if is_array else f'{{"{SECRET}":"{SECRET}"}}'
+    kind = DataType.fromDDL(data_type)
+    place = 0 if isinstance(kind, ArrayType) else kind.names[0] if isinstance(kind, StructType) else "seal"
+    closing = json.dumps([SECRET] if place == 0 else {place: SECRET})
     envelope = F.concat(F.lit(f'{{"{SECRET}":['), text, F.lit(f",{closing}]}}"))
-    element_type = data_type.replace("struct<", f"struct<{SECRET} string, ")
-    schema = f"{SECRET} array<{element_type}>, _error string"
+    schema = f"{SECRET} array<{data_type}>, _error string"
     parsed = F.from_json(envelope, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "_error"})
-    seal = F.get(F.get(SECRET, 1), 0) if is_array else F.get(SECRET, 1)[SECRET]
+    seal = F.get(F.get(SECRET, 1), 0) if place == 0 else F.get(SECRET, 1)[place]
     is_whole = (seal == SECRET) & F.col("_error").isNull()
     opened = rows.select("*", F.inline(F.array(parsed)))
-    return opened.select(*rows.columns, F.when(is_whole, F.get(SECRET, 0)).alias(name))
+    return opened.select(*rows.columns, F.when(is_whole, F.expr(PARSED) if result is None else result).alias(name))
 
 
 def explode_arrays(documents: DataFrame, content: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.clock import iso_text, parse_time
 from ringledger.functions.json_text import STRICT_JSON, absent_keys, field_type, quote_numbers, unquote_numbers
-from ringledger.operators.json_values import computed_once, with_json
+from ringledger.operators.json_values import PARSED, computed_once, with_json
 from ringledger.schema import FIELDS, RECORD_COLUMNS, REQUIRED_FIELDS, TIME_FIELDS, ddl
 
 TYPED_FIELDS = tuple(field for field in FIELDS if RECORD_COLUMNS[field] != "string")
@@ -35,8 +35,11 @@ def read_texts(lines: DataFrame) -> DataFrame:
     A field's text is a string's content, null for a null or absent value, and otherwise the value's
     JSON, with numbers spelt as sent. Only top-level keys count, and of a repeated key the last value.
     """
-    records = with_json(lines, "_record", F.col("payload"), _TEXTS).withColumn("_exact", _read_again())
-    return records.select(*lines.columns, F.col("_record").isNotNull().alias("is_object"), *_texts_as_sent())
+    return with_json(lines, "_record", F.col("payload"), _TEXTS, _as_sent()).selectExpr(
+        *[f"`{name}`" for name in lines.columns],
+        "_record IS NOT NULL AS is_object",
+        *[f"_record.{field} AS {sent_name(field)}" for field in FIELDS],
+    )
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -55,19 +58,13 @@ def with_time_texts(calls: DataFrame) -> DataFrame:
 
 
 @cache
-def _read_again() -> Column:
-    """The texts with their numbers quoted, for the few lines that need it. An amount's spelling does not matter."""
-    texts = [f"_record.{field}" for field in FIELDS if field != "amount_promised"]
-    listed = F.expr(f"concat_ws('|', '', {', '.join(texts)}, '', left(_record.amount_promised, 1))")
-    return F.when(listed.rlike(_RESPELT), F.from_json(quote_numbers(F.col("payload")), _TEXTS, STRICT_JSON))
-
-
-@cache
-def _texts_as_sent() -> list[Column]:
-    return [
-        F.coalesce(unquote_numbers(F.col(f"_exact.{field}")), f"_record.{field}").alias(sent_name(field))
-        for field in FIELDS
-    ]
+def _as_sent() -> Column:
+    """The parsed texts, read again with their numbers quoted if need be. An amount's spelling does not matter."""
+    texts = [f"{PARSED}.{field}" for field in FIELDS if field != "amount_promised"]
+    listed = F.expr(f"concat_ws('|', '', {', '.join(texts)}, '', left({PARSED}.amount_promised, 1))")
+    quoted = F.array(F.from_json(quote_numbers(F.col("payload")), _TEXTS, STRICT_JSON))
+    exact = F.transform(quoted, lambda read: F.struct(*[unquote_numbers(read[name]).alias(name) for name in FIELDS]))
+    return F.when(listed.rlike(_RESPELT), exact[0]).otherwise(F.expr(PARSED))
 
 
 @cache
