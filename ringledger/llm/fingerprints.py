@@ -18,7 +18,8 @@ from ringledger.llm.corpus import id_and_bytes, utf8
 from ringledger.llm.tasks import Columns, map_batches
 
 _PARAGRAPH = re.compile(r"[^\n]*\n(?:[ \t\r]*+\n)*+|[^\n]+")
-_SENTENCE = re.compile(r"[^.!?。]*+[.!?。]++\s*+|[^.!?。]+")
+# A sentence also ends after twenty words, so that a text without full stops still has several leaves.
+_SENTENCE = re.compile(r"(?!\Z)(?:[^.!?。 ]*+ ){0,19}+[^.!?。 ]*+[.!?。]*+\s*+")
 _PARAGRAPHS_PER_SECTION = 8
 _DIGEST_BYTES = 16
 

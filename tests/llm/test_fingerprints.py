@@ -28,6 +28,7 @@ def test_a_comparison_locates_and_weighs_the_edits(spark):
         ("Oné. Two. Six.", "Oné. Ten. Six.", 1 - 10 / 28, [(5, 10)], [(5, 10)]),
         ("a\na\na\n", "a\n", 0.5, [(2, 6)], []),
         ("a\nb\n", "b\na\n", 1.0, [], []),
+        ("w " * 40, "w " * 39 + "x ", 0.5, [(40, 80)], [(40, 80)]),
         (None, "", 1.0, [], []),
         (None, "new", 0.0, [], [(0, 3)]),
     ]
