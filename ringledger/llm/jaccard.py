@@ -26,6 +26,7 @@ from ringledger.llm.corpus import Workspace, digest, distinct_contents, tuck, un
 from ringledger.llm.count_tree import CountTree, count_vector, reaches
 from ringledger.llm.graph import roots_of, with_groups
 from ringledger.llm.tasks import Columns, map_batches, map_groups, offsets_of, ranges, stacked
+from ringledger.operators.keys import maybe_having_keys
 from ringledger.operators.skew import lookup
 
 # So many of the most common shingles are put last in the order. Any order gives the same result.
@@ -94,10 +95,10 @@ def _grouped(documents: DataFrame, similarity: Similarity, slice_shingles: int)
         points = workspace.save(_points(texts, similarity))
         members, measured = workspace.save_and_measure(_cells(points, slice_shingles, workspace), most=F.max("slices"))
 
-        links = workspace.save(_verified_links(_overlapping_slices(members), texts, similarity))
+        links = _verified_links(_overlapping_slices(members), texts, similarity, workspace)
         if (measured["most"] or 0) > 1:
             tiles = _outsider_tiles(members, roots_of(links, workspace), slice_shingles, workspace)
-            links = links.unionByName(workspace.save(_verified_links(tiles, texts, similarity)))
+            links = links.unionByName(_verified_links(tiles, texts, similarity, workspace))
 
         contents = points.where("is_own").select("node", "digest", "uses", "first_id", "size")
         grouped = with_groups(contents, links, workspace)
@@ -220,8 +221,8 @@ def _outsider_tiles(members: DataFrame, roots: DataFrame, slice_shingles: int, w
     return queries.unionByName(_tiles(crowd, rows, _own_slice("slices"), is_query=False, is_indexed=True))
 
 
-def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links (``low``, ``high``) that connect all similar pairs of a query and an indexed member in each tile."""
+def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
+    """Saved links (``low``, ``high``) that connect all similar pairs of a query and an indexed member in each tile."""
     keys = ["cell", "row", "column"]
 
     def screen(batch: pa.RecordBatch, groups: list[slice]) -> Columns:
@@ -234,8 +235,11 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity)
     def verify(batch: pa.RecordBatch, groups: list[slice]) -> Columns:
         return stacked([_spanning_links(batch[group], similarity) for group in groups], 2)
 
-    survivors = map_groups(tiles, keys, screen, tiles.schema.simpleString())
-    return map_groups(survivors.join(texts.select("node", "content"), "node"), keys, verify, "low long, high long")
+    survivors, measured = workspace.save_and_measure(
+        map_groups(tiles, keys, screen, tiles.schema.simpleString()), rows=F.count("*")
+    )
+    needed = maybe_having_keys(texts.select("node", "content"), survivors, "node", measured["rows"])
+    return workspace.save(map_groups(survivors.join(needed, "node"), keys, verify, "low long, high long"))
 
 
 def _candidates(tile: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
