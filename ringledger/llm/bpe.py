@@ -10,6 +10,7 @@ import re
 import sys
 from collections import defaultdict
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,12 @@ from tokenizers import Regex, normalizers
 
 from ringledger.llm.corpus import id_and_bytes
 from ringledger.llm.tasks import Columns, map_batches, offsets_of, ranges
-from ringledger.llm.vocabulary import ID_TYPE, WordCache, split_ids
+from ringledger.llm.vocabulary import ID_TYPE, WordCache, as_list, byte_letters
 
 # How byte-level tokenizers cut a text into words, given the classes of letters, numbers and white space.
 _WORD = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 
-# The bytes that a vocabulary file spells as themselves. The others take the code points from 256 on.
-_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-
+_BATCH_BYTES = 2**21
 _ASTRAL = re.compile("[\U00010000-\U0010ffff]")
 
 
@@ -43,7 +42,7 @@ def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
         texts = [content.decode(errors="replace") for content in batch["content"].to_pylist()]
         return batch["doc_id"], _codec(shared.value).encode(texts)
 
-    return map_batches(id_and_bytes(documents), encode_batch, "doc_id bigint, ids array<int>")
+    return map_batches(id_and_bytes(documents), encode_batch, "doc_id bigint, ids array<int>", _BATCH_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -126,7 +125,7 @@ class Codec:
         model = spec["model"]
         rules = [rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"]]
         self._merges = Merges(model["vocab"], rules)
-        self._byte_ids = np.array([model["vocab"][letter] for letter in _byte_letters()])
+        self._byte_ids = np.array([model["vocab"][letter] for letter in byte_letters()])
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -150,7 +149,10 @@ class Codec:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text."""
-        packed = self._cache.encode([self._words(text) for text in texts])
+        split = [self._words(text) for text in texts]
+        distinct = list(set().union(*split))
+        ids_of = dict(zip(distinct, as_list(self._cache.encode(pa.array(distinct, pa.binary()))))).__getitem__
+        packed = [b"".join(map(ids_of, words)) for words in split]
         offsets = offsets_of([len(ids) // ID_TYPE.itemsize for ids in packed])
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), ID_TYPE).astype(np.int32))
 
@@ -162,21 +164,21 @@ class Codec:
             words += [part] if part in self._special_ids else word.findall(part)
         return words
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        packed = {word: np.array(id_, ID_TYPE).tobytes() for word, id_ in self._special_ids.items()}
-        by_width = defaultdict(dict)
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        packed = {word.encode(): np.array(id_, ID_TYPE).tobytes() for word, id_ in self._special_ids.items()}
+        by_width = defaultdict(list)
         for word in words:
-            if word not in self._special_ids:
-                content = word.encode()
-                by_width[1 << len(content).bit_length()][word] = content
-        for width, contents in by_width.items():
-            lengths = np.fromiter(map(len, contents.values()), np.int64)
-            symbols = np.full((len(contents), width), self._merges.padding)
-            all_bytes = np.frombuffer(b"".join(contents.values()), np.uint8)
-            symbols[np.arange(width) < lengths[:, None]] = self._byte_ids[all_bytes]
+            if word not in packed:
+                by_width[1 << len(word).bit_length()].append(word)
+        for width, alike in by_width.items():
+            lengths = np.fromiter(map(len, alike), np.int64)
+            symbols = np.full((len(alike), width), self._merges.padding)
+            symbols[np.arange(width) < lengths[:, None]] = self._byte_ids[np.frombuffer(b"".join(alike), np.uint8)]
             self._merges.apply(symbols)
             is_token = symbols != self._merges.padding
-            packed.update(zip(contents, split_ids(symbols[is_token], is_token.sum(axis=1))))
+            ids = symbols[is_token].astype(ID_TYPE).tobytes()
+            bounds = offsets_of(is_token.sum(axis=1) * ID_TYPE.itemsize).tolist()
+            packed.update(zip(alike, [ids[start:end] for start, end in pairwise(bounds)]))
         return [packed[word] for word in words]
 
 
@@ -184,7 +186,7 @@ class Spellings:
     """The bytes that each id of a tokenizer file stands for."""
 
     def __init__(self, spec: dict):
-        to_byte = {ord(letter): byte for byte, letter in enumerate(_byte_letters())}
+        to_byte = {ord(letter): byte for byte, letter in enumerate(byte_letters())}
         spelt = {id_: token.translate(to_byte).encode("latin-1") for token, id_ in spec["model"]["vocab"].items()}
         spelt |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
         self._unknown = max(spelt) + 1
@@ -200,7 +202,7 @@ class Spellings:
         lengths = self._lengths[ids]
         content = self._bytes[ranges(self._starts[ids], lengths)].tobytes()
         ends = offsets_of(lengths)[offsets_of(texts.value_lengths().fill_null(0).to_numpy())].tolist()
-        return [content[start:end].decode(errors="replace") for start, end in zip(ends, ends[1:])]
+        return [content[start:end].decode(errors="replace") for start, end in pairwise(ends)]
 
 
 @lru_cache(maxsize=1)
@@ -213,11 +215,6 @@ def _spellings(tokenizer: str) -> Spellings:
     return Spellings(json.loads(tokenizer))
 
 
-def _byte_letters() -> list[str]:
-    stand_ins = iter(range(256, 512))
-    return [chr(byte if byte in _PRINTABLE_BYTES else next(stand_ins)) for byte in range(256)]
-
-
 def _word_pattern(highest: int) -> re.Pattern:
     """The word pattern for code points up to ``highest``.
 

@@ -6,24 +6,28 @@ first, into the tightest gap that holds them.
 """
 
 import json
+import re
+import struct
 from bisect import bisect_left, bisect_right, insort
 from functools import lru_cache
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ringledger.llm.corpus import Workspace, id_and_bytes, tuck, untuck
 from ringledger.llm.tasks import Columns, map_batches, map_groups, stacked
-from ringledger.llm.vocabulary import ID_TYPE, WordCache, split_ids
+from ringledger.llm.vocabulary import ID_TYPE, WordCache, byte_letters
 
 # Each pool wastes about half a sequence at its end, which is negligible among so many pieces.
 POOL_PIECES = 32_768
 
-_WORDS_PER_CALL = 4096
+_ENCODING_BATCH_BYTES = 2**22
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 
 def cut_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
@@ -37,7 +41,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int)
     end = np.array(end_id, ID_TYPE).tobytes()
 
     def cut_batch(batch: pa.RecordBatch) -> Columns:
-        encoded = _encoder(shared.value).encode(batch["content"].to_pylist())
+        encoded = _encoder(shared.value).encode(batch["content"])
         pieces = []
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
             ids += end
@@ -47,7 +51,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int)
         return [list(column) for column in zip(*pieces)]
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_batches(id_and_bytes(documents), cut_batch, schema)
+    return map_batches(id_and_bytes(documents), cut_batch, schema, _ENCODING_BATCH_BYTES)
 
 
 def pack(pieces: DataFrame, capacity: int, pool_pieces: int = POOL_PIECES) -> DataFrame:
@@ -124,34 +128,47 @@ def place(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Encoder:
-    """A tokenizer. One that marks word ends and drops white space needs to see each word only once."""
+    """A tokenizer, with two shortcuts that are taken only if it agrees with them on a probe.
+
+    One that marks word ends and drops white space needs to see each word only once. And if all that its
+    front end does to a plain word is to lower the case and detach a mark, such words go straight to its model.
+    """
 
     def __init__(self, tokenizer: str):
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        marks_word_ends = json.loads(tokenizer)["model"].get("end_of_word_suffix")
-        drops_space = self._encode_text(b"a \t\n\v\f\r.") == self._encode_text(b"a") + self._encode_text(b".")
-        self._cache = WordCache(self._encode_words) if marks_word_ends and drops_space else None
+        self._tokenize, self._letters = self._tokenizer.model.tokenize, byte_letters()
+        self._marks = {mark: self._encode_text(mark) for mark in ("", ".", ",")}
+
+        spec = json.loads(tokenizer)
+        drops_space = self._encode_text("a \t\n\v\f\r.") == self._encode_text("a") + self._marks["."]
+        self._cache = WordCache(self._encode_words) if drops_space and spec["model"].get("end_of_word_suffix") else None
+        agrees = all(self._encode_plain(word) == self._encode_text(word) for word in ("Élan.", "STRAßE,", "señorío"))
+        adds_plain_words = any(_PLAIN_WORD.fullmatch(token["content"]) for token in spec["added_tokens"])
+        self._is_plain_direct = agrees and not adds_plain_words
 
-    def encode(self, contents: list[bytes]) -> list[bytes]:
+    def encode(self, contents: pa.BinaryArray) -> list[bytes]:
         """The packed ids of each text."""
         if self._cache is None:
-            return [self._encode_text(content) for content in contents]
-        return self._cache.encode([content.split() for content in contents])
-
-    def _encode_text(self, content: bytes) -> bytes:
-        ids = self._tokenizer.encode(content.decode(errors="replace"), add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        packed = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[first : first + _WORDS_PER_CALL]]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            packed += split_ids(np.array(encoding.ids), counts)
-        return packed
+            return [self._encode_text(content.decode(errors="replace")) for content in contents.to_pylist()]
+        split = pc.ascii_split_whitespace(contents.view(pa.string()))
+        words = split.flatten().view(pa.binary()).dictionary_encode()
+        ids = self._cache.encode(words.dictionary)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
+
+    def _encode_text(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+
+    def _encode_plain(self, word: str) -> bytes | None:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return None
+        tokens = self._tokenize(plain[1].lower().encode().decode("latin-1").translate(self._letters))
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens]) + self._marks[plain[2]]
+
+    def _encode_words(self, contents: list[bytes]) -> list[bytes]:
+        words = (content.decode(errors="replace") for content in contents)
+        return [(self._is_plain_direct and self._encode_plain(word)) or self._encode_text(word) for word in words]
 
 
 @lru_cache(maxsize=1)

@@ -1,17 +1,20 @@
 """Tokenizer files, and a cache that spares a task from encoding the same word twice."""
 
 import os
-from collections.abc import Callable, Hashable, Sequence
-from itertools import chain, filterfalse, islice
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Token ids travel as binary values, which hold one little-endian unsigned 32-bit integer per id.
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 1_200_000
-_LONGEST_CACHED_WORD = 32
+# The bytes that a byte-level vocabulary spells as themselves. The others take the code points from 256 on.
+_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
+_CACHE_BYTES = 32 * 2**20
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -19,34 +22,40 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def byte_letters() -> list[str]:
+    """The letter by which a byte-level vocabulary spells each byte."""
+    stand_ins = iter(range(256, 512))
+    return [chr(byte if byte in _PRINTABLE_BYTES else next(stand_ins)) for byte in range(256)]
+
+
 class WordCache:
-    """Remembers the packed ids of a bounded number of words. ``encode`` gets the unknown ones in bulk."""
+    """Remembers the packed ids of words in Arrow arrays of bounded size. ``encode`` gets the unknown ones in bulk."""
 
-    def __init__(self, encode: Callable[[list], list[bytes]], capacity: int = _CACHED_WORDS):
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], max_bytes: int = _CACHE_BYTES):
         self._encode = encode
-        self._capacity = capacity
-        self._ids: dict[Hashable, bytes] = {}
-
-    def encode(self, texts: Sequence[Sequence[Hashable]]) -> list[bytes]:
-        """The packed ids of each text, given as its words."""
-        known = self._ids
-        new = list(set(filterfalse(known.__contains__, chain.from_iterable(texts))))
-        if new:
-            known.update(zip(new, self._encode(new), strict=True))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in texts]
-
-        for word in new:
-            if len(word) > _LONGEST_CACHED_WORD:
-                del known[word]
-        if len(known) > self._capacity:
-            # Common words turn up early, so it is the latest arrivals that make room.
-            for word in list(islice(reversed(known), len(known) - 3 * self._capacity // 4)):
-                del known[word]
+        self._max_bytes = max_bytes
+        self._known = _entries([], [])
+
+    def encode(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The packed ids of each of some distinct words."""
+        places = pc.index_in(self._known["word"], value_set=words)
+        entries = np.full(len(words), -1)
+        entries[places.drop_null()] = pc.indices_nonzero(places.is_valid())
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._known) + np.arange(len(new))
+
+        self._known = pa.concat_batches([self._known, _entries(new, self._encode(as_list(new)))])
+        encoded = self._known["ids"].take(entries)
+        # Common words turn up early, so it is the latest arrivals that make room.
+        while self._known.nbytes > self._max_bytes:
+            self._known = self._known[: 3 * len(self._known) // 4]
         return encoded
 
 
-def split_ids(ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
-    """Cut a run of ids into packed values of ``counts`` ids each."""
-    packed = ids.astype(ID_TYPE).tobytes()
-    ends = (np.cumsum(counts) * ID_TYPE.itemsize).tolist()
-    return [packed[start:end] for start, end in zip([0, *ends], ends)]
+def as_list(values: pa.BinaryArray) -> list[bytes]:
+    """Like ``to_pylist``, but many times faster on short values."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _entries(words: Sequence[bytes], ids: Sequence[bytes]) -> pa.RecordBatch:
+    return pa.record_batch([words, ids], schema=pa.schema({"word": pa.binary(), "ids": pa.binary()}))

@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -56,9 +57,9 @@ def test_another_kind_of_tokenizer_is_refused(spark):
 
 def test_a_full_cache_keeps_its_earliest_words_and_stays_right():
     asked = []
-    cache = WordCache(lambda new: asked.extend(new) or [word.upper() for word in new], capacity=4)
+    cache = WordCache(lambda new: asked.extend(new) or [word.upper() for word in new], max_bytes=45)
     for word in (b"b", b"c", b"d", b"e", b"f", b"e"):
-        assert cache.encode([[b"a", word]]) == [b"A" + word.upper()]
+        assert cache.encode(pa.array([b"a", word])).to_pylist() == [b"A", word.upper()]
     assert (asked.count(b"a"), asked.count(b"e")) == (1, 2)
 
 
