@@ -2,12 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.functions.sorting import hash_first
-from ringledger.operators.skew import lookup
 from ringledger.scratch import Scratch
+from ringledger.session import allows_broadcasts
+
+# A block of the bitmap covers 1,024 rows in about 200 bytes, so this many cover 268 million in about 50 MB.
+MAX_BROADCAST_BLOCKS = 2**18
+_WORDS_PER_BLOCK = 16
 
 
 def mark_first(
@@ -16,29 +20,39 @@ def mark_first(
     order: Sequence[str],
     eligible: Column | None = None,
     scratch: Scratch | None = None,
+    reread: bool = False,
 ) -> DataFrame:
     """Add ``is_first``, true for the earliest eligible row of each key. All rows are kept.
 
-    ``order`` must be unique within a key. The rows are computed now, once, and saved. An aggregate of just
-    keys and order finds the repeated keys, and only these are joined back: without a shuffle if they are
-    few, and else with one, in which a hot key is salted.
+    ``order`` must be unique within a key. The rows are computed now, once, and saved with a number each. Only
+    key, order and number are shuffled, and only of each task's earliest row of a key. The answer is joined back
+    as one bit per row. With ``reread``, the result can be read several times without repeating a shuffle.
     """
     scratch = scratch or Scratch(rows.sparkSession)
     competes = F.lit(True) if eligible is None else eligible.eqNullSafe(True)
-    entrants = scratch.save(rows.withColumn("_eligible", competes))
+    entrants = scratch.save(rows.withColumns({"_eligible": competes, "_number": F.monotonically_increasing_id()}))
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    # Within a struct, null matches null. Rows that do not compete get keys of their own, which match nothing.
-    entrants = entrants.withColumn("_key", F.struct(*keys, F.when(~F.col("_eligible"), position).alias("_apart")))
-    repeated = (
-        entrants.where("_eligible")
-        .groupBy(*hash_first("_key"))
-        .agg(F.min(position).alias("_earliest"), F.count("*").alias("_copies"))
-        .where(F.col("_copies") > 1)
-        .select("_key", "_earliest", "_copies")
-    )
-    is_first = F.col("_eligible") & (F.isnull("_copies") | position.eqNullSafe(F.col("_earliest")))
-    marked = lookup(entrants, repeated, ["_key"], "_copies", scratch, "left")
-    return marked.select(*rows.columns, is_first.alias("is_first"))
+    rank = F.rank().over(Window.partitionBy(*hash_first(*keys)).orderBy(position.asc_nulls_last()))
+    firsts = entrants.where("_eligible").select("_number", rank.alias("_rank")).where(F.col("_rank") == 1)
+    return _with_is_first(entrants, firsts, rows.columns, scratch, reread)
+
+
+def _with_is_first(rows: DataFrame, firsts: DataFrame, kept: list[str], scratch: Scratch, reread: bool) -> DataFrame:
+    """Look up each row's ``_number`` in a bitmap of ``firsts``. The rows move only if it cannot be broadcast."""
+    word = F.shiftright("_number", 6)
+    place = (word % _WORDS_PER_BLOCK).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("_number") % 64).cast("int"))
+    words = F.array(*[F.bit_or(F.when(place == index, bit).otherwise(0)) for index in range(_WORDS_PER_BLOCK)])
+    blocks = firsts.groupBy((word - place).alias("_start")).agg(words.alias("_words"))
+    blocks, measured = scratch.save_and_measure(blocks, blocks=F.count("*"))
+    is_first = F.col("_bits").bitwiseAND(bit).eqNullSafe(bit).alias("is_first")
+
+    if measured["blocks"] <= MAX_BROADCAST_BLOCKS and allows_broadcasts(rows.sparkSession):
+        joined = rows.join(F.broadcast(blocks), word - place == F.col("_start"), "left")
+        return joined.withColumn("_bits", F.get("_words", place)).select(*kept, is_first)
+    single_words = blocks.select("_start", F.posexplode("_words").alias("_place", "_bits"))
+    marked = rows.join(single_words, word == F.col("_start") + F.col("_place"), "left").select(*kept, is_first)
+    return scratch.save(marked) if reread else marked
 
 
 def keep_best(rows: DataFrame, keys: Sequence[str], merit: Column, *measures: Column) -> DataFrame:

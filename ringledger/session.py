@@ -44,6 +44,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def allows_broadcasts(spark: SparkSession) -> bool:
+    """Say whether the session leaves broadcast joins on. A negative threshold turns them off."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session has not chosen itself."""

@@ -2,8 +2,10 @@
 
 import json
 import math
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 
@@ -45,6 +47,25 @@ def settings(spark, changes):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def traffic(spark):
+    """Yield a counter that, after the block, holds the bytes that its jobs have ``shuffled`` and ``written``."""
+    context, tag, totals = spark.sparkContext, uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = [tracker.getJobInfo(job) for job in core.statusTracker().getJobIdsForTag(tag)]
+    for number in {number for job in jobs for number in job.stageIds}:
+        # Spark forgets skipped stages first.
+        if tracker.getStageInfo(number):
+            stage = core.statusStore().lastStageAttempt(number)
+            totals.update(shuffled=stage.shuffleWriteBytes(), written=stage.outputBytes())
+
+
 def run_duckdb(folder, statement):
     """Run SQL on the source tables in a folder, and return an Arrow table."""
     with duckdb.connect() as connection:

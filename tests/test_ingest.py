@@ -1,6 +1,7 @@
 """The ingest and replay jobs. The faulty records are made up for the tests."""
 
 import json
+import random
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -16,7 +17,7 @@ from ringledger.sources.store import Store, Transaction
 from ringledger.sources.tables import read_table
 from tests.awkward import awkward_tables
 from tests.builders import ABSENT, at, feed, frame, record
-from tests.comparison import column_of, in_any_order, rows_of, settings
+from tests.comparison import column_of, in_any_order, rows_of, settings, traffic
 
 AT_MIDNIGHT = ingest.IngestOptions(run_time=datetime(2024, 5, 15))
 
@@ -61,6 +62,26 @@ def test_a_rerun_changes_no_call_and_adds_an_audit_row(spark, store):
     assert audit_of(store) == [(1, 4, 2, 2, 2), (2, 4, 2, 2, 2)]
 
 
+def test_a_load_and_its_rerun_each_save_the_records_once_and_shuffle_them_only_by_date(spark, store):
+    # Made-up agent ids that cannot be compressed outweigh all else, so bytes count the copies of the records.
+    chance, calls, width = random.Random(5), 500, 8000
+    payloads = [record(f"C{number}", agent_id=chance.randbytes(width // 2).hex()) for number in range(calls)]
+    lines = feed(spark, [*payloads, record("C1")])
+    for _ in range(2):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}), traffic(spark) as moved:
+            ingest.ingest_run(store, lines, "day")
+        assert {kind: round(size / (calls * width)) for kind, size in moved.items()} == {"shuffled": 1, "written": 2}
+    assert audit_of(store) == [(run, calls + 1, 1, calls, calls) for run in (1, 2)]
+
+
+def test_a_small_load_does_not_shuffle_the_stored_ids(spark, store):
+    chance, calls, width = random.Random(7), 500, 2000
+    ingest.ingest_run(store, feed(spark, [record(chance.randbytes(width // 2).hex()) for _ in range(calls)]), "all")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), traffic(spark) as moved:
+        ingest.ingest_run(store, feed(spark, [record("C1")]), "one")
+    assert 0 < moved["shuffled"] < calls * width / 10
+
+
 @pytest.mark.parametrize("content", ["", "\n{\n"])
 def test_an_empty_or_wholly_rejected_delivery_is_still_audited(spark, store, tmp_path, content):
     (tmp_path / "calls.jsonl").write_text(content)

@@ -2,14 +2,16 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from ringledger.operators import dedup
 from ringledger.operators.dedup import mark_first
 from ringledger.operators.faults import BAD_TIMES
 from ringledger.operators.rules import Rule, judge, split
 from ringledger.operators.validation import judge_lines, judge_typed
 from tests.builders import ABSENT, call, columns, feed, frame, record
-from tests.comparison import column_of, rows_of, settings
+from tests.comparison import column_of, rows_of, settings, traffic
 
 DUPLICATE = "duplicate: call_id C1 already seen"
 
@@ -86,3 +88,19 @@ def test_mark_first_agrees_with_a_loop_when_one_key_holds_half_the_rows(spark):
     marked = mark_first(rows, ["key"], ["number"], F.col("eligible"))
     assert sorted(column_of(marked.where("is_first"), "number")) == sorted(firsts.values())
     assert marked.where(~F.col("is_first")).count() == len(keys) - len(firsts)
+
+
+@pytest.mark.parametrize(("blocks", "reread"), [(dedup.MAX_BROADCAST_BLOCKS, False), (0, False), (0, True)])
+def test_mark_first_does_not_depend_on_whether_its_bitmap_is_broadcast(spark, monkeypatch, blocks, reread):
+    monkeypatch.setattr(dedup, "MAX_BROADCAST_BLOCKS", blocks)
+    rows = spark.range(0, 9000, 1, 3).selectExpr("id", "-id AS position", "nullif(id % 2500, 7) AS key")
+    marked = mark_first(rows, ["key"], ["position"], reread=reread)
+    assert marked.columns == [*rows.columns, "is_first"]
+    assert sorted(rows_of(marked, "id", "is_first")) == [(number, number >= 6500) for number in range(9000)]
+
+
+def test_the_copies_of_a_hot_key_are_dropped_before_the_shuffle(spark):
+    rows = spark.range(0, 200_000, 1, 4).withColumn("key", F.lit("hot"))
+    with traffic(spark) as moved:
+        assert column_of(mark_first(rows, ["key"], ["id"]).where("is_first"), "id") == [0]
+    assert 0 < moved["shuffled"] < 10_000
