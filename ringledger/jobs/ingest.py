@@ -194,7 +194,7 @@ def _write_tables(
         change.append(CALLS, enrich(winners.select(*FIELDS), options.utc_offset))
 
     def quarantine() -> None:
-        traceable = with_line_numbers(judged) if "split_start" in judged.columns else judged
+        traceable = with_line_numbers(judged, scratch) if "split_start" in judged.columns else judged
         versioned = traceable.withColumn("version", F.lit(change.version))
         change.append(QUARANTINE, reject_log(versioned, (*QUARANTINE_ORDER, "defect", "payload")))
 

@@ -46,10 +46,10 @@ def ingest_call_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ingest_call_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write ``raw_calls`` out as JSON Lines, load the files as one run, and return the calls table."""
+    """Write ``raw_calls`` out as gzipped JSON Lines, load the files as one run, and return the calls table."""
     with Scratch(spark) as scratch:
         folder = scratch.path("lines")
-        write_json_lines(read_table(spark, sf_dir, "raw_calls"), folder, order="ingest_seq")
+        write_json_lines(read_table(spark, sf_dir, "raw_calls"), folder, order="ingest_seq", compression="gzip")
         return ingest.ingest_lines(spark, folder, scratch_path(spark, "store")).read(CALLS)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ringledger.operators.aggregates import stacked
 from ringledger.operators.json_values import explode_arrays
+from ringledger.scratch import Scratch
 from ringledger.sources.files import batched_listing, listed_files
 
 # A value holds 2 GB at most, and a file's text grows while it is parsed.
@@ -29,22 +30,27 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def with_line_numbers(lines: DataFrame) -> DataFrame:
+def with_line_numbers(lines: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Make ``ingest_seq`` the line's number in its file, from 1, however the files were split and packed.
 
     ``lines`` must be a saved table with all rows of ``read_json_lines``. A split bounds each key of the join.
+    The offsets, one per split, are saved, so that Spark knows their size and need not shuffle the lines to them.
     """
+    scratch = scratch or Scratch(lines.sparkSession)
     keys = ["source_file", "split_start"]
     splits = lines.groupBy(*keys).agg(F.count("*").alias("lines"), F.max("ingest_seq").alias("last"))
     last_line = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split_start"))
-    shifts = splits.select(*keys, (last_line - F.col("last")).alias("_shift"))
+    shifts = scratch.save(splits.select(*keys, (last_line - F.col("last")).alias("_shift")))
     return lines.join(shifts, keys).withColumn("ingest_seq", F.col("ingest_seq") + F.col("_shift")).drop("_shift")
 
 
-def write_json_lines(lines: DataFrame, path: str, order: str | None = None) -> None:
-    """Write ``payload`` to a new folder, if given in an order that ``read_json_lines`` restores."""
+def write_json_lines(lines: DataFrame, path: str, order: str | None = None, compression: str | None = None) -> None:
+    """Write ``payload`` to a new folder, if given in an order that ``read_json_lines`` restores.
+
+    Each task writes one file. With the ``compression`` ``gzip``, each file is also read back by one task.
+    """
     ordered = lines if order is None else lines.orderBy(order)
-    ordered.select("payload").write.text(path)
+    ordered.select("payload").write.text(path, compression=compression)
 
 
 def read_json_arrays(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

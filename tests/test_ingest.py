@@ -12,11 +12,12 @@ from ringledger.jobs.replay import replay_quarantine
 from ringledger.jobs.tables import AUDIT, BROKEN_FILES, CALLS, QUARANTINE, RUN_COUNTS
 from ringledger.jobs.upkeep import storage_use
 from ringledger.plans.inputs import history_store
+from ringledger.plans.loads import ingest_call_lines
 from ringledger.schema import CALL_COLUMNS
 from ringledger.sources.store import Store, Transaction
 from ringledger.sources.tables import read_table
 from tests.awkward import awkward_tables
-from tests.builders import ABSENT, at, feed, frame, record
+from tests.builders import ABSENT, at, feed, frame, line, record, write_tables
 from tests.comparison import column_of, in_any_order, rows_of, settings, traffic
 
 AT_MIDNIGHT = ingest.IngestOptions(run_time=datetime(2024, 5, 15))
@@ -157,6 +158,24 @@ def test_a_quarantined_line_has_its_line_number_however_the_files_are_split(spar
     assert sorted(places) == [(name, number) for name in "abc" for number in (1, 25, 40)]
 
 
+def test_rejects_get_their_line_numbers_without_being_shuffled(spark, store, tmp_path):
+    chance, count, width = random.Random(8), 500, 2000
+    (tmp_path / "noise.jsonl").write_text("\n".join(chance.randbytes(width // 2).hex() for _ in range(count)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), traffic(spark) as moved:
+        loaded = ingest.ingest_lines(spark, str(tmp_path / "noise.jsonl"), store.path)
+    assert sorted(column_of(loaded.read(QUARANTINE), "ingest_seq")) == list(range(1, count + 1))
+    assert 0 < moved["shuffled"] < count * width / 10
+
+
+def test_loading_a_feed_by_way_of_line_files_writes_less_than_its_text(spark, tmp_path):
+    payloads = [record(f"C{number % 9000}", agent_id=f"A{number // 9000}") for number in range(10_000)]
+    folder = write_tables(tmp_path, raw_calls=[line(*numbered) for numbered in enumerate(payloads)][::-1])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), traffic(spark) as moved:
+        calls = ingest_call_lines(spark, folder)
+    assert sorted(rows_of(calls, "call_id", "agent_id")) == sorted((f"C{number}", "A0") for number in range(9000))
+    assert 0 < moved["written"] < sum(map(len, payloads)) / 2
+
+
 def test_a_file_too_large_to_read_is_reported_and_the_others_load(spark, store, tmp_path):
     (tmp_path / "inbox").mkdir()
     for name, content in {"large": f"[{record('C1')}{' ' * 1000}]", "small": f"[{record('C2')}]", "zero": ""}.items():
